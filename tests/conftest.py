@@ -55,7 +55,7 @@ def spark(scratch):
         .config("spark.ui.enabled", "false")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("tripscope.output.dir", os.path.join(scratch, "output"))
+        .config("spark.tripscope.outputDir", os.path.join(scratch, "output"))
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )

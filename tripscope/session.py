@@ -3,7 +3,7 @@
 Nothing here changes session settings. Paths come from the session so that a
 cluster can point every job at shared storage:
 
-* ``tripscope.output.dir`` - root for written reports, models, stored tables
+* ``spark.tripscope.outputDir`` - root for written reports, models, stored tables
   and streaming progress; defaults to ``<spark.sql.warehouse.dir>/tripscope``.
 * ``spark.checkpoint.dir`` - shared folder for reliable checkpoints.
 """
@@ -15,7 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_KEY = "tripscope.output.dir"
+OUTPUT_DIR_KEY = "spark.tripscope.outputDir"
 
 
 def output_root(spark: SparkSession) -> str:
