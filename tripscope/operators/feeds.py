@@ -41,30 +41,49 @@ def _data_lines(lines: DataFrame) -> Column:
     return (F.col("line_no") != 1) & (F.col("line") != "")
 
 
-def classify_trip_lines(lines: DataFrame) -> DataFrame:
-    """Every trip line with its parsed fields and ``kept``: whether it is a
-    data line with exactly 14 fields, each empty or valid for its type."""
+def _computed_once(df: DataFrame, keep: Column, columns: list[Column]) -> DataFrame:
+    """The ``columns`` of the rows where ``keep`` holds, each computed once.
+
+    The parsed values leave through a generator. A filter on a plain
+    projection would be pushed below it with every column reference replaced
+    by its parsing expression, so each later condition (the ``kept`` test,
+    the join's NULL-key checks) would parse the line again; filters cannot
+    be pushed through a generator's output.
+    """
+    return df.select(F.inline(F.when(keep, F.array(F.struct(*columns)))))
+
+
+def _trip_fields(lines: DataFrame) -> tuple[DataFrame, dict[str, Column], Column]:
     n = len(TRIP_FEED_FIELDS)
     split = lines.withColumn("_f", csv_fields(F.col("line"), n))
     fields = {name: F.col(f"_f.f{i}") for i, (name, _) in enumerate(TRIP_FEED_FIELDS)}
     valid = F.lit(True)
     for name, dtype in TRIP_FEED_FIELDS:
         valid = valid & field_is_valid(fields[name], dtype)
-    kept = _data_lines(lines) & (csv_field_count(F.col("line")) == n) & valid
-    return split.select(
-        "file_name",
-        "line_no",
-        F.coalesce(kept, F.lit(False)).alias("kept"),
+    kept = F.coalesce(_data_lines(lines) & (csv_field_count(F.col("line")) == n) & valid, F.lit(False))
+    return split, fields, kept
+
+
+def _parsed_trip_columns(fields: dict[str, Column]) -> list[Column]:
+    return [
+        F.col("file_name"),
+        F.col("line_no"),
         *[parsed_field(fields[name], dtype).alias(name) for name, dtype in TRIP_FEED_FIELDS if name != "store_flag"],
-        *[c.alias(k) for k, c in _file_parts(TRIP_FILE_PATTERN).items()],
-    )
+        *[c.alias(k) for k, c in _file_parts(TRIP_FILE_PATTERN).items() if k != "file_part"],
+    ]
+
+
+def classify_trip_lines(lines: DataFrame) -> DataFrame:
+    """Every trip line as ``(file_name, line_no, kept)``: whether it is a data
+    line with exactly 14 fields, each empty or valid for its type."""
+    split, _, kept = _trip_fields(lines)
+    return split.select("file_name", "line_no", kept.alias("kept"))
 
 
 def parse_trip_feed(lines: DataFrame) -> DataFrame:
     """Kept trip lines: ``(file_name, line_no, <trip fields>, source_year, source_month)``."""
-    rows = classify_trip_lines(lines).filter("kept")
-    trip_fields = [name for name, _ in TRIP_FEED_FIELDS if name != "store_flag"]
-    return rows.select("file_name", "line_no", *trip_fields, "source_year", "source_month")
+    split, fields, kept = _trip_fields(lines)
+    return _computed_once(split, kept, _parsed_trip_columns(fields))
 
 
 def parse_fare_feed(lines: DataFrame) -> DataFrame:
@@ -74,13 +93,14 @@ def parse_fare_feed(lines: DataFrame) -> DataFrame:
     n = len(FARE_FEED_FIELDS)
     split = lines.filter(_data_lines(lines)).withColumn("_f", csv_fields(F.col("line"), n))
     parts = _file_parts(FARE_FILE_PATTERN)
-    return split.select(
-        "file_name",
-        "line_no",
+    columns = [
+        F.col("file_name"),
+        F.col("line_no"),
         *[parsed_field(F.col(f"_f.f{i}"), dtype).alias(name) for i, (name, dtype) in enumerate(FARE_FEED_FIELDS)],
         parts["source_year"].alias("source_year"),
         parts["source_month"].alias("source_month"),
-    )
+    ]
+    return _computed_once(split, F.lit(True), columns)
 
 
 def join_trip_fares(trips: DataFrame, fares: DataFrame) -> DataFrame:
