@@ -1,11 +1,10 @@
-"""Where a job writes and how it cuts lineage, read from the Spark session.
+"""Where a job writes, read from the Spark session.
 
 Nothing here changes session settings. Paths come from the session so that a
 cluster can point every job at shared storage:
 
 * ``spark.tripscope.outputDir`` - root for written reports, models, stored tables
   and streaming progress; defaults to ``<spark.sql.warehouse.dir>/tripscope``.
-* ``spark.checkpoint.dir`` - shared folder for reliable checkpoints.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 OUTPUT_DIR_KEY = "spark.tripscope.outputDir"
 
@@ -43,23 +42,3 @@ def source_tag(path: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` inside a data folder holding ``<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names; an error if unset."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir() or configured
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a shared folder before running this job"
-    )
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the shared checkpoint folder (survives executor loss)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
