@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from oracle_check import assert_same_rows
 from tripscope.operators import zones
 from tripscope.plans import zones as zone_jobs
 from tripscope.sources.zones import read_zone_geojson, zone_polygons
@@ -153,3 +154,18 @@ def test_zone_summaries_cover_every_trip(spark, medium_dir):
                    zone_jobs.borough_flows, zone_jobs.zone_hourly_pickups):
         df = report(spark, medium_dir)
         assert df.agg(F.sum("trips")).first()[0] == n
+
+
+@pytest.mark.parametrize(
+    "name, sql",
+    [
+        ("pickup_neighborhood_summary", zones.PICKUP_NEIGHBORHOOD_SUMMARY_SQL),
+        ("dropoff_borough_summary", zones.DROPOFF_BOROUGH_SUMMARY_SQL),
+        ("borough_flows", zones.BOROUGH_FLOWS_SQL),
+        ("zone_hourly_pickups", zones.ZONE_HOURLY_PICKUPS_SQL),
+    ],
+)
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_zone_reports_match_sql(spark, medium_dir, odd_dir, which, name, sql):
+    data_dir = {"medium": medium_dir, "odd": odd_dir}[which]
+    assert_same_rows(getattr(zone_jobs, name)(spark, data_dir), data_dir, sql)

@@ -174,3 +174,62 @@ def zone_hourly_pickups(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("pickup_neighborhood", *calendar_columns(["hour"])).agg(
         F.count(F.lit(1)).alias("trips"), decimal_mean("distance_mi").alias("mean_distance")
     )
+
+
+def _assigned_sql(end: str, source: str) -> str:
+    """Reference SQL: ``source`` with the zone of one end, by counting edge
+    crossings of every point against every polygon edge."""
+    return f"""
+WITH polys AS (
+  SELECT zone_id, unnest(CASE WHEN geom_type = 'Polygon'
+                              THEN [CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][])]
+                              ELSE CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][][]) END) AS rings
+  FROM zones
+), numbered AS (
+  SELECT row_number() OVER () AS poly_id, zone_id, rings FROM polys
+), ring_rows AS (
+  SELECT poly_id, zone_id, unnest(rings) AS ring FROM numbered
+), edges AS (
+  SELECT poly_id, zone_id, ring[i][1] AS ax, ring[i][2] AS ay, ring[i + 1][1] AS bx, ring[i + 1][2] AS by
+  FROM (SELECT poly_id, zone_id, ring, unnest(range(1, len(ring))) AS i FROM ring_rows)
+), points AS (
+  SELECT row_number() OVER () AS rid, * FROM {source}
+), hits AS (
+  SELECT p.rid, e.poly_id, e.zone_id
+  FROM points p JOIN edges e
+    ON (e.ay > p.{end}_lat) <> (e.by > p.{end}_lat)
+   AND e.ax + (p.{end}_lat - e.ay) * (e.bx - e.ax) / (e.by - e.ay) > p.{end}_lon
+  GROUP BY ALL HAVING count(*) % 2 = 1
+), best AS (
+  SELECT rid, min(zone_id) AS zone_id FROM hits GROUP BY rid
+)
+SELECT p.* EXCLUDE (rid), z.zone_id AS {end}_zone_id, z.neighborhood AS {end}_neighborhood,
+       z.borough AS {end}_borough
+FROM points p LEFT JOIN best b ON p.rid = b.rid LEFT JOIN zones z ON z.zone_id = b.zone_id
+"""
+
+
+_AREA_MEASURES_SQL = """count(*) AS trips, sum(total)::DECIMAL(22,2) AS amount,
+       sum(tip)::DOUBLE / count(tip) AS mean_tip,
+       sum(distance_mi)::DOUBLE / count(distance_mi) AS mean_distance"""
+
+PICKUP_NEIGHBORHOOD_SUMMARY_SQL = f"""
+SELECT pickup_neighborhood, {_AREA_MEASURES_SQL}
+FROM ({_assigned_sql("pickup", "trips")}) GROUP BY ALL
+"""
+
+DROPOFF_BOROUGH_SUMMARY_SQL = f"""
+SELECT dropoff_borough, {_AREA_MEASURES_SQL}
+FROM ({_assigned_sql("dropoff", "trips")}) GROUP BY ALL
+"""
+
+BOROUGH_FLOWS_SQL = f"""
+SELECT pickup_borough, dropoff_borough, count(*) AS trips, sum(total)::DECIMAL(22,2) AS amount
+FROM ({_assigned_sql("dropoff", "(" + _assigned_sql("pickup", "trips") + ")")}) GROUP BY ALL
+"""
+
+ZONE_HOURLY_PICKUPS_SQL = f"""
+SELECT pickup_neighborhood, hour(pickup_ts)::INT AS hour, count(*) AS trips,
+       sum(distance_mi)::DOUBLE / count(distance_mi) AS mean_distance
+FROM ({_assigned_sql("pickup", "trips")}) GROUP BY ALL
+"""
