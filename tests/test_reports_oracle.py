@@ -57,6 +57,11 @@ CASES = {
     "scan_trip_years": reports.SCAN_TRIP_YEARS_SQL,
     "day_locations": reports.DAY_LOCATIONS_SQL,
     "approx_active_drivers_by_month": approx.APPROX_ACTIVE_DRIVERS_BY_MONTH_SQL,
+    "trips_by_driver_day": volume.TRIPS_BY_DRIVER_DAY_SQL,
+    "trips_by_driver_year": volume.TRIPS_BY_DRIVER_YEAR_SQL,
+    "surcharge_by_day": surcharge.SURCHARGE_BY_DAY_SQL,
+    "surcharge_by_year": surcharge.SURCHARGE_BY_YEAR_SQL,
+    "tip_trend_by_year": tips.TIP_TREND_BY_YEAR_SQL,
 }
 
 

@@ -161,6 +161,8 @@ def test_zone_summaries_cover_every_trip(spark, medium_dir):
     [
         ("pickup_neighborhood_summary", zones.PICKUP_NEIGHBORHOOD_SUMMARY_SQL),
         ("dropoff_borough_summary", zones.DROPOFF_BOROUGH_SUMMARY_SQL),
+        ("pickup_borough_summary", zones.PICKUP_BOROUGH_SUMMARY_SQL),
+        ("dropoff_neighborhood_summary", zones.DROPOFF_NEIGHBORHOOD_SUMMARY_SQL),
         ("borough_flows", zones.BOROUGH_FLOWS_SQL),
         ("zone_hourly_pickups", zones.ZONE_HOURLY_PICKUPS_SQL),
     ],

@@ -35,6 +35,15 @@ def surcharge_by_year_month(trips: DataFrame) -> DataFrame:
     return surcharge_by_period(trips, ("year", "month"))
 
 
+def surcharge_by_day(trips: DataFrame) -> DataFrame:
+    """Day of month, months pooled."""
+    return surcharge_by_period(trips, ("day",))
+
+
+def surcharge_by_year(trips: DataFrame) -> DataFrame:
+    return surcharge_by_period(trips, ("year",))
+
+
 def surcharge_share(trips: DataFrame) -> DataFrame:
     """``(trips, surcharged, share)``; NULL, zero and negative are not surcharged."""
     counted = trips.agg(
@@ -82,6 +91,14 @@ SELECT year(pickup_ts)::INT AS year, month(pickup_ts)::INT AS month,
 FROM trips GROUP BY ALL
 """
 
+SURCHARGE_BY_DAY_SQL = """
+SELECT day(pickup_ts)::INT AS day, sum(surcharge)::DECIMAL(22,2) AS surcharge FROM trips GROUP BY ALL
+"""
+
+SURCHARGE_BY_YEAR_SQL = """
+SELECT year(pickup_ts)::INT AS year, sum(surcharge)::DECIMAL(22,2) AS surcharge FROM trips GROUP BY ALL
+"""
+
 SURCHARGE_SHARE_SQL = """
 SELECT count(*) AS trips, count(*) FILTER (WHERE surcharge > 0) AS surcharged,
        CASE WHEN count(*) = 0 THEN NULL

@@ -82,6 +82,16 @@ def trips_by_driver_month(trips: DataFrame) -> DataFrame:
     return trips_by_driver(trips, ("year", "month"))
 
 
+def trips_by_driver_day(trips: DataFrame) -> DataFrame:
+    """Trips per driver and pickup date: ``(driver_id, year, month, day, trips)``."""
+    return trips_by_driver(trips, ("year", "month", "day"))
+
+
+def trips_by_driver_year(trips: DataFrame) -> DataFrame:
+    """Trips per driver and pickup year: ``(driver_id, year, trips)``."""
+    return trips_by_driver(trips, ("year",))
+
+
 def weekly_from_date_hour(date_hour: DataFrame, measures: dict[str, str]) -> DataFrame:
     """Roll a date-hour aggregate up to ISO weeks (years pooled).
 
@@ -154,3 +164,13 @@ TRIPS_BY_DRIVER_MONTH_SQL = """
 SELECT driver_id, year(pickup_ts)::INT AS year, month(pickup_ts)::INT AS month, count(*) AS trips
 FROM trips GROUP BY ALL
 """
+
+TRIPS_BY_DRIVER_DAY_SQL = """
+SELECT driver_id, year(pickup_ts)::INT AS year, month(pickup_ts)::INT AS month,
+       day(pickup_ts)::INT AS day, count(*) AS trips
+FROM trips GROUP BY ALL
+"""
+
+TRIPS_BY_DRIVER_YEAR_SQL = """
+SELECT driver_id, year(pickup_ts)::INT AS year, count(*) AS trips FROM trips GROUP BY ALL
+"""

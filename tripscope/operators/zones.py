@@ -150,16 +150,34 @@ def _area_measures() -> list[Column]:
     ]
 
 
+ZONE_LEVELS = ("neighborhood", "borough")
+
+
+def zone_summary(enriched: DataFrame, end: str, level: str) -> DataFrame:
+    """``(<end>_<level>, trips, amount, mean_tip, mean_distance)`` per pickup or
+    dropoff neighborhood or borough. One NULL row gathers trips in no zone
+    (and, for boroughs, in a zone without one)."""
+    if end not in ("pickup", "dropoff"):
+        raise ValueError(f"unknown trip end {end!r}")
+    if level not in ZONE_LEVELS:
+        raise ValueError(f"unknown zone level {level!r}; expected one of {ZONE_LEVELS}")
+    return enriched.groupBy(f"{end}_{level}").agg(*_area_measures())
+
+
 def pickup_neighborhood_summary(enriched: DataFrame) -> DataFrame:
-    """``(pickup_neighborhood, trips, amount, mean_tip, mean_distance)``; one
-    NULL row gathers trips in no zone."""
-    return enriched.groupBy("pickup_neighborhood").agg(*_area_measures())
+    return zone_summary(enriched, "pickup", "neighborhood")
 
 
 def dropoff_borough_summary(enriched: DataFrame) -> DataFrame:
-    """``(dropoff_borough, trips, amount, mean_tip, mean_distance)``; one NULL
-    row gathers trips in no zone or in a zone without borough."""
-    return enriched.groupBy("dropoff_borough").agg(*_area_measures())
+    return zone_summary(enriched, "dropoff", "borough")
+
+
+def pickup_borough_summary(enriched: DataFrame) -> DataFrame:
+    return zone_summary(enriched, "pickup", "borough")
+
+
+def dropoff_neighborhood_summary(enriched: DataFrame) -> DataFrame:
+    return zone_summary(enriched, "dropoff", "neighborhood")
 
 
 def borough_flows(enriched: DataFrame) -> DataFrame:
@@ -218,6 +236,16 @@ SELECT pickup_neighborhood, {_AREA_MEASURES_SQL}
 FROM ({_assigned_sql("pickup", "trips")}) GROUP BY ALL
 """
 
+PICKUP_BOROUGH_SUMMARY_SQL = f"""
+SELECT pickup_borough, {_AREA_MEASURES_SQL}
+FROM ({_assigned_sql("pickup", "trips")}) GROUP BY ALL
+"""
+
+DROPOFF_NEIGHBORHOOD_SUMMARY_SQL = f"""
+SELECT dropoff_neighborhood, {_AREA_MEASURES_SQL}
+FROM ({_assigned_sql("dropoff", "trips")}) GROUP BY ALL
+"""
+
 DROPOFF_BOROUGH_SUMMARY_SQL = f"""
 SELECT dropoff_borough, {_AREA_MEASURES_SQL}
 FROM ({_assigned_sql("dropoff", "trips")}) GROUP BY ALL

@@ -209,6 +209,26 @@ def sample_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.sample_trips_by_month(read_trips(spark, data_dir))
 
 
+def trips_by_driver_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return volume.trips_by_driver_day(read_trips(spark, data_dir))
+
+
+def trips_by_driver_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return volume.trips_by_driver_year(read_trips(spark, data_dir))
+
+
+def surcharge_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return surcharge.surcharge_by_day(read_trips(spark, data_dir))
+
+
+def surcharge_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return surcharge.surcharge_by_year(read_trips(spark, data_dir))
+
+
+def tip_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tips.tip_trend_by_year(read_trips(spark, data_dir))
+
+
 def speeding_trips(spark: SparkSession, data_dir: str, limit_mph: float | int = 50) -> DataFrame:
     """Share of plausible trips faster than ``limit_mph`` (50 by default)."""
     return speed.speeding_trips(read_trips(spark, data_dir), limit_mph)

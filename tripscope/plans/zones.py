@@ -60,6 +60,14 @@ def dropoff_borough_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.dropoff_borough_summary(enrich_trips(spark, data_dir, ("dropoff",)))
 
 
+def pickup_borough_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.pickup_borough_summary(enrich_trips(spark, data_dir, ("pickup",)))
+
+
+def dropoff_neighborhood_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.dropoff_neighborhood_summary(enrich_trips(spark, data_dir, ("dropoff",)))
+
+
 def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.borough_flows(enrich_trips(spark, data_dir))
 
@@ -71,6 +79,8 @@ def zone_hourly_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
 ZONE_REPORTS = {
     "pickup_neighborhood_summary": (zones.pickup_neighborhood_summary, ["pickup_neighborhood"]),
     "dropoff_borough_summary": (zones.dropoff_borough_summary, ["dropoff_borough"]),
+    "pickup_borough_summary": (zones.pickup_borough_summary, ["pickup_borough"]),
+    "dropoff_neighborhood_summary": (zones.dropoff_neighborhood_summary, ["dropoff_neighborhood"]),
     "borough_flows": (zones.borough_flows, ["pickup_borough", "dropoff_borough"]),
     "zone_hourly_pickups": (zones.zone_hourly_pickups, ["pickup_neighborhood", "hour"]),
 }
