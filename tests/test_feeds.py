@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripscope.operators import feeds
 from tripscope.plans import feeds as feed_jobs
+from tripscope.sources.feeds import read_feed_files
 from tripscope.sources.tables import read_trip_table
 
 TRIP_TYPES = ["long", "long", "str", "int", "str", "ts", "ts", "int", "int", "dec", "dbl", "dbl", "dbl", "dbl"]
@@ -213,3 +214,37 @@ def test_ingest_empties_a_delivered_month_without_rows(spark, small_dir, scratch
     after = read_trip_table(spark, table)
     assert after.filter((F.col("source_year") == 2013) & (F.col("source_month") == 5)).count() == 0
     assert after.filter((F.col("source_year") == 2013) & (F.col("source_month") == 4)).count() > 0
+
+
+def _write_feed_files(lines_df, folder):
+    """Write each file of a lines table back out as a raw CSV file."""
+    os.makedirs(folder, exist_ok=True)
+    by_file = {}
+    for r in lines_df.collect():
+        by_file.setdefault(r.file_name, []).append((r.line_no, r.line))
+    for name, rows in by_file.items():
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write("\n".join(line for _, line in sorted(rows)) + "\n")
+    return folder
+
+
+def test_raw_feed_files_parse_like_the_lines_table(spark, small_dir, scratch):
+    tl = feed_jobs.trip_lines(spark, small_dir)
+    fl = feed_jobs.fare_lines(spark, small_dir)
+    trip_dir = _write_feed_files(tl, os.path.join(scratch, "raw-trips"))
+    fare_dir = _write_feed_files(fl, os.path.join(scratch, "raw-fares"))
+    raw_trips = read_feed_files(spark, trip_dir)
+    raw_fares = read_feed_files(spark, fare_dir)
+    assert raw_trips.filter(F.col("line_no") == 1).count() == tl.select("file_name").distinct().count()
+
+    def drop_no(df):
+        return Counter(tuple(r)[:1] + tuple(r)[2:] for r in df.collect())
+
+    assert drop_no(feeds.parse_trip_feed(raw_trips)) == drop_no(feeds.parse_trip_feed(tl))
+    assert drop_no(feeds.parse_fare_feed(raw_fares)) == drop_no(feeds.parse_fare_feed(fl))
+
+    table = os.path.join(scratch, "raw-ingest")
+    months = feed_jobs.ingest_feed_files(spark, trip_dir, fare_dir, table)
+    assert months == feed_jobs.delivered_months(tl)
+    joined = feeds.join_trip_fares(feeds.parse_trip_feed(tl), feeds.parse_fare_feed(fl))
+    assert read_trip_table(spark, table).count() == joined.count()

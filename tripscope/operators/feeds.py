@@ -37,8 +37,9 @@ def _file_parts(pattern: str) -> dict[str, Column]:
 
 
 def _data_lines(lines: DataFrame) -> Column:
-    """Not the header and not empty."""
-    return (F.col("line_no") != 1) & (F.col("line") != "")
+    """Not the header (line 1) and not empty; a line without a number is not
+    the header."""
+    return F.coalesce(F.col("line_no") != 1, F.lit(True)) & (F.col("line") != "")
 
 
 def _computed_once(df: DataFrame, keep: Column, columns: list[Column]) -> DataFrame:

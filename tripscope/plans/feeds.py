@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tripscope.operators import feeds
 from tripscope.schema import PARTITION_COLUMNS, TRIP_COLUMNS
 from tripscope.session import output_path, source_tag, table_path
+from tripscope.sources.feeds import read_feed_files
 from tripscope.sources.tables import read_trip_table, write_trip_table
 
 
@@ -112,6 +113,17 @@ def ingest_feeds(
     return months
 
 
+def ingest_feed_files(
+    spark: SparkSession,
+    trip_files: str | list[str],
+    fare_files: str | list[str],
+    table: str,
+) -> list[tuple[int, int]]:
+    """Ingest raw ``trip_data_*`` and ``trip_fare_*`` CSV files into the
+    partitioned trip table at ``table``, replacing exactly their months."""
+    return ingest_feeds(spark, read_feed_files(spark, trip_files), read_feed_files(spark, fare_files), table)
+
+
 def stored_trip_table(spark: SparkSession, data_dir: str) -> str:
     """Where the partitioned trip table kept for ``data_dir`` lives."""
     return output_path(spark, "trip_table", source_tag(data_dir))
