@@ -35,14 +35,17 @@ def pickup_points(trips: DataFrame, box: dict[str, float] = CITY_BOX) -> DataFra
 
 
 def nearest_center(centers: list[tuple[float, float]]) -> Column:
-    """Index of the nearest center by Euclidean distance, ties to the lower index."""
+    """Index of the nearest center by Euclidean distance, ties to the lower index.
+
+    The centers enter as one array constant, so the generated code is the same
+    in every round and is compiled once.
+    """
     lon, lat = F.col("lon"), F.col("lat")
-    options = [
-        F.struct(((lon - F.lit(cx)) ** 2 + (lat - F.lit(cy)) ** 2).alias("d"), F.lit(i).alias("i"))
-        for i, (cx, cy) in enumerate(centers)
-    ]
-    best = F.least(*options) if len(options) > 1 else options[0]
-    return best.getField("i")
+    table = F.lit([[float(cx), float(cy)] for cx, cy in centers])
+    scored = F.transform(
+        table, lambda c, i: F.struct(((lon - c[0]) ** 2 + (lat - c[1]) ** 2).alias("d"), i.alias("i"))
+    )
+    return F.array_min(scored).getField("i")
 
 
 def _cluster_means(points: DataFrame, centers: list[tuple[float, float]]) -> dict[int, tuple[float, float, int]]:

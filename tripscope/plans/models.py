@@ -6,6 +6,7 @@ tag>``; scoring reloads it from there (training it first if none exists).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,19 +31,24 @@ def surcharge_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_surcharge_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the training rows, save the model (replacing an older one) and
-    report ``(train_rows, test_rows, accuracy, majority)`` on the test rows."""
-    examples = surcharge_model.labelled_examples(read_trips(spark, data_dir))
-    train = examples.filter(~F.col("is_test"))
-    test = examples.filter(F.col("is_test"))
-    model = surcharge_model.train_surcharge_model(train)
-    surcharge_model.persist_surcharge_model(model, model_path(spark, data_dir))
-    train_rows = train.count()
-    scored = surcharge_model.accuracy_and_majority(model.transform(test).select("label", "prediction"))
-    return scored.select(
-        F.lit(train_rows).cast("bigint").alias("train_rows"),
-        F.col("rows").alias("test_rows"),
-        "accuracy",
-        "majority",
+    report ``(train_rows, test_rows, accuracy, majority)`` on the test rows.
+
+    The examples are read from the trip table once and kept for the job: the
+    encoder, the optimizer, the counts and the scoring all reuse them.
+    """
+    examples = surcharge_model.labelled_examples(read_trips(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train = examples.filter(~F.col("is_test"))
+        test = examples.filter(F.col("is_test"))
+        model = surcharge_model.train_surcharge_model(train)
+        surcharge_model.persist_surcharge_model(model, model_path(spark, data_dir))
+        train_rows = train.count()
+        scored = surcharge_model.accuracy_and_majority(model.transform(test).select("label", "prediction")).first()
+    finally:
+        examples.unpersist()
+    return spark.createDataFrame(
+        [(train_rows, scored["rows"], scored["accuracy"], scored["majority"])],
+        "train_rows bigint, test_rows bigint, accuracy double, majority double",
     )
 
 
