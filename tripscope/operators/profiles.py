@@ -110,27 +110,43 @@ def time_grain_summary(trips: DataFrame, grains: Sequence[str] = TIME_GRAINS) ->
 
 
 def row_fingerprint(columns: Sequence[str]) -> Column:
-    """SHA-256 of the row's JSON form: equal rows (NULL equal to NULL) give
-    equal fingerprints, and distinct rows differ except with negligible
-    probability. Lets duplicates be counted by shuffling 32 bytes per row
-    instead of the whole row."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    """32-byte SHA-256 digest of the row's JSON form. Equal rows (NULL equal
+    to NULL) give equal digests; distinct rows differ except with negligible
+    probability."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
 
 
 def quality_profile(trips: DataFrame) -> DataFrame:
-    """Per source month: trips and counts of the defects the analyses trip over."""
+    """Per source month: trips and counts of the defects the analyses trip over.
+
+    Two aggregations. The first groups equal rows by their fingerprint: equal
+    rows share every defect flag, so each group carries only its copy count
+    and one bitmask of flags (about 50 bytes per distinct row cross the
+    shuffle, not the row). The second sums copies per month, counts the
+    groups (distinct rows) and weighs each flag by its group's copies.
+    """
     usable = (F.col("duration_s") > 0) & (F.col("distance_mi") > 0)
-    implausible = usable & (F.col("distance_mi") * 3600 >= F.col("duration_s").cast("bigint") * 100)
-    off_month = (F.year("pickup_ts") != F.col("source_year")) | (F.month("pickup_ts") != F.col("source_month"))
-    per_month = trips.groupBy("source_year", "source_month").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.count_if(F.col("fare") < 0).alias("negative_fares"),
-        F.count_if(F.col("tip") < 0).alias("negative_tips"),
-        F.count_if(~F.coalesce(usable, F.lit(False))).alias("unusable_for_speed"),
-        F.count_if(implausible).alias("implausible_speeds"),
-        F.count_distinct(row_fingerprint(TRIP_COLUMNS)).alias("distinct_rows"),
-        F.count_if(off_month).alias("off_month"),
-        F.count_if((F.col("pickup_lon") == 0) & (F.col("pickup_lat") == 0)).alias("zero_points"),
+    flags = {
+        "negative_fares": F.col("fare") < 0,
+        "negative_tips": F.col("tip") < 0,
+        "unusable_for_speed": ~F.coalesce(usable, F.lit(False)),
+        "implausible_speeds": usable & (F.col("distance_mi") * 3600 >= F.col("duration_s").cast("bigint") * 100),
+        "off_month": (F.year("pickup_ts") != F.col("source_year")) | (F.month("pickup_ts") != F.col("source_month")),
+        "zero_points": (F.col("pickup_lon") == 0) & (F.col("pickup_lat") == 0),
+    }
+    bits = {name: 1 << i for i, name in enumerate(flags)}
+    mask = sum((F.when(cond, F.lit(bits[name])).otherwise(F.lit(0)) for name, cond in flags.items()), F.lit(0))
+    per_row = trips.groupBy("source_year", "source_month", row_fingerprint(TRIP_COLUMNS).alias("fingerprint")).agg(
+        F.count(F.lit(1)).alias("copies"), F.max(mask).alias("flags")
+    )
+    flagged = {
+        name: F.sum(F.when((F.col("flags").bitwiseAND(F.lit(bit))) != 0, F.col("copies")).otherwise(F.lit(0)))
+        for name, bit in bits.items()
+    }
+    per_month = per_row.groupBy("source_year", "source_month").agg(
+        F.sum("copies").alias("trips"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        *[c.alias(name) for name, c in flagged.items()],
     )
     return per_month.select(
         "source_year",
