@@ -171,3 +171,10 @@ def test_zone_summaries_cover_every_trip(spark, medium_dir):
 def test_zone_reports_match_sql(spark, medium_dir, odd_dir, which, name, sql):
     data_dir = {"medium": medium_dir, "odd": odd_dir}[which]
     assert_same_rows(getattr(zone_jobs, name)(spark, data_dir), data_dir, sql)
+
+
+def test_cell_size_coarsens_to_fit_the_broadcast_budget():
+    extents = [(0.0, 0.0, 1.0, 1.0, 100)]
+    assert zones.choose_cell_deg(extents, 10**12) == zones.FINEST_CELL_DEG
+    # 0.32-degree cells: 4 x 4 cells of 100 points each fit 1,600; 0.16 would need 4,900.
+    assert zones.choose_cell_deg(extents, 1600) == zones.FINEST_CELL_DEG * 2**7

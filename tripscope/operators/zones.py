@@ -19,6 +19,7 @@ a grid lookup:
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,10 @@ from tripscope.functions.calendar import calendar_columns
 from tripscope.functions.geometry import polygon_contains
 from tripscope.functions.measures import decimal_mean
 
-DEFAULT_CELL_DEG = 0.01
+# Finest grid cell tried (degrees); coarser cells are used when the cell
+# table would exceed the broadcast budget.
+FINEST_CELL_DEG = 0.0025
+COARSEST_CELL_DEG = 1.0
 # Largest cell table, in polygon points summed over cells, that is broadcast.
 MAX_BROADCAST_POINTS = 5_000_000
 
@@ -52,27 +56,56 @@ def _cell(value: Column, cell_deg: float) -> Column:
     return F.floor(value / F.lit(cell_deg))
 
 
-def zone_grid(polygons: DataFrame, cell_deg: float = DEFAULT_CELL_DEG, max_points: int = MAX_BROADCAST_POINTS) -> ZoneGrid:
+def _cells_spanned(lo: float, hi: float, cell_deg: float) -> int:
+    return math.floor(hi / cell_deg) - math.floor(lo / cell_deg) + 1
+
+
+def choose_cell_deg(extents: list[tuple[float, float, float, float, int]], max_points: int) -> float:
+    """The finest cell size (from FINEST_CELL_DEG, doubling) whose cell table
+    holds at most ``max_points`` polygon points; ``extents`` are
+    ``(min_lon, min_lat, max_lon, max_lat, points)`` per polygon."""
+    cell = FINEST_CELL_DEG
+    while cell < COARSEST_CELL_DEG:
+        size = sum(
+            _cells_spanned(x0, x1, cell) * _cells_spanned(y0, y1, cell) * n for x0, y0, x1, y1, n in extents
+        )
+        if size <= max_points:
+            break
+        cell *= 2
+    return cell
+
+
+def zone_grid(
+    polygons: DataFrame, cell_deg: float | None = None, max_points: int = MAX_BROADCAST_POINTS
+) -> ZoneGrid:
     """Build the cell table ``(cell_x, cell_y, candidates)`` from polygons
     (as given by :func:`tripscope.sources.zones.zone_polygons`).
 
-    One small aggregate over the zones (not the trips) measures the overall
-    extent and the table's size before deciding whether to broadcast it.
+    The extent and point count of every polygon (one small row each; the
+    zones, not the trips) decide the cell size when none is given and whether
+    the table is broadcast.
     """
-    if cell_deg <= 0:
+    if cell_deg is not None and cell_deg <= 0:
         raise ValueError("cell_deg must be positive")
     points = F.aggregate(F.col("rings"), F.lit(0), lambda acc, ring: acc + F.size(ring))
-    nx = _cell(F.col("max_lon"), cell_deg) - _cell(F.col("min_lon"), cell_deg) + 1
-    ny = _cell(F.col("max_lat"), cell_deg) - _cell(F.col("min_lat"), cell_deg) + 1
-    facts = polygons.agg(
-        F.min("min_lon").alias("min_lon"),
-        F.min("min_lat").alias("min_lat"),
-        F.max("max_lon").alias("max_lon"),
-        F.max("max_lat").alias("max_lat"),
-        F.sum(nx * ny * points).alias("cell_points"),
-    ).first()
-    if facts is None or facts["min_lon"] is None:
+    extents = [
+        (r[0], r[1], r[2], r[3], r[4])
+        for r in polygons.select("min_lon", "min_lat", "max_lon", "max_lat", points.alias("points")).collect()
+        if r[0] is not None
+    ]
+    if not extents:
         raise ValueError("no zone polygons")
+    if cell_deg is None:
+        cell_deg = choose_cell_deg(extents, max_points)
+    cell_points = sum(
+        _cells_spanned(x0, x1, cell_deg) * _cells_spanned(y0, y1, cell_deg) * n for x0, y0, x1, y1, n in extents
+    )
+    facts = {
+        "min_lon": min(e[0] for e in extents),
+        "min_lat": min(e[1] for e in extents),
+        "max_lon": max(e[2] for e in extents),
+        "max_lat": max(e[3] for e in extents),
+    }
 
     candidate = F.struct(
         "zone_id", "polygon_index", "neighborhood", "borough", "rings"
@@ -95,7 +128,7 @@ def zone_grid(polygons: DataFrame, cell_deg: float = DEFAULT_CELL_DEG, max_point
         min_lat=facts["min_lat"],
         max_lon=facts["max_lon"],
         max_lat=facts["max_lat"],
-        broadcast=(facts["cell_points"] or 0) <= max_points,
+        broadcast=cell_points <= max_points,
     )
 
 
