@@ -25,6 +25,8 @@ _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL_2 = r"^[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
 _DOUBLE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
+# (position, width) of year, month, day, hour, minute and second.
+_TIMESTAMP_PARTS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
 # A double-quoted section, with "" standing for one quote inside it.
 _QUOTED = r'"([^"]|"")*"'
 
@@ -59,12 +61,15 @@ def parsed_field(field: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.DoubleType):
         return F.when(text.rlike(_DOUBLE), text.try_cast(data_type))
     if isinstance(data_type, T.TimestampNTZType):
-        parts = [F.regexp_extract(text, _TIMESTAMP, i).cast("int") for i in range(1, 7)]
+        # Fixed width once the pattern matches: read the parts by position.
+        parts = [F.substring(text, start, width).cast("int") for start, width in _TIMESTAMP_PARTS]
         return F.when(text.rlike(_TIMESTAMP), F.try_make_timestamp_ntz(*parts))
     raise TypeError(f"no field rule for {data_type}")
 
 
-def field_is_valid(field: Column, data_type: T.DataType) -> Column:
-    """True when ``field`` is empty or parses as ``data_type``."""
+def field_is_valid(field: Column, data_type: T.DataType, parsed: Column | None = None) -> Column:
+    """True when ``field`` is empty or parses as ``data_type``; pass the
+    already parsed value as ``parsed`` to avoid parsing again."""
     text = _blank_to_null(field)
-    return text.isNull() | parsed_field(field, data_type).isNotNull()
+    value = parsed_field(field, data_type) if parsed is None else parsed
+    return text.isNull() | value.isNotNull()

@@ -54,22 +54,30 @@ def _computed_once(df: DataFrame, keep: Column, columns: list[Column]) -> DataFr
     return df.select(F.inline(F.when(keep, F.array(F.struct(*columns)))))
 
 
-def _trip_fields(lines: DataFrame) -> tuple[DataFrame, dict[str, Column], Column]:
+def _trip_fields(lines: DataFrame) -> tuple[DataFrame, Column]:
+    """Every trip line with its fields split (``_f``) and typed once (one
+    column per field), and the condition for keeping it."""
     n = len(TRIP_FEED_FIELDS)
     split = lines.withColumn("_f", csv_fields(F.col("line"), n))
-    fields = {name: F.col(f"_f.f{i}") for i, (name, _) in enumerate(TRIP_FEED_FIELDS)}
+    typed = split.select(
+        "file_name",
+        "line_no",
+        "line",
+        "_f",
+        *[parsed_field(F.col(f"_f.f{i}"), dtype).alias(name) for i, (name, dtype) in enumerate(TRIP_FEED_FIELDS)],
+    )
     valid = F.lit(True)
-    for name, dtype in TRIP_FEED_FIELDS:
-        valid = valid & field_is_valid(fields[name], dtype)
+    for i, (name, dtype) in enumerate(TRIP_FEED_FIELDS):
+        valid = valid & field_is_valid(F.col(f"_f.f{i}"), dtype, parsed=F.col(name))
     kept = F.coalesce(_data_lines(lines) & (csv_field_count(F.col("line")) == n) & valid, F.lit(False))
-    return split, fields, kept
+    return typed, kept
 
 
-def _parsed_trip_columns(fields: dict[str, Column]) -> list[Column]:
+def _parsed_trip_columns() -> list[Column]:
     return [
         F.col("file_name"),
         F.col("line_no"),
-        *[parsed_field(fields[name], dtype).alias(name) for name, dtype in TRIP_FEED_FIELDS if name != "store_flag"],
+        *[F.col(name) for name, _ in TRIP_FEED_FIELDS if name != "store_flag"],
         *[c.alias(k) for k, c in _file_parts(TRIP_FILE_PATTERN).items() if k != "file_part"],
     ]
 
@@ -77,14 +85,14 @@ def _parsed_trip_columns(fields: dict[str, Column]) -> list[Column]:
 def classify_trip_lines(lines: DataFrame) -> DataFrame:
     """Every trip line as ``(file_name, line_no, kept)``: whether it is a data
     line with exactly 14 fields, each empty or valid for its type."""
-    split, _, kept = _trip_fields(lines)
-    return split.select("file_name", "line_no", kept.alias("kept"))
+    typed, kept = _trip_fields(lines)
+    return typed.select("file_name", "line_no", kept.alias("kept"))
 
 
 def parse_trip_feed(lines: DataFrame) -> DataFrame:
     """Kept trip lines: ``(file_name, line_no, <trip fields>, source_year, source_month)``."""
-    split, fields, kept = _trip_fields(lines)
-    return _computed_once(split, kept, _parsed_trip_columns(fields))
+    typed, kept = _trip_fields(lines)
+    return _computed_once(typed, kept, _parsed_trip_columns())
 
 
 def parse_fare_feed(lines: DataFrame) -> DataFrame:
