@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripscope.operators import feeds
 from tripscope.plans import feeds as feed_jobs
-from tripscope.sources.feeds import read_feed_files
+from tripscope.sources.feeds import read_fare_feed, read_feed_files, read_trip_feed
 from tripscope.sources.tables import read_trip_table
 
 TRIP_TYPES = ["long", "long", "str", "int", "str", "ts", "ts", "int", "int", "dec", "dbl", "dbl", "dbl", "dbl"]
@@ -248,3 +248,12 @@ def test_raw_feed_files_parse_like_the_lines_table(spark, small_dir, scratch):
     assert months == feed_jobs.delivered_months(tl)
     joined = feeds.join_trip_fares(feeds.parse_trip_feed(tl), feeds.parse_fare_feed(fl))
     assert read_trip_table(spark, table).count() == joined.count()
+
+
+def test_named_feed_readers(spark, small_dir, scratch):
+    tl = feed_jobs.trip_lines(spark, small_dir)
+    fl = feed_jobs.fare_lines(spark, small_dir)
+    trip_dir = _write_feed_files(tl, os.path.join(scratch, "named-trips"))
+    fare_dir = _write_feed_files(fl, os.path.join(scratch, "named-fares"))
+    assert read_trip_feed(spark, trip_dir).count() == feeds.parse_trip_feed(tl).count()
+    assert read_fare_feed(spark, fare_dir).count() == feeds.parse_fare_feed(fl).count()

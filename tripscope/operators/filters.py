@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripscope.functions.measures import DEFAULT_MAX_MPH, plausible_speed, speed_mph, usable_for_speed
+from tripscope.functions.measures import (
+    DEFAULT_MAX_MPH,
+    distance_band,
+    plausible_speed,
+    speed_bin,
+    speed_mph,
+    usable_for_speed,
+)
 from tripscope.functions.payment import CARD, CASH, DISPUTED, normalized_payment
 
 
@@ -48,6 +55,30 @@ def plausible_speed_trips(trips: DataFrame, max_mph: float | int = DEFAULT_MAX_M
     return trips.filter(plausible_speed(max_mph)).withColumn("speed_mph", speed_mph())
 
 
+def with_speed_bin(trips: DataFrame) -> DataFrame:
+    """Usable trips with ``speed_bin``: speed truncated to 0.1 mph, no cap."""
+    return trips.filter(usable_for_speed()).withColumn("speed_bin", speed_bin())
+
+
+def with_distance_band(trips: DataFrame) -> DataFrame:
+    """Trips with ``distance_band`` (10, 20, 30, 50, 70, 100, 200, or 0 for
+    zero, negative or NULL distances)."""
+    return trips.withColumn("distance_band", distance_band())
+
+
+def day_locations(trips: DataFrame, date: str) -> DataFrame:
+    """All trips picked up on ``date`` (``yyyy-MM-dd``, wall clock), whatever
+    their source month: ``(hour, pickup_lon, pickup_lat, dropoff_lon,
+    dropoff_lat, distance_mi)``. The half-open time range is a plain
+    comparison on ``pickup_ts``, so the Parquet reader skips row groups
+    outside that day."""
+    start = F.to_timestamp_ntz(F.lit(f"{date} 00:00:00"))
+    end = F.timestamp_add("DAY", F.lit(1), start)
+    return trips.filter((F.col("pickup_ts") >= start) & (F.col("pickup_ts") < end)).select(
+        F.hour("pickup_ts").alias("hour"), "pickup_lon", "pickup_lat", "dropoff_lon", "dropoff_lat", "distance_mi"
+    )
+
+
 def select_trips(trips: DataFrame, columns: dict[str, str] | list[str]) -> DataFrame:
     """Project (and, given a mapping of new name to column, rename) columns."""
     if isinstance(columns, dict):

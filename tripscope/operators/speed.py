@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.functions.calendar import calendar_columns
-from tripscope.functions.measures import DEFAULT_MAX_MPH, above_speed, share, speed_bin, usable_for_speed
-from tripscope.operators.filters import plausible_speed_trips
+from tripscope.functions.measures import DEFAULT_MAX_MPH, above_speed, share
+from tripscope.operators.filters import plausible_speed_trips, with_speed_bin
 
 
 def speed_by(trips: DataFrame, parts: list[str], max_mph: float | int = DEFAULT_MAX_MPH) -> DataFrame:
@@ -34,11 +34,7 @@ def speed_by_hour(trips: DataFrame) -> DataFrame:
 
 def speed_histogram(trips: DataFrame) -> DataFrame:
     """``(speed_bin, trips)``: usable trips per 0.1 mph bin, truncated, no cap."""
-    return (
-        trips.filter(usable_for_speed())
-        .groupBy(speed_bin().alias("speed_bin"))
-        .agg(F.count(F.lit(1)).alias("trips"))
-    )
+    return with_speed_bin(trips).groupBy("speed_bin").agg(F.count(F.lit(1)).alias("trips"))
 
 
 def speeding_trips(trips: DataFrame, limit_mph: float | int = 50) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.functions.calendar import calendar_columns, date_of
-from tripscope.functions.measures import distance_band
-from tripscope.operators.filters import cash_or_card_trips
+from tripscope.operators.filters import cash_or_card_trips, with_distance_band
 
 
 def _count_by(trips: DataFrame, parts: list[str]) -> DataFrame:
@@ -61,7 +60,7 @@ def trips_by_distance_band(trips: DataFrame) -> DataFrame:
 
     Band 0 (zero, negative or NULL distance) is dropped.
     """
-    banded = cash_or_card_trips(trips).withColumn("distance_band", distance_band())
+    banded = with_distance_band(cash_or_card_trips(trips))
     return (
         banded.filter(F.col("distance_band") > 0)
         .groupBy(*calendar_columns(["year", "month"]), "payment_type", "distance_band")

@@ -9,9 +9,8 @@ until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tripscope.operators import approx, earnings, payments, profiles, speed, surcharge, tips, volume
+from tripscope.operators import approx, earnings, filters, payments, profiles, speed, surcharge, tips, volume
 from tripscope.session import table_path
 from tripscope.sources.tables import read_trip_table
 
@@ -240,18 +239,8 @@ def scan_trip_years(spark: SparkSession, data_dir: str, years: tuple[int, ...] =
 
 
 def day_locations(spark: SparkSession, data_dir: str, date: str = "2010-12-25") -> DataFrame:
-    """All trips picked up on ``date`` (wall clock), whatever their source month:
-    ``(hour, pickup_lon, pickup_lat, dropoff_lon, dropoff_lat, distance_mi)``.
-
-    The half-open time range is a plain comparison on ``pickup_ts``, so the
-    Parquet reader skips row groups outside that day.
-    """
-    start = F.to_timestamp_ntz(F.lit(f"{date} 00:00:00"))
-    end = F.timestamp_add("DAY", F.lit(1), start)
-    trips = read_trips(spark, data_dir)
-    return trips.filter((F.col("pickup_ts") >= start) & (F.col("pickup_ts") < end)).select(
-        F.hour("pickup_ts").alias("hour"), "pickup_lon", "pickup_lat", "dropoff_lon", "dropoff_lat", "distance_mi"
-    )
+    """All trips picked up on ``date`` with hour and coordinates, for a map."""
+    return filters.day_locations(read_trips(spark, data_dir), date)
 
 
 SCAN_TRIP_YEARS_SQL = """

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripscope.operators.feeds import parse_fare_feed, parse_trip_feed
+
 # First field name of the header line of both feeds.
 HEADER_FIRST_FIELD = "car_id"
 
@@ -29,3 +31,13 @@ def read_feed_files(spark: SparkSession, paths: str | Sequence[str], header_firs
         F.when(header, F.lit(1).cast("bigint")).alias("line_no"),
         line.alias("line"),
     )
+
+
+def read_trip_feed(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Parsed rows of raw ``trip_data_*`` files (malformed lines dropped)."""
+    return parse_trip_feed(read_feed_files(spark, paths))
+
+
+def read_fare_feed(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Parsed rows of raw ``trip_fare_*`` files (unparsable fields NULL)."""
+    return parse_fare_feed(read_feed_files(spark, paths))
