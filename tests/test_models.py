@@ -60,12 +60,10 @@ def test_feature_sets_ranked(spark, medium_dir):
         assert acc[good] >= max(acc["vendor"], acc["place"]) + 0.10
 
 
-def test_hotspots_are_a_fixed_point(spark, medium_dir):
-    result = models.pickup_hotspots(spark, medium_dir).orderBy("cluster").collect()
+def _assert_fixed_point(result, points):
     assert [r.cluster for r in result] == list(range(8))
     centers = [(r.center_lon, r.center_lat) for r in result]
     assert centers == sorted(centers)
-    points = [(r.lon, r.lat) for r in hotspots.pickup_points(read_trips(spark, medium_dir)).collect()]
     assert sum(r.trips for r in result) == len(points)
     sums = [[0.0, 0.0, 0] for _ in centers]
     for x, y in points:
@@ -77,3 +75,17 @@ def test_hotspots_are_a_fixed_point(spark, medium_dir):
     for r, (sx, sy, n) in zip(result, sums):
         assert n == r.trips > 0
         assert math.isclose(sx / n, r.center_lon, abs_tol=1e-6) and math.isclose(sy / n, r.center_lat, abs_tol=1e-6)
+
+
+def test_hotspots_are_a_fixed_point(spark, medium_dir):
+    result = models.pickup_hotspots(spark, medium_dir).orderBy("cluster").collect()
+    points = [(r.lon, r.lat) for r in hotspots.pickup_points(read_trips(spark, medium_dir)).collect()]
+    _assert_fixed_point(result, points)
+
+
+def test_hotspots_with_few_border_points_reach_the_same_fixed_point(spark, medium_dir):
+    trips = read_trips(spark, medium_dir)
+    # A small border forces several passes over the points between local steps.
+    bounded = hotspots.pickup_hotspots(trips, border_limit=500).orderBy("cluster").collect()
+    points = [(r.lon, r.lat) for r in hotspots.pickup_points(trips).collect()]
+    _assert_fixed_point(bounded, points)
