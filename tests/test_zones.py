@@ -178,3 +178,36 @@ def test_cell_size_coarsens_to_fit_the_broadcast_budget():
     assert zones.choose_cell_deg(extents, 10**12) == zones.FINEST_CELL_DEG
     # 0.32-degree cells: 4 x 4 cells of 100 points each fit 1,600; 0.16 would need 4,900.
     assert zones.choose_cell_deg(extents, 1600) == zones.FINEST_CELL_DEG * 2**7
+
+
+def test_many_vertex_polygons_match_python(spark, scratch):
+    import math as _math
+    import random
+
+    # Made-up zones for the test: a 720-vertex ring with a 360-vertex hole,
+    # and a star that overlaps it.
+    ring = [[0.5 + 0.4 * _math.cos(t * _math.pi / 360), 0.5 + 0.3 * _math.sin(t * _math.pi / 360)] for t in range(720)]
+    hole = [[0.5 + 0.1 * _math.cos(t * _math.pi / 180), 0.5 + 0.1 * _math.sin(t * _math.pi / 180)] for t in range(360)]
+    star = [[0.8 + (0.2 if t % 2 else 0.08) * _math.cos(t * _math.pi / 20),
+             0.5 + (0.2 if t % 2 else 0.08) * _math.sin(t * _math.pi / 20)] for t in range(40)]
+    features = [
+        {"type": "Feature", "properties": {"zone_id": 5, "neighborhood": "Ring", "borough": "R"},
+         "geometry": {"type": "Polygon", "coordinates": [ring + [ring[0]], hole + [hole[0]]]}},
+        {"type": "Feature", "properties": {"zone_id": 7, "neighborhood": "Star", "borough": "S"},
+         "geometry": {"type": "Polygon", "coordinates": [star + [star[0]]]}},
+    ]
+    path = os.path.join(scratch, "detailed.geojson")
+    with open(path, "w") as f:
+        json.dump({"type": "FeatureCollection", "features": features}, f)
+    zt = read_zone_geojson(spark, path)
+    polys = _polygons(zt.collect())
+    rnd = random.Random(11)
+    points = [(rnd.uniform(-0.1, 1.1), rnd.uniform(-0.1, 1.1)) for _ in range(3000)]
+    trips = spark.createDataFrame(
+        [(x, y, x, y) for x, y in points], "pickup_lon double, pickup_lat double, dropoff_lon double, dropoff_lat double"
+    )
+    for cell in (None, 0.05):
+        grid = zones.zone_grid(zone_polygons(zt), cell_deg=cell)
+        got = {(r.pickup_lon, r.pickup_lat): r.pickup_zone_id for r in zones.assign_trip_zones(trips, grid, ("pickup",)).collect()}
+        for x, y in points:
+            assert got[(x, y)] == python_zone(polys, x, y)[0], (cell, x, y)

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.functions.calendar import calendar_columns
-from tripscope.functions.geometry import polygon_contains
+from tripscope.functions.geometry import edges_contain, edges_in_band, polygon_edges
 from tripscope.functions.measures import decimal_mean
 
 # Finest grid cell tried (degrees); coarser cells are used when the cell
@@ -37,6 +37,8 @@ COARSEST_CELL_DEG = 1.0
 MAX_BROADCAST_POINTS = 5_000_000
 
 ZONE_FIELDS = ("zone_id", "neighborhood", "borough")
+# Columns of the cell table.
+CELL_X, CELL_Y, CANDIDATES = "_zone_cell_x", "_zone_cell_y", "_zone_candidates"
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ def choose_cell_deg(extents: list[tuple[float, float, float, float, int]], max_p
 def zone_grid(
     polygons: DataFrame, cell_deg: float | None = None, max_points: int = MAX_BROADCAST_POINTS
 ) -> ZoneGrid:
-    """Build the cell table ``(cell_x, cell_y, candidates)`` from polygons
+    """Build the cell table (cell x, cell y, sorted candidates) from polygons
     (as given by :func:`tripscope.sources.zones.zone_polygons`).
 
     The extent and point count of every polygon (one small row each; the
@@ -107,20 +109,28 @@ def zone_grid(
         "max_lat": max(e[3] for e in extents),
     }
 
-    candidate = F.struct(
-        "zone_id", "polygon_index", "neighborhood", "borough", "rings"
-    ).alias("candidate")
+    # A point of cell row y has latitude in [y, y + 1) cells (up to rounding),
+    # so only edges meeting rows y - 1 .. y + 2 can straddle it.
+    band_edges = edges_in_band(
+        F.col("edges"), (F.col("cell_y") - 1) * F.lit(cell_deg), (F.col("cell_y") + 2) * F.lit(cell_deg)
+    )
+    candidate = F.struct("zone_id", "polygon_index", "neighborhood", "borough", band_edges.alias("edges"))
     # One generator per projection: expand columns of cells, then rows.
     expanded = (
-        polygons.withColumn(
+        polygons.withColumn("edges", polygon_edges(F.col("rings")))
+        .withColumn(
             "cell_x", F.explode(F.sequence(_cell(F.col("min_lon"), cell_deg), _cell(F.col("max_lon"), cell_deg)))
         )
         .withColumn(
             "cell_y", F.explode(F.sequence(_cell(F.col("min_lat"), cell_deg), _cell(F.col("max_lat"), cell_deg)))
         )
-        .select("cell_x", "cell_y", candidate)
+        .select("cell_x", "cell_y", candidate.alias("candidate"))
+        # A polygon with no edge near a cell's rows cannot hold its points.
+        .filter(F.size("candidate.edges") > 0)
+    )
+    cells = expanded.groupBy(F.col("cell_x").alias(CELL_X), F.col("cell_y").alias(CELL_Y)).agg(
+        F.sort_array(F.collect_list("candidate")).alias(CANDIDATES)
     )
-    cells = expanded.groupBy("cell_x", "cell_y").agg(F.sort_array(F.collect_list("candidate")).alias("candidates"))
     return ZoneGrid(
         cells=cells,
         cell_deg=cell_deg,
@@ -134,33 +144,29 @@ def zone_grid(
 
 def locate(trips: DataFrame, grid: ZoneGrid, end: str) -> DataFrame:
     """Add ``<end>_zone_id``, ``<end>_neighborhood`` and ``<end>_borough`` for
-    the point ``(<end>_lon, <end>_lat)``; ``end`` is ``pickup`` or ``dropoff``."""
+    the point ``(<end>_lon, <end>_lat)``; ``end`` is ``pickup`` or ``dropoff``.
+
+    The cell table joins unchanged for either end, so when both ends are
+    located in one plan Spark builds and broadcasts it once and reuses it.
+    """
     lon, lat = F.col(f"{end}_lon"), F.col(f"{end}_lat")
     inside_extent = lon.between(grid.min_lon, grid.max_lon) & lat.between(grid.min_lat, grid.max_lat)
-    cx, cy, cands = f"_{end}_cell_x", f"_{end}_cell_y", f"_{end}_candidates"
+    cx, cy = f"_{end}_cell_x", f"_{end}_cell_y"
     located = trips.withColumns(
         {
             cx: F.when(inside_extent, _cell(lon, grid.cell_deg)),
             cy: F.when(inside_extent, _cell(lat, grid.cell_deg)),
         }
     )
-    cells = grid.cells.select(
-        F.col("cell_x").alias(f"{cx}_k"), F.col("cell_y").alias(f"{cy}_k"), F.col("candidates").alias(cands)
-    )
-    if grid.broadcast:
-        cells = F.broadcast(cells)
-    joined = located.join(
-        cells, (F.col(cx) == F.col(f"{cx}_k")) & (F.col(cy) == F.col(f"{cy}_k")), "left"
-    )
-    match = F.try_element_at(
-        F.filter(F.col(cands), lambda z: polygon_contains(z.getField("rings"), lon, lat)), F.lit(1)
-    )
+    cells = F.broadcast(grid.cells) if grid.broadcast else grid.cells
+    joined = located.join(cells, (F.col(cx) == F.col(CELL_X)) & (F.col(cy) == F.col(CELL_Y)), "left")
+    match = F.try_element_at(F.filter(F.col(CANDIDATES), lambda z: edges_contain(z["edges"], lon, lat)), F.lit(1))
     # The test runs once per point; its fields are read from the one result.
     found = f"_{end}_zone"
     return (
         joined.withColumn(found, match)
         .withColumns({f"{end}_{field}": F.col(found).getField(field) for field in ZONE_FIELDS})
-        .drop(cx, cy, f"{cx}_k", f"{cy}_k", cands, found)
+        .drop(cx, cy, CELL_X, CELL_Y, CANDIDATES, found)
     )
 
 
