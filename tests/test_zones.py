@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from oracle_check import assert_same_rows
 from tripscope.operators import zones
 from tripscope.plans import zones as zone_jobs
-from tripscope.sources.zones import read_zone_geojson, zone_polygons
+from tripscope.sources.zones import READ_ZONE_POLYGONS_SQL, read_zone_geojson, zone_polygons
 
 
 def crossings(ring, x, y):
@@ -211,3 +211,8 @@ def test_many_vertex_polygons_match_python(spark, scratch):
         got = {(r.pickup_lon, r.pickup_lat): r.pickup_zone_id for r in zones.assign_trip_zones(trips, grid, ("pickup",)).collect()}
         for x, y in points:
             assert got[(x, y)] == python_zone(polys, x, y)[0], (cell, x, y)
+
+
+def test_polygons_and_assignment_match_sql(spark, medium_dir):
+    assert_same_rows(zone_jobs.read_zone_polygons(spark, medium_dir), medium_dir, READ_ZONE_POLYGONS_SQL)
+    assert_same_rows(zone_jobs.assign_trip_zones(spark, medium_dir), medium_dir, zones.ASSIGN_TRIP_ZONES_SQL)

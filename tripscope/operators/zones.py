@@ -300,3 +300,7 @@ SELECT pickup_neighborhood, hour(pickup_ts)::INT AS hour, count(*) AS trips,
        sum(distance_mi)::DOUBLE / count(distance_mi) AS mean_distance
 FROM ({_assigned_sql("pickup", "trips")}) GROUP BY ALL
 """
+
+ASSIGN_TRIP_ZONES_SQL = f"""
+SELECT * FROM ({_assigned_sql("dropoff", "(" + _assigned_sql("pickup", "trips") + ")")})
+"""

@@ -91,3 +91,22 @@ def zone_polygons(zones: DataFrame) -> DataFrame:
         F.array_max(lons).alias("max_lon"),
         F.array_max(lats).alias("max_lat"),
     )
+
+
+READ_ZONE_POLYGONS_SQL = """
+WITH features AS (
+  SELECT zone_id, neighborhood, borough,
+         CASE WHEN geom_type = 'Polygon'
+              THEN [CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][])]
+              ELSE CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][][]) END AS members
+  FROM zones
+), numbered AS (
+  SELECT zone_id, neighborhood, borough, members, unnest(range(1, len(members) + 1)) AS i FROM features
+)
+SELECT zone_id, (i - 1)::INT AS polygon_index, neighborhood, borough, members[i] AS rings,
+       list_min(list_transform(members[i][1], lambda p: p[1])) AS min_lon,
+       list_min(list_transform(members[i][1], lambda p: p[2])) AS min_lat,
+       list_max(list_transform(members[i][1], lambda p: p[1])) AS max_lon,
+       list_max(list_transform(members[i][1], lambda p: p[2])) AS max_lat
+FROM numbered
+"""
