@@ -8,7 +8,8 @@ import os
 
 import pytest
 
-from tripscope.plans import jobs, reports
+from oracle_check import assert_same_rows
+from tripscope.plans import jobs, reports, zones
 
 JOBS = {
     "trip_count_job": {"trips_by_date_hour": True, "trips_by_week": False},
@@ -67,3 +68,13 @@ def test_tips_by_driver_file_is_in_rank_order(spark, medium_dir):
     lines = _read(jobs.report_dir(spark, medium_dir, "tips_by_driver"))[1:]
     ranks = [int(line[0]) for line in lines]
     assert ranks == list(range(1, len(ranks) + 1))
+
+
+@pytest.mark.parametrize("job", sorted(JOBS))
+def test_job_rows_match_sql(spark, medium_dir, job):
+    sql = getattr(jobs, job.upper() + "_SQL")
+    assert_same_rows(getattr(jobs, job)(spark, medium_dir), medium_dir, sql)
+
+
+def test_zone_enriched_reports_match_sql(spark, medium_dir):
+    assert_same_rows(zones.zone_enriched_reports(spark, medium_dir), medium_dir, zones.ZONE_ENRICHED_REPORTS_SQL)

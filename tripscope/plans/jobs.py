@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tripscope.functions.calendar import calendar_columns
 from tripscope.functions.measures import decimal_mean
-from tripscope.operators import speed, tips, volume
+from tripscope.operators import earnings, payments, speed, surcharge, tips, volume
 from tripscope.operators.filters import cash_or_card_trips, disputed_trips, plausible_speed_trips
 from tripscope.plans.reports import read_trips
 from tripscope.session import output_path, source_tag
@@ -191,3 +191,64 @@ def passenger_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
             rolled = date_hour.groupBy(key).agg(F.sum("passengers").alias("passengers"))
             out.append((name, write_report(rolled, report_dir(spark, data_dir, name), order_by=[key], header=True)))
     return _written(spark, out)
+
+
+def _rows_written_sql(reports: dict[str, str]) -> str:
+    """Reference SQL for a job's ``(report, rows)``: each report's row count."""
+    parts = [f"SELECT '{name}' AS report, count(*)::BIGINT AS rows FROM ({sql})" for name, sql in reports.items()]
+    return "\nUNION ALL\n".join(parts)
+
+
+TRIP_COUNT_JOB_SQL = _rows_written_sql(
+    {"trips_by_date_hour": volume.TRIPS_BY_DATE_HOUR_SQL, "trips_by_week": volume.TRIPS_BY_WEEK_SQL}
+)
+
+PAYMENT_TYPE_JOB_SQL = _rows_written_sql(
+    {
+        "payment_trips_by_month": payments.PAYMENT_TRIPS_BY_MONTH_SQL,
+        "payment_amount_by_month": payments.PAYMENT_AMOUNT_BY_MONTH_SQL,
+    }
+)
+
+DISPUTE_JOB_SQL = _rows_written_sql(
+    {
+        "disputes_by_hour": payments.DISPUTES_BY_HOUR_SQL,
+        "disputes_by_month": payments.DISPUTES_BY_MONTH_SQL,
+        "disputed_amount_by_month": payments.DISPUTED_AMOUNT_BY_MONTH_SQL,
+    }
+)
+
+SALARY_JOB_SQL = _rows_written_sql(
+    {
+        "mean_earnings_by_month": earnings.MEAN_EARNINGS_BY_MONTH_SQL,
+        "mean_earnings_by_year": earnings.MEAN_EARNINGS_BY_YEAR_SQL,
+    }
+)
+
+SPEED_JOB_SQL = _rows_written_sql(
+    {
+        "speed_by_month": speed.SPEED_BY_MONTH_SQL,
+        "speed_by_hour": speed.SPEED_BY_HOUR_SQL,
+        "speed_histogram": speed.SPEED_HISTOGRAM_SQL,
+    }
+)
+
+TIPS_JOB_SQL = _rows_written_sql(
+    {"tips_by_day_hour": tips.TIPS_BY_DAY_HOUR_SQL, "tips_by_driver": tips.TIPS_BY_DRIVER_SQL}
+)
+
+SURCHARGE_STATS_JOB_SQL = _rows_written_sql(
+    {
+        "surcharge_by_date_hour": surcharge.SURCHARGE_BY_DATE_HOUR_SQL,
+        "surcharge_by_week": surcharge.SURCHARGE_BY_WEEK_SQL,
+    }
+)
+
+PASSENGER_COUNT_JOB_SQL = _rows_written_sql(
+    {
+        "passengers_by_hour": surcharge.PASSENGERS_BY_HOUR_SQL,
+        "passengers_by_day": surcharge.PASSENGERS_BY_DAY_SQL,
+        "passengers_by_month": surcharge.PASSENGERS_BY_MONTH_SQL,
+        "passengers_by_year": surcharge.PASSENGERS_BY_YEAR_SQL,
+    }
+)

@@ -99,3 +99,16 @@ def zone_enriched_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = write_report(build(stored), f"{base}/{name}", order_by=order, header=True)
         written.append((name, rows))
     return spark.createDataFrame(written, "report string, rows bigint")
+
+
+ZONE_ENRICHED_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, count(*)::BIGINT AS rows FROM ({sql})"
+    for name, sql in {
+        "pickup_neighborhood_summary": zones.PICKUP_NEIGHBORHOOD_SUMMARY_SQL,
+        "dropoff_borough_summary": zones.DROPOFF_BOROUGH_SUMMARY_SQL,
+        "pickup_borough_summary": zones.PICKUP_BOROUGH_SUMMARY_SQL,
+        "dropoff_neighborhood_summary": zones.DROPOFF_NEIGHBORHOOD_SUMMARY_SQL,
+        "borough_flows": zones.BOROUGH_FLOWS_SQL,
+        "zone_hourly_pickups": zones.ZONE_HOURLY_PICKUPS_SQL,
+    }.items()
+)
