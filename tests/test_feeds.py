@@ -13,6 +13,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from oracle_check import assert_same_rows
 from tripscope.operators import feeds
 from tripscope.plans import feeds as feed_jobs
 from tripscope.sources.feeds import read_fare_feed, read_feed_files, read_trip_feed
@@ -257,3 +258,21 @@ def test_named_feed_readers(spark, small_dir, scratch):
     fare_dir = _write_feed_files(fl, os.path.join(scratch, "named-fares"))
     assert read_trip_feed(spark, trip_dir).count() == feeds.parse_trip_feed(tl).count()
     assert read_fare_feed(spark, fare_dir).count() == feeds.parse_fare_feed(fl).count()
+
+
+@pytest.mark.parametrize(
+    "name, sql",
+    [
+        ("parse_trip_feed", feeds.PARSE_TRIP_FEED_SQL),
+        ("parse_fare_feed", feeds.PARSE_FARE_FEED_SQL),
+        ("join_trip_fares", feeds.JOIN_TRIP_FARES_SQL),
+        ("trip_feed_rejects", feeds.TRIP_FEED_REJECTS_SQL),
+    ],
+)
+def test_feed_queries_match_sql(spark, feed_dir, name, sql):
+    assert_same_rows(getattr(feed_jobs, name)(spark, feed_dir), feed_dir, sql)
+
+
+def test_ingest_matches_sql(spark, medium_dir, scratch):
+    table = os.path.join(scratch, "ingest-sql")
+    assert_same_rows(feed_jobs.ingest_monthly_feeds(spark, medium_dir, table), medium_dir, feeds.INGEST_MONTHLY_FEEDS_SQL)

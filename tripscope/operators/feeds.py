@@ -139,3 +139,109 @@ def trip_feed_rejects(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), F.count_if("kept").alias("kept")
     )
     return counted.withColumn("dropped", F.col("lines") - F.col("kept") - 1)
+
+
+# Reference SQL for the feed queries, built from the same field rules.
+_SQL_SPLIT = """list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
+    lambda f: CASE WHEN length(f) >= 2 AND f[1] = '"' AND f[-1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END)"""
+
+_SQL_PATTERNS = {
+    "integer": "[+-]?[0-9]+",
+    "decimal": "[+-]?([0-9]+(\\.[0-9]{0,2})?|\\.[0-9]{1,2})",
+    "double": "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?",
+    "timestamp": "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]",
+}
+
+
+def _sql_typed(position: int, dtype) -> str:
+    text = f"nullif(f[{position}], '')"
+    name = dtype.simpleString()
+    if name == "string":
+        return text
+    if name in ("bigint", "int"):
+        target = "BIGINT" if name == "bigint" else "INTEGER"
+        return f"CASE WHEN regexp_full_match({text}, '{_SQL_PATTERNS['integer']}') THEN TRY_CAST({text} AS {target}) END"
+    if name.startswith("decimal"):
+        return f"CASE WHEN regexp_full_match({text}, '{_SQL_PATTERNS['decimal']}') THEN TRY_CAST({text} AS DECIMAL(12,2)) END"
+    if name == "double":
+        return f"CASE WHEN regexp_full_match({text}, '{_SQL_PATTERNS['double']}') THEN TRY_CAST({text} AS DOUBLE) END"
+    if name == "timestamp_ntz":
+        return (
+            f"CASE WHEN regexp_full_match({text}, '{_SQL_PATTERNS['timestamp']}') "
+            f"THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') END"
+        )
+    raise TypeError(name)
+
+
+def _sql_file_part(pattern: str, group: int) -> str:
+    return f"TRY_CAST(regexp_extract(file_name, '{pattern}', {group}) AS INTEGER)"
+
+
+_TRIP_TYPED_SQL = ",\n       ".join(
+    f"{_sql_typed(i + 1, dtype)} AS {name}" for i, (name, dtype) in enumerate(TRIP_FEED_FIELDS)
+)
+_TRIP_VALID_SQL = " AND ".join(
+    f"(nullif(f[{i + 1}], '') IS NULL OR {name} IS NOT NULL)" for i, (name, _) in enumerate(TRIP_FEED_FIELDS)
+)
+_TRIP_OUT = [name for name, _ in TRIP_FEED_FIELDS if name != "store_flag"]
+
+_TRIP_CLASSIFIED_SQL = f"""
+WITH split AS (SELECT file_name, line_no, line, {_SQL_SPLIT} AS f FROM trip_feed_lines),
+typed AS (SELECT file_name, line_no, line, f,
+       {_TRIP_TYPED_SQL}
+  FROM split)
+SELECT file_name, line_no, {", ".join(_TRIP_OUT)},
+       {_sql_file_part(TRIP_FILE_PATTERN, 1)} AS source_year,
+       {_sql_file_part(TRIP_FILE_PATTERN, 2)} AS source_month,
+       {_sql_file_part(TRIP_FILE_PATTERN, 3)} AS file_part,
+       coalesce(line_no <> 1, true) AND line <> '' AND len(f) = {len(TRIP_FEED_FIELDS)} AND {_TRIP_VALID_SQL} AS kept
+FROM typed
+"""
+
+PARSE_TRIP_FEED_SQL = f"""
+SELECT file_name, line_no, {", ".join(_TRIP_OUT)}, source_year, source_month
+FROM ({_TRIP_CLASSIFIED_SQL}) WHERE kept
+"""
+
+_FARE_PARSED_SQL = f"""
+WITH split AS (SELECT file_name, line_no, line, {_SQL_SPLIT} AS f FROM fare_feed_lines
+               WHERE coalesce(line_no <> 1, true) AND line <> '')
+SELECT file_name, line_no,
+       {", ".join(f"{_sql_typed(i + 1, dtype)} AS {name}" for i, (name, dtype) in enumerate(FARE_FEED_FIELDS))},
+       {_sql_file_part(FARE_FILE_PATTERN, 1)} AS source_year,
+       {_sql_file_part(FARE_FILE_PATTERN, 2)} AS source_month,
+       {_sql_file_part(FARE_FILE_PATTERN, 3)} AS file_part
+FROM split
+"""
+
+PARSE_FARE_FEED_SQL = f"""
+SELECT file_name, line_no, {", ".join(name for name, _ in FARE_FEED_FIELDS)}, source_year, source_month
+FROM ({_FARE_PARSED_SQL})
+"""
+
+JOIN_TRIP_FARES_SQL = f"""
+SELECT {", ".join(f"t.{c}" for c in _TRIP_OUT)}, {", ".join(f"f.{c}" for c in FARE_VALUE_COLUMNS)},
+       t.source_year, t.source_month
+FROM ({_TRIP_CLASSIFIED_SQL}) t
+JOIN ({_FARE_PARSED_SQL}) f
+  ON t.source_year = f.source_year AND t.source_month = f.source_month AND t.file_part = f.file_part
+ AND t.car_id = f.car_id AND t.driver_id = f.driver_id AND t.vendor = f.vendor AND t.pickup_ts = f.pickup_ts
+WHERE t.kept
+"""
+
+TRIP_FEED_REJECTS_SQL = f"""
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE kept) AS kept,
+       count(*) - count(*) FILTER (WHERE kept) - 1 AS dropped
+FROM ({_TRIP_CLASSIFIED_SQL}) GROUP BY ALL
+"""
+
+INGEST_MONTHLY_FEEDS_SQL = f"""
+WITH delivered AS (
+  SELECT DISTINCT {_sql_file_part(TRIP_FILE_PATTERN, 1)} AS y, {_sql_file_part(TRIP_FILE_PATTERN, 2)} AS m
+  FROM trip_feed_lines
+)
+SELECT {", ".join(TRIP_COLUMNS)} FROM trips
+WHERE NOT EXISTS (SELECT 1 FROM delivered d WHERE d.y = trips.source_year AND d.m = trips.source_month)
+UNION ALL
+SELECT * FROM ({JOIN_TRIP_FARES_SQL})
+"""
