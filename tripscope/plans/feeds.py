@@ -7,6 +7,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,19 +94,20 @@ def ingest_feeds(
     joined = feeds.join_trip_fares(feeds.parse_trip_feed(trip_feed_lines), feeds.parse_fare_feed(fare_feed_lines))
     month_key = F.struct(*[F.col(c) for c in PARTITION_COLUMNS])
     delivered = F.array(*[F.struct(F.lit(y).alias("source_year"), F.lit(m).alias("source_month")) for y, m in months])
-    joined = joined.filter(F.array_contains(delivered, month_key))
-
-    if not _table_exists(spark, table):
-        if seed is None:
-            write_trip_table(joined, table, replace="all")
+    # Parsed and joined once: the rows are written and their months listed.
+    joined = joined.filter(F.array_contains(delivered, month_key)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if not _table_exists(spark, table):
+            rows = joined if seed is None else seed.filter(~F.array_contains(delivered, month_key)).select(
+                *TRIP_COLUMNS
+            ).unionByName(joined)
+            write_trip_table(rows, table, replace="all")
             return months
-        kept = seed.filter(~F.array_contains(delivered, month_key))
-        write_trip_table(kept.select(*TRIP_COLUMNS).unionByName(joined), table, replace="all")
-        return months
-
-    write_trip_table(joined, table, replace="months")
+        write_trip_table(joined, table, replace="months")
+        written = {(r[0], r[1]) for r in joined.select(*PARTITION_COLUMNS).distinct().collect()}
+    finally:
+        joined.unpersist()
     # Delivered months that produced no joined row must still lose their old rows.
-    written = {(r[0], r[1]) for r in joined.select(*PARTITION_COLUMNS).distinct().collect()}
     empty = spark.createDataFrame([], read_trip_table(spark, table).drop(*PARTITION_COLUMNS).schema)
     for y, m in months:
         if (y, m) not in written:

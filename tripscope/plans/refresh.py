@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.operators import earnings, feeds, payments, profiles, surcharge, tips, volume
+from tripscope.operators import earnings, payments, profiles, surcharge, tips, volume
 from tripscope.plans import feeds as feed_jobs
 from tripscope.session import output_path, source_tag, table_path
 from tripscope.sources.tables import read_trip_table
@@ -148,12 +148,13 @@ def ingest_and_refresh(spark: SparkSession, data_dir: str, table: str | None = N
         affected = None
         seed = read_trip_table(spark, table_path(data_dir, "trips"))
 
-    joined = feeds.join_trip_fares(feeds.parse_trip_feed(trip_lines), feeds.parse_fare_feed(fare_lines))
-    if affected is not None:
-        affected |= pickup_months(joined)
     feed_jobs.ingest_feeds(spark, trip_lines, fare_lines, target, seed=seed)
-
     stored = read_trip_table(spark, target)
+    if affected is not None:
+        # The new rows are those now stored under the delivered source months.
+        affected |= pickup_months(
+            stored.filter(_in_months(F.col("source_year"), F.col("source_month"), set(delivered)))
+        )
     results = []
     for name in MONTHLY_REPORTS:
         months, rows = refresh_monthly_report(spark, name, stored, f"{reports_root}/{name}", affected)
