@@ -38,7 +38,10 @@ def medium_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     """A small copy of the tables with NULLs, repeated rows and repeated keys."""
-    return os.path.join(data_root, "odd")
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip(f"no odd tables under {data_root}")
+    return path
 
 
 @pytest.fixture(scope="session")
