@@ -8,10 +8,23 @@ import os
 from pyspark.sql import functions as F
 
 from tripscope.plans import feeds as feed_jobs
+from tripscope.operators import surcharge, volume
 from tripscope.plans import refresh
+from tripscope.session import output_path, source_tag
 from tripscope.sources.tables import read_trip_table
 
 
+POOLED_BUILDERS = {
+    "trips_by_week": volume.trips_by_week,
+    "trips_by_hour": volume.trips_by_hour,
+    "trips_by_day": volume.trips_by_day,
+    "trips_by_month": volume.trips_by_month,
+    "trips_by_year": volume.trips_by_year,
+    "surcharge_by_week": surcharge.surcharge_by_week,
+    "surcharge_by_year": surcharge.surcharge_by_year,
+}
+
+
 def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
@@ -19,7 +32,7 @@ def _same(a, b):
 def test_refresh_keeps_reports_equal_to_fresh_ones(spark, small_dir, scratch):
     table = os.path.join(scratch, "refresh-trips")
     first = {r.report: r for r in refresh.ingest_and_refresh(spark, small_dir, table).collect()}
-    assert set(first) == set(refresh.MONTHLY_REPORTS)
+    assert set(first) == set(refresh.MONTHLY_REPORTS) | set(refresh.POOLED_REPORTS)
     second = {r.report: r for r in refresh.ingest_and_refresh(spark, small_dir, table).collect()}
     # Second run: only the months around the delivered ones are rewritten.
     assert all(second[n].months_refreshed < first[n].months_refreshed for n in ("trips_by_year_month",))
@@ -29,6 +42,12 @@ def test_refresh_keeps_reports_equal_to_fresh_ones(spark, small_dir, scratch):
         fresh = build(stored)
         fresh = fresh.select(*kept.columns)
         assert _same(kept, fresh), name
+    root = output_path(spark, "monthly_reports", source_tag(small_dir))
+    for name, build in POOLED_BUILDERS.items():
+        written = spark.read.option("header", "true").csv(f"{root}/{name}")
+        fresh = build(stored).select(*[F.col(c).cast("string") for c in written.columns])
+        assert second[name].rows_written == fresh.count()
+        assert _same(written, fresh), name
 
 
 def test_pickup_months_read_from_neighbouring_sources(spark, small_dir):

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tripscope.operators import earnings, payments, profiles, surcharge, tips, volume
 from tripscope.plans import feeds as feed_jobs
 from tripscope.session import output_path, source_tag, table_path
+from tripscope.sources.reports import write_report
 from tripscope.sources.tables import read_trip_table
 
 # Reports whose rows are keyed by pickup year and month.
@@ -46,6 +47,18 @@ MONTHLY_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "driver_month_profile": profiles.driver_month_profile,
 }
 
+# Reports pooled over years, rolled up from a stored date-hour report:
+# name -> (date-hour report, measure, grain).
+POOLED_REPORTS: dict[str, tuple[str, str, str]] = {
+    "trips_by_week": ("trips_by_date_hour", "trips", "week"),
+    "trips_by_hour": ("trips_by_date_hour", "trips", "hour"),
+    "trips_by_day": ("trips_by_date_hour", "trips", "day"),
+    "trips_by_month": ("trips_by_date_hour", "trips", "month"),
+    "trips_by_year": ("trips_by_date_hour", "trips", "year"),
+    "surcharge_by_week": ("surcharge_by_date_hour", "surcharge", "week"),
+    "surcharge_by_year": ("surcharge_by_date_hour", "surcharge", "year"),
+}
+
 # How many months a pickup may lie outside its feed file's month.
 SOURCE_MONTH_SLACK = 1
 
@@ -127,10 +140,27 @@ def refresh_monthly_report(
     return (len(written_months) if full else len(months)), count
 
 
+def rebuild_pooled_report(spark: SparkSession, reports_root: str, name: str) -> int:
+    """Roll a pooled report up from its stored date-hour report and write it
+    as one CSV file (with header), replacing the previous one."""
+    source, measure, grain = POOLED_REPORTS[name]
+    date_hour = spark.read.parquet(f"{reports_root}/{source}")
+    if grain == "week":
+        key = F.weekofyear(F.make_date("year", "month", "day")).alias("week")
+    else:
+        key = F.col(grain)
+    total = F.sum(measure)
+    if measure == "surcharge":
+        total = total.cast("decimal(22,2)")
+    pooled = date_hour.groupBy(key).agg(total.alias(measure))
+    return write_report(pooled, f"{reports_root}/{name}", order_by=[grain], header=True)
+
+
 def ingest_and_refresh(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Ingest the feed files of ``data_dir`` and refresh the monthly reports.
 
-    Returns ``(report, months_refreshed, rows_written)``.
+    Returns ``(report, months_refreshed, rows_written)``; pooled reports,
+    rebuilt whole from the stored date-hour reports, show 0 months.
     """
     target = table or feed_jobs.stored_trip_table(spark, data_dir)
     trip_lines = feed_jobs.trip_lines(spark, data_dir)
@@ -159,6 +189,10 @@ def ingest_and_refresh(spark: SparkSession, data_dir: str, table: str | None = N
     for name in MONTHLY_REPORTS:
         months, rows = refresh_monthly_report(spark, name, stored, f"{reports_root}/{name}", affected)
         results.append((name, months, rows))
+    # Pooled reports change with any month; they are rolled up from the
+    # refreshed date-hour reports, not from the trips.
+    for name in POOLED_REPORTS:
+        results.append((name, 0, rebuild_pooled_report(spark, reports_root, name)))
     return spark.createDataFrame(results, "report string, months_refreshed bigint, rows_written bigint")
 
 
