@@ -4,6 +4,7 @@ on the regular tables and on the odd copy (NULLs, repeated rows and keys)."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle_check import assert_same_rows
 from tripscope.operators import approx, earnings, payments, profiles, speed, surcharge, tips, volume
@@ -73,3 +74,17 @@ def test_report_matches_sql(spark, medium_dir, name):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(getattr(reports, name)(spark, odd_dir), odd_dir, CASES[name])
+
+
+def test_time_grain_summary_rejects_unknown_names_and_keeps_totals(spark, small_dir):
+    trips = reports.read_trips(spark, small_dir)
+    with pytest.raises(ValueError):
+        profiles.time_grain_summary(trips, grains=["week"])
+    with pytest.raises(ValueError):
+        profiles.time_grain_summary(trips, measures=["speed"])
+    summary = profiles.time_grain_summary(trips, grains=["month", "hour"], measures=["trips", "amount", "tips"])
+    totals = {r.grain: (r.t, r.a) for r in summary.groupBy("grain").agg(F.sum("trips").alias("t"), F.sum("amount").alias("a")).collect()}
+    expected = trips.agg(F.count(F.lit(1)).alias("t"), F.sum("total").alias("a")).first()
+    assert set(totals) == {"month", "hour"}
+    for t, a in totals.values():
+        assert t == expected.t and a == expected.a

@@ -74,38 +74,49 @@ def driver_month_profile(trips: DataFrame) -> DataFrame:
 
 
 TIME_GRAINS = ("year", "month", "day", "hour")
+DEFAULT_MEASURES = ("trips", "surcharge", "passengers")
 
+# Measures of the time-grain summary: how a date-hour value is computed from
+# trips, how date-hour values roll up, and the output type.
+_GRAIN_MEASURES = {
+    "trips": (lambda: F.count(F.lit(1)), "bigint"),
+    "surcharge": (lambda: F.sum("surcharge"), "decimal(22,2)"),
+    "passengers": (lambda: F.sum("passengers").cast("bigint"), "bigint"),
+    "amount": (lambda: F.sum("total"), "decimal(22,2)"),
+    "tips": (lambda: F.sum("tip"), "decimal(22,2)"),
+}
 
-def time_grain_summary(trips: DataFrame, grains: Sequence[str] = TIME_GRAINS) -> DataFrame:
-    """``(grain, period, trips, surcharge, passengers)`` for single-part grains.
+
+def time_grain_summary(
+    trips: DataFrame, grains: Sequence[str] = TIME_GRAINS, measures: Sequence[str] = DEFAULT_MEASURES
+) -> DataFrame:
+    """``(grain, period, *measures)`` for single-part grains.
 
     The trips are aggregated once at date-hour grain (a few thousand rows per
     year after the map-side combine); every single-part grain is a function of
     the date-hour key, so the grains are rolled up from that small result
-    instead of expanding the scan once per grain.
+    instead of expanding the scan once per grain. Measures are sums and
+    counts, so they roll up exactly.
     """
-    grains = list(grains)
+    grains, measures = list(grains), list(measures)
     for g in grains:
         if g not in TIME_GRAINS:
             raise ValueError(f"unknown time grain {g!r}; expected one of {TIME_GRAINS}")
+    for m in measures:
+        if m not in _GRAIN_MEASURES:
+            raise ValueError(f"unknown measure {m!r}; expected one of {tuple(_GRAIN_MEASURES)}")
     if not grains:
         raise ValueError("no time grain given")
     fine = trips.groupBy(*calendar_columns(["year", "month", "day", "hour"])).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum("surcharge").alias("surcharge"),
-        F.sum("passengers").cast("bigint").alias("passengers"),
+        *[_GRAIN_MEASURES[m][0]().alias(m) for m in measures]
     )
     unpivot = F.explode(
         F.array(*[F.struct(F.lit(g).alias("grain"), F.col(g).alias("period")) for g in grains])
     ).alias("axis")
     return (
-        fine.select(unpivot, "trips", "surcharge", "passengers")
+        fine.select(unpivot, *measures)
         .groupBy(F.col("axis.grain").alias("grain"), F.col("axis.period").alias("period"))
-        .agg(
-            F.sum("trips").alias("trips"),
-            F.sum("surcharge").cast("decimal(22,2)").alias("surcharge"),
-            F.sum("passengers").alias("passengers"),
-        )
+        .agg(*[F.sum(m).cast(_GRAIN_MEASURES[m][1]).alias(m) for m in measures])
     )
 
 
