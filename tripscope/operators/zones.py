@@ -146,8 +146,8 @@ def locate(trips: DataFrame, grid: ZoneGrid, end: str) -> DataFrame:
     """Add ``<end>_zone_id``, ``<end>_neighborhood`` and ``<end>_borough`` for
     the point ``(<end>_lon, <end>_lat)``; ``end`` is ``pickup`` or ``dropoff``.
 
-    The cell table joins unchanged for either end, so when both ends are
-    located in one plan Spark builds and broadcasts it once and reuses it.
+    Each end joins the cell table on its own; the table is built from the
+    zones alone, so a second copy costs no work on the trips.
     """
     lon, lat = F.col(f"{end}_lon"), F.col(f"{end}_lat")
     inside_extent = lon.between(grid.min_lon, grid.max_lon) & lat.between(grid.min_lat, grid.max_lat)
