@@ -63,6 +63,8 @@ CASES = {
     "surcharge_by_day": surcharge.SURCHARGE_BY_DAY_SQL,
     "surcharge_by_year": surcharge.SURCHARGE_BY_YEAR_SQL,
     "tip_trend_by_year": tips.TIP_TREND_BY_YEAR_SQL,
+    "trips_by_driver_week": volume.TRIPS_BY_DRIVER_WEEK_SQL,
+    "speeding_trips_by_month": speed.SPEEDING_TRIPS_BY_MONTH_SQL,
 }
 
 

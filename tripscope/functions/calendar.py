@@ -3,8 +3,8 @@
 Pickup time is wall-clock ``timestamp_ntz``, so every part is read as written,
 with no time-zone shift. ``week`` is the ISO week (weeks start on Monday and
 week 1 holds the year's first Thursday), so 2010-01-01 falls in week 53 and
-2012-12-31 in week 1. Reports pool weeks over years and never pair ``week``
-with the calendar ``year``.
+2012-12-31 in week 1. Reports pool weeks over years, or pair ``week`` with
+``week_year``, the ISO week-numbering year, never with the calendar ``year``.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PARTS: dict[str, Callable[[Column], Column]] = {
+    # The ISO week-numbering year: the year a week belongs to (2010-01-01 is
+    # in week 53 of 2009); the only year to pair with ``week``.
+    "week_year": lambda ts: F.extract(F.lit("YEAROFWEEK"), ts),
     "year": F.year,
     "month": F.month,
     "day": F.dayofmonth,

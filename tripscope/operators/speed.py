@@ -46,6 +46,16 @@ def speeding_trips(trips: DataFrame, limit_mph: float | int = 50) -> DataFrame:
     return counted.withColumn("share", share(F.col("speeding"), F.col("trips")))
 
 
+def speeding_trips_by_month(trips: DataFrame, limit_mph: float | int = 50) -> DataFrame:
+    """``(year, month, trips, speeding, share)``: per pickup month, plausible
+    trips and those strictly faster than ``limit_mph``."""
+    counted = plausible_speed_trips(trips).groupBy(*calendar_columns(["year", "month"])).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(above_speed(limit_mph)).alias("speeding"),
+    )
+    return counted.withColumn("share", share(F.col("speeding"), F.col("trips")))
+
+
 _PLAUSIBLE_SQL = "duration_s > 0 AND distance_mi > 0 AND distance_mi * 3600 < 100 * duration_s::BIGINT"
 _SPEED_SQL = "distance_mi::DOUBLE * 3600.0 / duration_s::DOUBLE"
 
@@ -74,3 +84,10 @@ SELECT count(*) AS trips,
        END AS share
 FROM trips WHERE {_PLAUSIBLE_SQL}
 """
+
+SPEEDING_TRIPS_BY_MONTH_SQL = f"""
+SELECT year(pickup_ts)::INT AS year, month(pickup_ts)::INT AS month, count(*) AS trips,
+       count(*) FILTER (WHERE distance_mi * 3600 > 50 * duration_s::BIGINT) AS speeding,
+       (count(*) FILTER (WHERE distance_mi * 3600 > 50 * duration_s::BIGINT))::DOUBLE / count(*) AS share
+FROM trips WHERE {_PLAUSIBLE_SQL} GROUP BY ALL
+"""

@@ -91,6 +91,11 @@ def trips_by_driver_year(trips: DataFrame) -> DataFrame:
     return trips_by_driver(trips, ("year",))
 
 
+def trips_by_driver_week(trips: DataFrame) -> DataFrame:
+    """Trips per driver and ISO week: ``(driver_id, week_year, week, trips)``."""
+    return trips_by_driver(trips, ("week_year", "week"))
+
+
 def weekly_from_date_hour(date_hour: DataFrame, measures: dict[str, str]) -> DataFrame:
     """Roll a date-hour aggregate up to ISO weeks (years pooled).
 
@@ -173,3 +178,8 @@ FROM trips GROUP BY ALL
 TRIPS_BY_DRIVER_YEAR_SQL = """
 SELECT driver_id, year(pickup_ts)::INT AS year, count(*) AS trips FROM trips GROUP BY ALL
 """
+
+TRIPS_BY_DRIVER_WEEK_SQL = """
+SELECT driver_id, isoyear(pickup_ts)::INT AS week_year, weekofyear(pickup_ts)::INT AS week, count(*) AS trips
+FROM trips GROUP BY ALL
+"""

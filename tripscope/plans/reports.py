@@ -216,6 +216,15 @@ def trips_by_driver_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.trips_by_driver_year(read_trips(spark, data_dir))
 
 
+def trips_by_driver_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return volume.trips_by_driver_week(read_trips(spark, data_dir))
+
+
+def speeding_trips_by_month(spark: SparkSession, data_dir: str, limit_mph: float | int = 50) -> DataFrame:
+    """Per pickup month, the share of plausible trips faster than ``limit_mph``."""
+    return speed.speeding_trips_by_month(read_trips(spark, data_dir), limit_mph)
+
+
 def surcharge_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return surcharge.surcharge_by_day(read_trips(spark, data_dir))
 
