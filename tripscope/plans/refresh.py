@@ -108,36 +108,35 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def refresh_monthly_report(
     spark: SparkSession,
     name: str,
-    table: DataFrame,
+    trips: DataFrame,
     path: str,
     months: set[tuple[int, int]] | None,
 ) -> tuple[int, int]:
-    """Rewrite the given pickup months of report ``name`` (all months when
-    ``months`` is None or the report is not stored yet). Returns the number
-    of months rewritten and of rows written."""
+    """Rewrite the pickup months ``months`` of report ``name`` from ``trips``
+    (which must hold every trip of those months), or the whole report when
+    ``months`` is None. Returns the number of months rewritten and of rows
+    written."""
     build = MONTHLY_REPORTS[name]
-    full = months is None or not _exists(spark, path)
-    rows = build(table if full else trips_of_pickup_months(table, months))
+    rows = build(trips)
     rows = rows.select(*[c for c in rows.columns if c not in ("year", "month")], "year", "month")
     kept = rows.persist()
     try:
         (
             kept.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static" if full else "dynamic")
+            .option("partitionOverwriteMode", "static" if months is None else "dynamic")
             .partitionBy("year", "month")
             .parquet(path)
         )
-        written_months = {(r.year, r.month) for r in kept.select("year", "month").distinct().collect()}
-        count = kept.count()
+        per_month = {(r.year, r.month): r["count"] for r in kept.groupBy("year", "month").count().collect()}
     finally:
         kept.unpersist()
-    if not full:
+    if months is not None:
         # Affected months left with no row lose their old rows too.
         empty = spark.createDataFrame([], kept.drop("year", "month").schema)
-        for y, m in sorted(months - written_months):
+        for y, m in sorted(months - set(per_month)):
             if _exists(spark, f"{path}/year={y}/month={m}"):
                 empty.write.mode("overwrite").parquet(f"{path}/year={y}/month={m}")
-    return (len(written_months) if full else len(months)), count
+    return (len(per_month) if months is None else len(months)), sum(per_month.values())
 
 
 def rebuild_pooled_report(spark: SparkSession, reports_root: str, name: str) -> int:
@@ -186,9 +185,20 @@ def ingest_and_refresh(spark: SparkSession, data_dir: str, table: str | None = N
             stored.filter(_in_months(F.col("source_year"), F.col("source_month"), set(delivered)))
         )
     results = []
-    for name in MONTHLY_REPORTS:
-        months, rows = refresh_monthly_report(spark, name, stored, f"{reports_root}/{name}", affected)
-        results.append((name, months, rows))
+    # The affected months' trips (a few months, not the table) are read once
+    # for all reports; a report not stored yet is built from the whole table.
+    recent = trips_of_pickup_months(stored, affected).persist() if affected is not None else None
+    try:
+        for name in MONTHLY_REPORTS:
+            path = f"{reports_root}/{name}"
+            if recent is not None and _exists(spark, path):
+                months, rows = refresh_monthly_report(spark, name, recent, path, affected)
+            else:
+                months, rows = refresh_monthly_report(spark, name, stored, path, None)
+            results.append((name, months, rows))
+    finally:
+        if recent is not None:
+            recent.unpersist()
     # Pooled reports change with any month; they are rolled up from the
     # refreshed date-hour reports, not from the trips.
     for name in POOLED_REPORTS:
