@@ -78,3 +78,23 @@ def test_streamed_ingest_matches_batch_join(spark, odd_dir):
     expected = feeds.join_trip_fares(feeds.parse_trip_feed(trip_lines), feeds.parse_fare_feed(fare_lines))
     assert final.count() == expected.count() > 0
     assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
+
+
+def test_long_running_report_stream(spark, small_dir):
+    build, keys = aggregates.STREAMED_REPORTS["stream_disputes_by_hour"]
+    trips = read_trips(spark, small_dir)
+    work = tempfile.mkdtemp(prefix="stream-long-")
+    source = os.path.join(work, "source")
+    _move_files(_spread(trips, os.path.join(work, "pieces"), 2, seed=1), source)
+    sink, checkpoint = os.path.join(work, "sink"), os.path.join(work, "checkpoint")
+    report = build(aggregates.read_trip_stream(spark, source))
+    query = aggregates.start_report_stream(report, sink, checkpoint, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    values = [c for c in report.columns if c not in keys]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in report.schema.fields)
+    current = aggregates.current_report(spark, sink, keys, values, schema).select(*report.columns)
+    expected = build(trips)
+    assert current.exceptAll(expected).count() == 0 and expected.exceptAll(current).count() == 0

@@ -22,6 +22,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tripscope.operators import earnings, payments, volume
 from tripscope.schema import TRIP_SCHEMA
@@ -51,17 +52,28 @@ def _batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def run_until_caught_up(report: DataFrame, sink: str, checkpoint: str) -> None:
-    """Process everything the source holds now, then stop (the query can be
-    started again later to pick up newer files)."""
-    query = (
+def start_report_stream(
+    report: DataFrame, sink: str, checkpoint: str, every: str | None = "1 minute"
+) -> StreamingQuery:
+    """Start keeping ``report`` (a streaming aggregate) current in ``sink``.
+
+    With ``every`` (for example ``"1 minute"``) the query runs until stopped,
+    one micro-batch per interval; with ``None`` it processes what the source
+    holds now and stops.
+    """
+    writer = (
         report.writeStream.outputMode("update")
         .foreachBatch(_batch_writer(sink))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_until_caught_up(report: DataFrame, sink: str, checkpoint: str) -> None:
+    """Process everything the source holds now, then stop (the query can be
+    started again later to pick up newer files)."""
+    start_report_stream(report, sink, checkpoint, every=None).awaitTermination()
 
 
 def current_report(spark: SparkSession, sink: str, keys: Sequence[str], values: Sequence[str], schema: str) -> DataFrame:

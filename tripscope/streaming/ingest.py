@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tripscope.operators import feeds
 from tripscope.schema import PARTITION_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
@@ -39,27 +40,44 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(stream_source_path(path))
 
 
-def stream_ingest(
+def start_ingest_stream(
     spark: SparkSession,
     trip_lines: str,
     fare_lines: str,
     table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Ingest every feed line available now into ``table`` and return the
-    rows the stream has written there so far."""
+    every: str | None = "1 minute",
+) -> StreamingQuery:
+    """Start ingesting feed lines into ``table`` as they arrive.
+
+    With ``every`` the query runs until stopped, one micro-batch per
+    interval; with ``None`` it ingests what is there now and stops.
+    """
     trips = feeds.parse_trip_feed(read_line_stream(spark, trip_lines, max_files_per_trigger))
     fares = feeds.parse_fare_feed(read_line_stream(spark, fare_lines, max_files_per_trigger))
-    joined = feeds.join_trip_fares(trips, fares)
-    query = (
-        joined.writeStream.format("parquet")
+    writer = (
+        feeds.join_trip_fares(trips, fares)
+        .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy(*PARTITION_COLUMNS)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(table)
     )
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start(table)
+
+
+def stream_ingest(
+    spark: SparkSession,
+    trip_lines: str,
+    fare_lines: str,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Ingest every feed line available now into ``table`` and return the
+    rows the stream has written there so far."""
+    query = start_ingest_stream(spark, trip_lines, fare_lines, table, checkpoint, max_files_per_trigger, every=None)
     query.awaitTermination()
     return written_trips(spark, table)
 
