@@ -165,6 +165,7 @@ def test_zone_summaries_cover_every_trip(spark, medium_dir):
         ("dropoff_neighborhood_summary", zones.DROPOFF_NEIGHBORHOOD_SUMMARY_SQL),
         ("borough_flows", zones.BOROUGH_FLOWS_SQL),
         ("zone_hourly_pickups", zones.ZONE_HOURLY_PICKUPS_SQL),
+        ("zone_speed_summary", zones.ZONE_SPEED_SUMMARY_SQL),
     ],
 )
 @pytest.mark.parametrize("which", ["medium", "odd"])

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tripscope.functions.calendar import calendar_columns
 from tripscope.functions.geometry import edges_contain, edges_in_band, polygon_edges
 from tripscope.functions.measures import decimal_mean
+from tripscope.operators.filters import plausible_speed_trips
 
 # Finest grid cell tried (degrees); coarser cells are used when the cell
 # table would exceed the broadcast budget.
@@ -233,6 +234,17 @@ def zone_hourly_pickups(enriched: DataFrame) -> DataFrame:
     )
 
 
+def zone_speed_summary(enriched: DataFrame) -> DataFrame:
+    """``(pickup_neighborhood, hour, trips, mean_mph)``: plausible trips
+    (strictly below 100 mph) and their unweighted mean speed per pickup
+    neighborhood and hour, to show where traffic is slow."""
+    return (
+        plausible_speed_trips(enriched)
+        .groupBy("pickup_neighborhood", *calendar_columns(["hour"]))
+        .agg(F.count(F.lit(1)).alias("trips"), F.avg("speed_mph").alias("mean_mph"))
+    )
+
+
 def _assigned_sql(end: str, source: str) -> str:
     """Reference SQL: ``source`` with the zone of one end, by counting edge
     crossings of every point against every polygon edge."""
@@ -304,3 +316,11 @@ FROM ({_assigned_sql("pickup", "trips")}) GROUP BY ALL
 ASSIGN_TRIP_ZONES_SQL = f"""
 SELECT * FROM ({_assigned_sql("dropoff", "(" + _assigned_sql("pickup", "trips") + ")")})
 """
+
+ZONE_SPEED_SUMMARY_SQL = f"""
+SELECT pickup_neighborhood, hour(pickup_ts)::INT AS hour, count(*) AS trips,
+       avg(distance_mi::DOUBLE * 3600.0 / duration_s::DOUBLE) AS mean_mph
+FROM ({_assigned_sql("pickup", "trips")})
+WHERE duration_s > 0 AND distance_mi > 0 AND distance_mi * 3600 < 100 * duration_s::BIGINT
+GROUP BY ALL
+"""

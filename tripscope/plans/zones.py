@@ -76,6 +76,10 @@ def zone_hourly_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.zone_hourly_pickups(enrich_trips(spark, data_dir, ("pickup",)))
 
 
+def zone_speed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.zone_speed_summary(enrich_trips(spark, data_dir, ("pickup",)))
+
+
 ZONE_REPORTS = {
     "pickup_neighborhood_summary": (zones.pickup_neighborhood_summary, ["pickup_neighborhood"]),
     "dropoff_borough_summary": (zones.dropoff_borough_summary, ["dropoff_borough"]),
