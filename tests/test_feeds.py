@@ -142,7 +142,8 @@ def test_join_trip_fares_matches_python(spark, feed_dir):
         key = (t[-3], t[-2], t[-1], t[2], t[3], t[4], t[6])
         for fare in fares.get(key, []):
             want[(*t[2:15], *fare, t[-3], t[-2])] += 1
-    got = Counter(tuple(r) for r in feeds.join_trip_fares(feeds.parse_trip_feed(tdf), feeds.parse_fare_feed(fdf)).collect())
+    joined = feeds.join_trip_fares(feeds.parse_trip_feed(tdf), feeds.parse_fare_feed(fdf))
+    got = Counter(tuple(r) for r in joined.collect())
     assert got == want and sum(got.values()) > 0
 
 
@@ -275,4 +276,5 @@ def test_feed_queries_match_sql(spark, feed_dir, name, sql):
 
 def test_ingest_matches_sql(spark, medium_dir, scratch):
     table = os.path.join(scratch, "ingest-sql")
-    assert_same_rows(feed_jobs.ingest_monthly_feeds(spark, medium_dir, table), medium_dir, feeds.INGEST_MONTHLY_FEEDS_SQL)
+    after = feed_jobs.ingest_monthly_feeds(spark, medium_dir, table)
+    assert_same_rows(after, medium_dir, feeds.INGEST_MONTHLY_FEEDS_SQL)

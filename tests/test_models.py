@@ -30,7 +30,8 @@ def test_split_matches_sql_and_laws(spark, medium_dir):
 
 
 def test_rule_matches_sql(spark, medium_dir):
-    assert_same_rows(models.evaluate_surcharge_rule(spark, medium_dir), medium_dir, surcharge_model.EVALUATE_SURCHARGE_RULE_SQL)
+    rule = models.evaluate_surcharge_rule(spark, medium_dir)
+    assert_same_rows(rule, medium_dir, surcharge_model.EVALUATE_SURCHARGE_RULE_SQL)
 
 
 def test_model_beats_majority_survives_reload_and_ignores_surcharge(spark, medium_dir):
@@ -43,7 +44,8 @@ def test_model_beats_majority_survives_reload_and_ignores_surcharge(spark, mediu
 
     model = surcharge_model.load_surcharge_model(models.model_path(spark, medium_dir))
     trips = read_trips(spark, medium_dir)
-    examples = surcharge_model.surcharge_features(trips, keep=surcharge_model.JOIN_KEYS).dropna(subset=surcharge_model.FEATURES)
+    examples = surcharge_model.surcharge_features(trips, keep=surcharge_model.JOIN_KEYS)
+    examples = examples.dropna(subset=surcharge_model.FEATURES)
     first = model.transform(examples).select("prediction").collect()
     altered = surcharge_model.surcharge_features(
         trips.withColumn("surcharge", F.lit(None).cast("decimal(12,2)")), keep=surcharge_model.JOIN_KEYS

@@ -85,7 +85,8 @@ def test_time_grain_summary_rejects_unknown_names_and_keeps_totals(spark, small_
     with pytest.raises(ValueError):
         profiles.time_grain_summary(trips, measures=["speed"])
     summary = profiles.time_grain_summary(trips, grains=["month", "hour"], measures=["trips", "amount", "tips"])
-    totals = {r.grain: (r.t, r.a) for r in summary.groupBy("grain").agg(F.sum("trips").alias("t"), F.sum("amount").alias("a")).collect()}
+    per_grain = summary.groupBy("grain").agg(F.sum("trips").alias("t"), F.sum("amount").alias("a"))
+    totals = {r.grain: (r.t, r.a) for r in per_grain.collect()}
     expected = trips.agg(F.count(F.lit(1)).alias("t"), F.sum("total").alias("a")).first()
     assert set(totals) == {"month", "hour"}
     for t, a in totals.values():

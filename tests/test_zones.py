@@ -16,6 +16,9 @@ from tripscope.plans import zones as zone_jobs
 from tripscope.sources.zones import READ_ZONE_POLYGONS_SQL, read_zone_geojson, zone_polygons
 
 
+POINT_SCHEMA = "pickup_lon double, pickup_lat double, dropoff_lon double, dropoff_lat double"
+
+
 def crossings(ring, x, y):
     n = 0
     for (ax, ay), (bx, by) in zip(ring, ring[1:]):
@@ -99,7 +102,8 @@ GEOJSON = {
              [[[5, 5], [7, 5], [7, 7], [5, 7], [5, 5]], [[5.5, 5.5], [6.5, 5.5], [6.5, 6.5], [5.5, 6.5], [5.5, 5.5]]],
          ]}},
         {"type": "Feature", "properties": {"zone_id": 0, "neighborhood": "Park", "borough": "B"},
-         "geometry": {"type": "Polygon", "coordinates": [[[0.5, 0.5], [1.5, 0.5], [1.5, 0.8], [0.5, 0.8], [0.5, 0.5]]]}},
+         "geometry": {"type": "Polygon",
+                      "coordinates": [[[0.5, 0.5], [1.5, 0.5], [1.5, 0.8], [0.5, 0.8], [0.5, 0.5]]]}},
     ],
 }
 
@@ -126,7 +130,7 @@ def test_edges_holes_overlaps_and_odd_points(spark, scratch):
         (-500.0, 400.0, None),
     ]
     trips = spark.createDataFrame(
-        [(x, y, x, y) for x, y, _ in points], "pickup_lon double, pickup_lat double, dropoff_lon double, dropoff_lat double"
+        [(x, y, x, y) for x, y, _ in points], POINT_SCHEMA
     )
     got = zones.assign_trip_zones(trips, grid).collect()
     assert len(got) == len(points)
@@ -144,7 +148,7 @@ def test_large_cell_table_is_not_broadcast(spark, scratch):
     polys = zone_polygons(read_zone_geojson(spark, path))
     grid = zones.zone_grid(polys, cell_deg=0.5, max_points=10)
     assert not grid.broadcast
-    trips = spark.createDataFrame([(1.0, 0.2, 1.0, 0.2)], "pickup_lon double, pickup_lat double, dropoff_lon double, dropoff_lat double")
+    trips = spark.createDataFrame([(1.0, 0.2, 1.0, 0.2)], POINT_SCHEMA)
     assert zones.assign_trip_zones(trips, grid).first().pickup_zone_id == 2
 
 
@@ -205,11 +209,12 @@ def test_many_vertex_polygons_match_python(spark, scratch):
     rnd = random.Random(11)
     points = [(rnd.uniform(-0.1, 1.1), rnd.uniform(-0.1, 1.1)) for _ in range(3000)]
     trips = spark.createDataFrame(
-        [(x, y, x, y) for x, y in points], "pickup_lon double, pickup_lat double, dropoff_lon double, dropoff_lat double"
+        [(x, y, x, y) for x, y in points], POINT_SCHEMA
     )
     for cell in (None, 0.05):
         grid = zones.zone_grid(zone_polygons(zt), cell_deg=cell)
-        got = {(r.pickup_lon, r.pickup_lat): r.pickup_zone_id for r in zones.assign_trip_zones(trips, grid, ("pickup",)).collect()}
+        located = zones.assign_trip_zones(trips, grid, ("pickup",)).collect()
+        got = {(r.pickup_lon, r.pickup_lat): r.pickup_zone_id for r in located}
         for x, y in points:
             assert got[(x, y)] == python_zone(polys, x, y)[0], (cell, x, y)
 

@@ -160,9 +160,11 @@ def _sql_typed(position: int, dtype) -> str:
         return text
     if name in ("bigint", "int"):
         target = "BIGINT" if name == "bigint" else "INTEGER"
-        return f"CASE WHEN regexp_full_match({text}, '{_SQL_PATTERNS['integer']}') THEN TRY_CAST({text} AS {target}) END"
+        pattern = _SQL_PATTERNS["integer"]
+        return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {target}) END"
     if name.startswith("decimal"):
-        return f"CASE WHEN regexp_full_match({text}, '{_SQL_PATTERNS['decimal']}') THEN TRY_CAST({text} AS DECIMAL(12,2)) END"
+        pattern = _SQL_PATTERNS["decimal"]
+        return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS DECIMAL(12,2)) END"
     if name == "double":
         return f"CASE WHEN regexp_full_match({text}, '{_SQL_PATTERNS['double']}') THEN TRY_CAST({text} AS DOUBLE) END"
     if name == "timestamp_ntz":

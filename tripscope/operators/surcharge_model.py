@@ -83,7 +83,8 @@ def train_test_split(trips: DataFrame, seed: int = DEFAULT_SEED, test_share: flo
 
 def labelled_examples(trips: DataFrame, seed: int = DEFAULT_SEED, test_share: float = DEFAULT_TEST_SHARE) -> DataFrame:
     """Features with the join key and ``is_test``; rows with a NULL feature dropped."""
-    examples = surcharge_features(trips.withColumn("is_test", is_test_row(seed, test_share)), keep=[*JOIN_KEYS, "is_test"])
+    marked = trips.withColumn("is_test", is_test_row(seed, test_share))
+    examples = surcharge_features(marked, keep=[*JOIN_KEYS, "is_test"])
     return examples.dropna(subset=FEATURES)
 
 
@@ -93,7 +94,9 @@ def surcharge_pipeline(features: Sequence[str] = FEATURES, max_iter: int = DEFAU
     inputs = []
     for name in features:
         if name in CATEGORICAL:
-            stages.append(OneHotEncoder(inputCol=name, outputCol=f"{name}_onehot", dropLast=False, handleInvalid="keep"))
+            stages.append(
+                OneHotEncoder(inputCol=name, outputCol=f"{name}_onehot", dropLast=False, handleInvalid="keep")
+            )
             inputs.append(f"{name}_onehot")
         else:
             inputs.append(name)
@@ -102,7 +105,9 @@ def surcharge_pipeline(features: Sequence[str] = FEATURES, max_iter: int = DEFAU
     return Pipeline(stages=stages)
 
 
-def train_surcharge_model(train: DataFrame, features: Sequence[str] = FEATURES, max_iter: int = DEFAULT_MAX_ITER) -> PipelineModel:
+def train_surcharge_model(
+    train: DataFrame, features: Sequence[str] = FEATURES, max_iter: int = DEFAULT_MAX_ITER
+) -> PipelineModel:
     return surcharge_pipeline(features, max_iter).fit(train)
 
 
@@ -163,7 +168,9 @@ def time_of_day_rule() -> Column:
     return F.when((h >= 16) | (h < 6), 1.0).otherwise(0.0)
 
 
-def evaluate_surcharge_rule(trips: DataFrame, seed: int = DEFAULT_SEED, test_share: float = DEFAULT_TEST_SHARE) -> DataFrame:
+def evaluate_surcharge_rule(
+    trips: DataFrame, seed: int = DEFAULT_SEED, test_share: float = DEFAULT_TEST_SHARE
+) -> DataFrame:
     """Confusion counts and ratios of :func:`time_of_day_rule` on the test rows."""
     test = trips.filter(is_test_row(seed, test_share)).select(
         surcharge_label().alias("label"), time_of_day_rule().alias("prediction")

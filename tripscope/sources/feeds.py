@@ -20,7 +20,9 @@ from tripscope.operators.feeds import parse_fare_feed, parse_trip_feed
 HEADER_FIRST_FIELD = "car_id"
 
 
-def read_feed_files(spark: SparkSession, paths: str | Sequence[str], header_first_field: str = HEADER_FIRST_FIELD) -> DataFrame:
+def read_feed_files(
+    spark: SparkSession, paths: str | Sequence[str], header_first_field: str = HEADER_FIRST_FIELD
+) -> DataFrame:
     """Lines of raw feed files: ``(file_name, line_no, line)``."""
     roots = [paths] if isinstance(paths, str) else list(paths)
     text = spark.read.option("lineSep", "\n").text(roots)

@@ -76,7 +76,9 @@ def run_until_caught_up(report: DataFrame, sink: str, checkpoint: str) -> None:
     start_report_stream(report, sink, checkpoint, every=None).awaitTermination()
 
 
-def current_report(spark: SparkSession, sink: str, keys: Sequence[str], values: Sequence[str], schema: str) -> DataFrame:
+def current_report(
+    spark: SparkSession, sink: str, keys: Sequence[str], values: Sequence[str], schema: str
+) -> DataFrame:
     """The latest version of every group written to ``sink``."""
     try:
         changes = spark.read.parquet(sink)
