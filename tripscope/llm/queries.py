@@ -7,7 +7,7 @@ quality), ``benchmark`` (item_id, text) and ``pages`` (page_id, url) as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.llm.labelled import in_fold, sample_labelled
@@ -63,10 +63,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans of credentials in every document, with counts of the three basic kinds."""
     found = find_secrets(_table(spark, data_dir, "documents"))
     base = F.filter("secrets", lambda s: s["rank"] < len(BASE_RULES))
-    counts = [
-        F.size(F.filter("secrets", lambda s, kind=rule.kind: s["kind"] == kind)).cast("long").alias(f"n_{rule.kind}")
-        for rule in BASE_RULES
-    ]
+
+    def count(rank: int) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["rank"] == rank)).cast("long")
+
+    counts = [count(rank).alias(f"n_{rule.kind}") for rank, rule in enumerate(BASE_RULES)]
     return found.select(
         "doc_id",
         *counts,
