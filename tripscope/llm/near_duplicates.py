@@ -4,10 +4,11 @@ A document is its set of word shingles. Bands of minima propose links, and the
 two low bits of every minimum, packed into a few integers, estimate how similar
 two proposed documents are. What passes is confirmed on the full sets.
 
-Within a band's bucket not all pairs are formed. First each document is tried
-against the bucket's smallest id only. Documents that this leaves apart from it
-are then tried against everything in the bucket that isn't yet in their group,
-so no link between groups is lost.
+Within a band's bucket not all pairs are formed, as most would link documents
+that are already in one group. First each document is tried against the
+bucket's smallest id. Those that stay outside the bucket's largest group are
+tried against a few further members, and what is then still outside against
+everything in the bucket, so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ N_MINIMA = 256
 BAND_ROWS = 6
 #: Bands of six find two sets of similarity 0.8 but once in about 350,000 times.
 N_BANDS = N_MINIMA // BAND_ROWS
-#: 4.5 standard deviations of the estimate at similarity 0.8.
-ESTIMATE_MARGIN = 0.15
+#: Four standard deviations of the estimate at similarity 0.8.
+ESTIMATE_MARGIN = 0.12
 _PLANES = [f"bits{i}" for i in range(2 * N_MINIMA // 64)]
 _SEEDS = mix(np.arange(1, N_MINIMA + 1, dtype=np.uint64))
 
@@ -153,6 +154,19 @@ def confirm_links(pairs: DataFrame, documents: DataFrame, words: int, percent: i
     return both.mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def _some_members(placed: DataFrame, n: int = 8) -> DataFrame:
+    """Up to ``n`` members of each bucket, drawn by hash."""
+    drawn = [F.min(F.struct(F.xxhash64("doc_id", F.lit(i)), "doc_id", "label")).alias(f"m{i}") for i in range(n)]
+    members = placed.groupBy("band").agg(*drawn)
+    return members.select("band", F.explode(F.array_distinct(F.array(*[
+        F.struct(f"m{i}.doc_id", f"m{i}.label") for i in range(n)
+    ]))).alias("m")).select("band", "m.*")
+
+
+def _all_members(placed: DataFrame) -> DataFrame:
+    return placed.select("band", "doc_id", "label")
+
+
 def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Find groups of documents whose shingle sets share ``percent`` of their union.
 
@@ -182,28 +196,28 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
     )
     links = stored(confirm_links(stored(first), documents, words, percent))
     groups = connected_components(links)
-
-    labels = groups.withColumnsRenamed({"node": "doc_id", "component": "label"})
-    placed = members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    heads = groups.withColumnsRenamed({"node": "a", "component": "head"})
-    placed = placed.join(heads, "a", "left").withColumn("head", F.coalesce("head", "a"))
-    apart = stored(placed.where("label != head").join(packed, "doc_id"))
-    if not apart.isEmpty():
-        open_buckets = placed.join(apart.select("band").distinct(), "band", "semi").join(packed, "doc_id")
-        second = (
-            apart.alias("x")
-            .join(
-                open_buckets.alias("y"),
-                (F.col("x.band") == F.col("y.band"))
-                & (F.col("x.label") != F.col("y.label"))
-                & (estimated_similarity("x", "y") >= least),
-            )
-            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-            .distinct()
+    for choose in (_some_members, _all_members):
+        placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "band", "doc_id", F.coalesce("component", "doc_id").alias("label")
+        )
+        labels = placed.groupBy("band", "label").count()
+        main = labels.groupBy("band").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("n"))
+        placed = placed.join(main.where("n > 1"), "band")
+        apart = stored(placed.where("label != main").join(packed, "doc_id"))
+        if apart.isEmpty():
+            break
+        others = choose(placed).join(packed, "doc_id")
+        pairs = apart.alias("x").join(
+            others.alias("y"),
+            (F.col("x.band") == F.col("y.band"))
+            & (F.col("x.label") != F.col("y.label"))
+            & (estimated_similarity("x", "y") >= least),
         )
-        more = stored(confirm_links(stored(second), documents, words, percent))
-        if not more.isEmpty():
-            groups = connected_components(links.union(more))
+        pairs = pairs.select(
+            F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")
+        ).distinct()
+        links = stored(links.union(confirm_links(stored(pairs), documents, words, percent)))
+        groups = connected_components(links)
 
     lowest = sets.join(groups, F.col("first") == F.col("node"), "left").select(
         *names, F.coalesce("component", "first").alias("component")
