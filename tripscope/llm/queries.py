@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.llm.labelled import in_fold, sample_labelled
+from tripscope.llm.language_model import fit_language_model, score_texts
 from tripscope.llm.mixing import mix_documents
 from tripscope.llm.near_duplicates import group_near_duplicates
 from tripscope.llm.quality_classifier import fit_quality_model, score_quality
 from tripscope.llm.quality_rules import log_ratios, score_documents
 from tripscope.llm.secrets import BASE_RULES, describe_spans, find_secrets
+from tripscope.llm.substring_dedup import remove_repeats
 from tripscope.llm.url_rules import judge_urls
 from tripscope.session import table_path
 
@@ -53,6 +55,20 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(documents, log_ratios(trusted, documents))
 
 
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document; a seventh of the ids is held out from learning."""
+    documents = _table(spark, data_dir, "documents")
+    held_out = in_fold(F.col("doc_id"), 7, 2)
+    scored = score_texts(documents, fit_language_model(documents.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document earlier documents already hold, and a digest of what is left."""
+    left = remove_repeats(_table(spark, data_dir, "documents"), words=13)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a weighted mix of all sources takes, in mix order."""
     mixed = mix_documents(_table(spark, data_dir, "documents"))
