@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.llm.lineage import stored
+from tripscope.llm.vectors import sum_over_tasks
 from tripscope.llm.words import Chunk, chunks, mix
 
 N_CLASSES = N_IN_CLASS = 32
@@ -222,13 +223,7 @@ def train_on(weights: Weights, slots: np.ndarray, text: np.ndarray, rate: float
 
 
 def _average_changes(documents: DataFrame, vocabulary: Vocabulary, weights: Weights) -> np.ndarray:
-    """Train in every task from the same weights and average what they change, by tokens seen.
-
-    Changes are added up in two steps of about equal fan-in, piece by piece, so
-    no task holds more than the square root of the number of tasks.
-    """
-    n_pieces = 64
-    fan_in = int(np.ceil(np.sqrt(documents.rdd.getNumPartitions())))
+    """Train in every task from the same weights and average what they change, by tokens seen."""
 
     def learn(batches):
         own = Weights(weights.by_class.copy(), weights.by_slot.copy())
@@ -238,26 +233,11 @@ def _average_changes(documents: DataFrame, vocabulary: Vocabulary, weights: Weig
                 words, ending, text = tokens(chunk)
                 train_on(own, slot_of(words, ending), text)
                 seen += len(words)
-        if seen:
-            change = np.concatenate([(own.by_class - weights.by_class).ravel(), (own.by_slot - weights.by_slot).ravel()])
-            pieces = [x.tobytes() for x in np.array_split(change * np.float32(seen), n_pieces)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(n_pieces), pa.int32()), pa.array([seen] * n_pieces, pa.int64()), pa.array(pieces)],
-                ["piece", "seen", "change"],
-            )
+        change = [(own.by_class - weights.by_class).ravel(), (own.by_slot - weights.by_slot).ravel()]
+        return np.append(np.concatenate(change) * np.float32(seen), np.float32(seen)) if seen else None
 
-    def add(table: pa.Table) -> pa.Table:
-        total = np.sum([np.frombuffer(x.as_py(), np.float32) for x in table["change"]], 0, dtype=np.float32)
-        seen = sum(table["seen"].to_pylist())
-        return pa.table({"piece": table["piece"][:1], "seen": [seen], "change": [total.tobytes()]})
-
-    schema = "piece int, seen long, change binary"
-    changes = documents.select("text").mapInArrow(learn, schema).withColumn("part", F.spark_partition_id() % fan_in)
-    some = changes.groupBy("piece", "part").applyInArrow(add, schema)
-    rows = some.groupBy("piece").applyInArrow(add, schema).orderBy("piece").toArrow()
-    if not len(rows):
-        return np.zeros(weights.by_class.size + weights.by_slot.size, np.float32)
-    return np.concatenate([np.frombuffer(x.as_py(), np.float32) / n.as_py() for x, n in zip(rows["change"], rows["seen"])])
+    total = sum_over_tasks(documents.select("text"), learn, weights.by_class.size + weights.by_slot.size + 1)
+    return total[:-1] / max(total[-1], 1)
 
 
 def fit_language_model(documents: DataFrame) -> LanguageModel:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tripscope.llm.labelled import sample_documents, sample_labelled
 from tripscope.llm.quality_rules import text_measures
-from tripscope.llm.words import Chunk, map_texts
+from tripscope.llm.words import Chunk, chunks, map_texts
 
 WORD_BUCKETS = 512
 ENDING_BUCKETS = 384
@@ -144,7 +144,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, limit: int = 20_0
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Add nothing to the documents but return ``doc_id`` and ``score`` for every row.
+    """Return ``doc_id`` and ``score`` for every row.
 
     The score lies between 0 and 1 and estimates the chance of good quality. A
     missing text scores like an empty one. Repeated rows are scored one by one;
@@ -157,3 +157,16 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return map_texts(documents.select("doc_id", "text"), work, f"doc_id {kind}, score double")
+
+
+def keep_good(documents: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
+    """The documents, with all their columns, that score at least ``min_score``."""
+    at = documents.columns.index("text")
+
+    def keep(batches):
+        for batch in batches:
+            for row, chunk in chunks(batch.column(at)):
+                score = _sigmoid(text_features(chunk) @ model.weights + model.bias)
+                yield batch.slice(row, chunk.size).filter(pa.array(score >= min_score))
+
+    return documents.mapInArrow(keep, documents.schema)

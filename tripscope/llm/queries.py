@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripscope.llm.decontamination import find_leaks
 from tripscope.llm.labelled import in_fold, sample_labelled
 from tripscope.llm.language_model import fit_language_model, score_texts
 from tripscope.llm.mixing import mix_documents
@@ -92,6 +93,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, with the words they share."""
+    return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80% of their word pairs."""
     return group_near_duplicates(_table(spark, data_dir, "documents"), words=2, percent=80)
