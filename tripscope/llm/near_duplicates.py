@@ -26,8 +26,8 @@ N_MINIMA = 256
 BAND_ROWS = 6
 #: Bands of six find two sets of similarity 0.8 but once in about 350,000 times.
 N_BANDS = N_MINIMA // BAND_ROWS
-#: Four standard deviations of the estimate at similarity 0.8.
-ESTIMATE_MARGIN = 0.12
+#: 3.5 standard deviations of the estimate at similarity 0.8.
+ESTIMATE_MARGIN = 0.105
 _PLANES = [f"bits{i}" for i in range(2 * N_MINIMA // 64)]
 _SEEDS = mix(np.arange(1, N_MINIMA + 1, dtype=np.uint64))
 
@@ -120,15 +120,17 @@ def estimated_similarity(a: str, b: str) -> Column:
     return (sum(equal[1:], equal[0]) / N_MINIMA - 0.25) / 0.75
 
 
-def confirm_links(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
-    texts = documents.select("doc_id", "text")
+def confirm_links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full shingle sets are similar enough.
+
+    Merge joins serve here at any size, as neither pairs nor texts are bounded.
+    """
     both = (
-        pairs.join(texts.toDF("b", "text_b"), "b")
-        .join(texts.join(pairs.select(F.col("a").alias("doc_id")).distinct(), "doc_id").toDF("a", "text_a"), "a")
+        pairs.join(texts.toDF("b", "text_b").hint("merge"), "b")
+        .join(texts.toDF("a", "text_a").hint("merge"), "a")
         .select("a", "b", "text_a", "text_b")
     )
-    kind = documents.schema["doc_id"].dataType.simpleString()
+    kind = texts.schema["doc_id"].dataType.simpleString()
 
     def compare(batches):
         for whole in batches:
@@ -185,6 +187,9 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
     leaders = buckets.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
     members = stored(buckets.join(leaders.select("band", "a"), "band"))
     packed = distinct.select("doc_id", *_PLANES)
+    # Only texts that share a bucket with another are compared, so they are picked out once.
+    shared = members.select("doc_id").distinct().hint("merge")
+    texts = stored(documents.select("doc_id", "text").join(shared, "doc_id", "semi"))
     least = percent / 100 - ESTIMATE_MARGIN
 
     first = members.where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
@@ -194,7 +199,7 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
         .where(estimated_similarity("x", "y") >= least)
         .select("a", "b")
     )
-    links = stored(confirm_links(stored(first), documents, words, percent))
+    links = stored(confirm_links(stored(first), texts, words, percent))
     groups = connected_components(links)
     for choose in (_some_members, _all_members):
         placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
@@ -216,7 +221,7 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
         pairs = pairs.select(
             F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")
         ).distinct()
-        links = stored(links.union(confirm_links(stored(pairs), documents, words, percent)))
+        links = stored(links.union(confirm_links(stored(pairs), texts, words, percent)))
         groups = connected_components(links)
 
     lowest = sets.join(groups, F.col("first") == F.col("node"), "left").select(

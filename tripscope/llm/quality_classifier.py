@@ -96,7 +96,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def fit_nonnegative(
     positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, batch: int = 256, rate: float = 0.05
 ) -> QualityModel:
-    """Minimise the non-negative unbiased logistic risk of a linear model."""
+    """Minimise the non-negative unbiased risk of a linear model under the sigmoid loss."""
     rng = np.random.default_rng(7)
     weights = np.zeros(unlabelled.shape[1] if len(unlabelled) else N_FEATURES)
     bias = np.log(prior / (1 - prior))
@@ -108,15 +108,15 @@ def fit_nonnegative(
         p = positive[rng.integers(0, len(positive), batch)].astype(np.float32)
         u = unlabelled[rng.integers(0, len(unlabelled), batch)].astype(np.float32)
         at_p, at_u = _sigmoid(p @ weights + bias), _sigmoid(u @ weights + bias)
-        # Derivative of the loss by the margin: sigmoid - 1 for the label 1, sigmoid for the label 0.
-        as_positive, as_negative = prior * (at_p - 1) / batch, (at_u / batch, -prior * at_p / batch)
+        # The sigmoid loss is bounded, so a slightly wrong prior can't outweigh the few negatives.
+        slope_p, slope_u = at_p * (1 - at_p) / batch, at_u * (1 - at_u) / batch
+        as_positive, as_negative = -prior * slope_p, (slope_u, -prior * slope_p)
         # One batch says little about the risk over all, so the sign of a running mean decides.
-        batch_risk = np.mean(-np.log(1 - at_u + 1e-12)) - prior * np.mean(-np.log(1 - at_p + 1e-12))
+        batch_risk = at_u.mean() - prior * at_p.mean()
         negative_risk += (batch_risk - negative_risk) / min(step, 100)
-        if negative_risk >= 0:
-            on_p, on_u = as_positive + as_negative[1], as_negative[0]
-        else:
-            on_p, on_u = -as_negative[1], -as_negative[0]
+        # Below zero the estimate is cut off, and only the positives' own risk has a slope.
+        above = negative_risk >= 0
+        on_p, on_u = as_positive + above * as_negative[1], above * as_negative[0]
         slope = np.append(p.T @ on_p + u.T @ on_u + 1e-5 * weights, on_p.sum() + on_u.sum())
         first = 0.9 * first + 0.1 * slope
         second = 0.999 * second + 0.001 * slope**2
