@@ -13,7 +13,7 @@ from tripscope.plans import jobs, reports, zones
 
 JOBS = {
     "trip_count_job": {"trips_by_date_hour": True, "trips_by_week": False},
-    "payment_type_job": {"payment_trips_by_month": True, "payment_amount_by_month": True},
+    "payment_type_job": {"payment_trips_by_month": False, "payment_amount_by_month": True},
     "dispute_job": {"disputes_by_hour": True, "disputes_by_month": True, "disputed_amount_by_month": True},
     "salary_job": {"mean_earnings_by_month": False, "mean_earnings_by_year": False},
     "speed_job": {"speed_by_month": False, "speed_by_hour": False, "speed_histogram": False},

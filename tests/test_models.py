@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import math
 
+import pytest
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from oracle_check import assert_same_rows
 from tripscope.operators import hotspots, surcharge_model
-from tripscope.plans import models
+from tripscope.plans import models, zones
 from tripscope.plans.reports import read_trips
 
 
@@ -85,9 +87,28 @@ def test_hotspots_are_a_fixed_point(spark, medium_dir):
     _assert_fixed_point(result, points)
 
 
-def test_hotspots_with_few_border_points_reach_the_same_fixed_point(spark, medium_dir):
-    trips = read_trips(spark, medium_dir)
-    # A small border forces several passes over the points between local steps.
-    bounded = hotspots.pickup_hotspots(trips, border_limit=500).orderBy("cluster").collect()
-    points = [(r.lon, r.lat) for r in hotspots.pickup_points(trips).collect()]
-    _assert_fixed_point(bounded, points)
+def test_hotspots_raise_an_error_when_they_do_not_settle(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(hotspots, "MAX_PASSES", 0)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        models.pickup_hotspots(spark, small_dir)
+
+
+def test_trained_model_evaluation_agrees_with_training(spark, medium_dir):
+    row = models.evaluate_surcharge_model(spark, medium_dir).first()
+    assert row.tp + row.fn == row.positives
+    assert row.tp + row.fp + row.tn + row.fn == row.test_rows
+    assert row.accuracy >= max(0.8, max(row.positives, row.test_rows - row.positives) / row.test_rows + 0.15)
+    scored = models.predict_surcharge(spark, medium_dir).filter(surcharge_model.is_test_row())
+    metrics = MulticlassClassificationEvaluator(predictionCol="prediction", labelCol="label", metricLabel=1.0)
+    for metric, value in (("accuracy", row.accuracy), ("precisionByLabel", row.precision), ("recallByLabel", row.recall)):
+        assert math.isclose(metrics.setMetricName(metric).evaluate(scored), value)
+
+
+def test_frames_outlive_later_runs(spark, small_dir):
+    first = zones.assign_trip_zones(spark, small_dir)
+    scored = models.predict_surcharge(spark, small_dir)
+    zones.zone_enriched_reports(spark, small_dir).collect()
+    zones.assign_trip_zones(spark, small_dir)
+    models.train_surcharge_model(spark, small_dir).collect()
+    assert first.count() == read_trips(spark, small_dir).count()
+    assert scored.count() > 0

@@ -35,7 +35,7 @@ def csv_fields(line: Column, count: int) -> Column:
     """The first ``count`` fields of ``line`` as a struct ``f0 .. f<count-1>``
     of strings; missing fields are NULL, and so are empty ones."""
     schema = ", ".join(f"f{i} string" for i in range(count))
-    return F.from_csv(line, schema, {"mode": "PERMISSIVE", "nullValue": "", "emptyValue": ""})
+    return F.from_csv(line, schema, {"mode": "PERMISSIVE", "nullValue": "", "emptyValue": "", "escape": '"'})
 
 
 def csv_field_count(line: Column) -> Column:

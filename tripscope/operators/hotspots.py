@@ -1,35 +1,13 @@
 """Pickup hotspots: k-means cluster centers of pickup points.
 
-The result is an exact Lloyd fixed point: every point's nearest center (ties
-to the lower number) is its own cluster's center, and every center is the
-mean of its cluster. Plain Lloyd iterations converge slowly near a fixed
-point, and each iteration is a full pass over the points, so the passes are
-cut with distance bounds:
-
-1. Spark ML's k-means (k-means|| seeding, a few distributed iterations) gives
-   starting centers.
-2. One Spark pass scores every point: its nearest center and its *margin*,
-   the distance to the second-nearest center minus the distance to the
-   nearest. A point whose margin exceeds ``tau`` keeps its center as long as
-   every center stays within ``tau / 2`` of where it was. The pass returns,
-   per cluster and per margin bucket, coordinate sums and counts (at most
-   k x 48 rows).
-3. ``tau`` is chosen from those buckets so that at most ``border_limit``
-   points have a smaller margin; only those border points are fetched. The
-   driver then runs exact Lloyd steps on the fixed interior sums plus the
-   re-assigned border points, until the centers stop moving or one of them
-   has drifted ``tau / 2``; in the second case the next Spark pass starts
-   from the new centers.
-4. A last Spark pass recomputes every cluster's mean and count from scratch
-   with the final centers, so the output never relies on the bounds alone.
-
-Nothing the driver holds grows with the data beyond ``border_limit`` points.
+Spark ML's k-means gives starting centers. Distributed steps then assign every
+point to its nearest center and move each center towards its cluster's mean,
+until no mean lies further than ``TOLERANCE`` from its center. A step returns
+one row per cluster to the driver, however many points there are.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
@@ -40,14 +18,12 @@ from pyspark.sql import functions as F
 # The city box that pickup points must fall in (degrees).
 CITY_BOX = {"min_lon": -74.3, "max_lon": -73.6, "min_lat": 40.4, "max_lat": 41.0}
 DEFAULT_K = 8
-# Most points the driver re-assigns between passes.
-DEFAULT_BORDER_LIMIT = 200_000
-MAX_PASSES = 100
-MAX_LOCAL_STEPS = 100_000
-# Margin bucket b > 0 holds margins in (MARGIN_UNIT * 2**(b-1), MARGIN_UNIT * 2**b];
-# bucket 0 holds margins up to MARGIN_UNIT, the last bucket everything above.
-MARGIN_UNIT = 1e-9
-MARGIN_BUCKETS = 48
+# Farthest that a cluster's mean may lie from its center at the end (degrees).
+TOLERANCE = 1e-7
+MAX_PASSES = 2000
+# A center moves past its cluster's mean by this share of the way, which about
+# halves the number of steps near the end.
+OVERSHOOT = 0.6
 
 
 def pickup_points(trips: DataFrame, box: dict[str, float] = CITY_BOX) -> DataFrame:
@@ -77,20 +53,6 @@ def nearest_center(centers: list[tuple[float, float]]) -> Column:
     return _ranked_centers(centers)[0].getField("i")
 
 
-def _scored(points: DataFrame, centers: list[tuple[float, float]]) -> DataFrame:
-    """Points with their nearest ``cluster`` and margin ``bucket``."""
-    ranked = points.withColumn("_ranked", _ranked_centers(centers))
-    first, second = F.col("_ranked")[0], F.col("_ranked")[1]
-    if len(centers) > 1:
-        margin = F.sqrt(second.getField("d")) - F.sqrt(first.getField("d"))
-        bucket = F.when(margin <= MARGIN_UNIT, F.lit(0)).otherwise(
-            F.least(F.ceil(F.log2(margin / MARGIN_UNIT)), F.lit(MARGIN_BUCKETS - 1))
-        )
-    else:
-        bucket = F.lit(MARGIN_BUCKETS - 1)
-    return ranked.select("lon", "lat", first.getField("i").alias("cluster"), bucket.cast("int").alias("bucket"))
-
-
 def _cluster_means(points: DataFrame, centers: list[tuple[float, float]]) -> dict[int, tuple[float, float, int]]:
     rows = (
         points.withColumn("cluster", nearest_center(centers))
@@ -101,84 +63,40 @@ def _cluster_means(points: DataFrame, centers: list[tuple[float, float]]) -> dic
     return {r["cluster"]: (r["lon"], r["lat"], r["n"]) for r in rows}
 
 
-def _nearest(x: np.ndarray, y: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    d = np.stack([(x - cx) ** 2 + (y - cy) ** 2 for cx, cy in centers])
-    return d.argmin(axis=0)  # the lowest index wins a tie
-
+def _settle(points: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Centers that equal their clusters' means within ``TOLERANCE``, and the clusters' sizes.
 
-def _settle(points: DataFrame, centers: np.ndarray, border_limit: int) -> np.ndarray:
-    """Exact Lloyd fixed point reached from ``centers`` in few passes over ``points``."""
-    k = len(centers)
+    Raises an error if ``MAX_PASSES`` steps don't get there.
+    """
     for _ in range(MAX_PASSES):
-        scored = _scored(points, [tuple(c) for c in centers])
-        groups = (
-            scored.groupBy("cluster", "bucket")
-            .agg(F.sum("lon").alias("sx"), F.sum("lat").alias("sy"), F.count(F.lit(1)).alias("n"))
-            .collect()
-        )
-        per_bucket = np.zeros(MARGIN_BUCKETS)
-        for g in groups:
-            per_bucket[g["bucket"]] += g["n"]
-        # The border is the lowest buckets, as many as fit within the limit.
-        cut, held = 0, 0.0
-        while cut < MARGIN_BUCKETS and held + per_bucket[cut] <= border_limit:
-            held += per_bucket[cut]
-            cut += 1
-        if cut == MARGIN_BUCKETS:
-            tau = math.inf
-        else:
-            tau = MARGIN_UNIT * 2.0 ** (cut - 1) if cut > 0 else 0.0
-        interior = np.zeros((k, 3))
-        for g in groups:
-            if g["bucket"] >= cut:
-                interior[g["cluster"]] += (g["sx"], g["sy"], g["n"])
-        if cut > 0:
-            fetched = scored.filter(F.col("bucket") < cut).select("lon", "lat").toArrow()
-            bx = fetched.column("lon").to_numpy().astype(float)
-            by = fetched.column("lat").to_numpy().astype(float)
-        else:
-            bx = by = np.zeros(0)
-
-        start = centers.copy()
-        current = centers.copy()
-        for _ in range(MAX_LOCAL_STEPS):
-            sums = interior.copy()
-            if len(bx):
-                owner = _nearest(bx, by, current)
-                sums[:, 0] += np.bincount(owner, weights=bx, minlength=k)
-                sums[:, 1] += np.bincount(owner, weights=by, minlength=k)
-                sums[:, 2] += np.bincount(owner, minlength=k)
-            if (sums[:, 2] == 0).any():
-                # A cluster lost every point: restart it beside the largest one.
-                empty = sums[:, 2] == 0
-                moved = current.copy()
-                moved[empty] = current[int(sums[:, 2].argmax())] + 1e-4 * (np.flatnonzero(empty)[:, None] + 1)
-                return _settle(points, moved, border_limit)
-            means = sums[:, :2] / sums[:, 2:3]
-            if np.array_equal(means, current):
-                return means
-            current = means
-            if 2 * np.abs(current - start).max() >= tau:
-                break
-        centers = current
-    return centers
-
-
-def pickup_hotspots(
-    trips: DataFrame, k: int = DEFAULT_K, seed: int = 1, border_limit: int = DEFAULT_BORDER_LIMIT
-) -> DataFrame:
+        # In output order, as ties go to the lower number.
+        centers = centers[np.lexsort((centers[:, 1], centers[:, 0]))]
+        found = _cluster_means(points, [tuple(c) for c in centers])
+        sizes = np.array([found.get(i, (0, 0, 0))[2] for i in range(len(centers))])
+        means = np.array([found[i][:2] if i in found else centers[i] for i in range(len(centers))], dtype=float)
+        if (sizes == 0).any():
+            # A cluster lost every point: restart it beside the largest one.
+            empty = np.flatnonzero(sizes == 0)
+            means[empty] = means[sizes.argmax()] + 1e-4 * (empty[:, None] + 1)
+            centers = means
+            continue
+        moves = means - centers
+        if np.hypot(moves[:, 0], moves[:, 1]).max() <= TOLERANCE:
+            return centers, sizes
+        centers = means + OVERSHOOT * moves
+    raise RuntimeError(f"pickup hotspots did not settle within {MAX_PASSES} passes")
+
+
+def pickup_hotspots(trips: DataFrame, k: int = DEFAULT_K, seed: int = 1) -> DataFrame:
     """``(cluster, center_lon, center_lat, trips)`` numbered 0..k-1 by
     center longitude, then latitude."""
     spark = trips.sparkSession
     points = pickup_points(trips).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         vectors = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(points)
-        start = KMeans(k=k, seed=seed, maxIter=10).fit(vectors).clusterCenters()
-        centers = np.array(sorted((float(c[0]), float(c[1])) for c in start))
-        settled = _settle(points, centers, border_limit)
-        ordered = sorted((float(x), float(y)) for x, y in settled)
-        means = _cluster_means(points, ordered)
-        rows = [(i, means[i][0], means[i][1], means[i][2]) for i in sorted(means)]
+        start = KMeans(k=k, seed=seed, maxIter=20).fit(vectors).clusterCenters()
+        centers, sizes = _settle(points, np.array([c.tolist() for c in start], dtype=float))
     finally:
         points.unpersist()
+    rows = [(i, float(c[0]), float(c[1]), int(n)) for i, (c, n) in enumerate(zip(centers, sizes))]
     return spark.createDataFrame(rows, "cluster int, center_lon double, center_lat double, trips bigint")

@@ -123,8 +123,8 @@ def time_grain_summary(
 def row_fingerprint(columns: Sequence[str]) -> Column:
     """32-byte SHA-256 digest of the row's JSON form. Equal rows (NULL equal
     to NULL) give equal digests; distinct rows differ except with negligible
-    probability."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
+    probability. Values are compared as text, which keeps microseconds."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns])), 256))
 
 
 def quality_profile(trips: DataFrame) -> DataFrame:

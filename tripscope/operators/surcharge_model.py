@@ -19,12 +19,13 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.functions.calendar import calendar_columns
 from tripscope.functions.measures import share
 from tripscope.schema import JOIN_KEYS
+from tripscope.sources.versions import new_version, newest_version, publish_version
 
 FEATURES = ["vendor_vts", "pickup_lon", "pickup_lat", "hour", "day", "month", "week"]
 CATEGORICAL = {"hour"}
@@ -70,7 +71,8 @@ def is_test_row(seed: int = DEFAULT_SEED, test_share: float = DEFAULT_TEST_SHARE
         F.col("car_id").cast("string"),
         F.col("driver_id").cast("string"),
         F.col("vendor"),
-        F.date_format("pickup_ts", "yyyy-MM-dd HH:mm:ss"),
+        # The cast has no time zone, unlike date_format; fractions of a second are cut off.
+        F.left(F.col("pickup_ts").cast("string"), F.lit(19)),
     )
     bucket = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint") % 100
     return bucket < F.lit(int(round(test_share * 100)))
@@ -112,12 +114,16 @@ def train_surcharge_model(
 
 
 def persist_surcharge_model(model: PipelineModel, path: str) -> None:
-    """Save the model, replacing an older one."""
-    model.write().overwrite().save(path)
+    """Save the model as the newest version under ``path``."""
+    target = new_version(path)
+    model.save(target)
+    publish_version(SparkSession.active(), path, target)
 
 
-def load_surcharge_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_surcharge_model(path: str) -> PipelineModel | None:
+    """The newest model saved under ``path``, or None if there is none yet."""
+    target = newest_version(SparkSession.active(), path)
+    return PipelineModel.load(target) if target else None
 
 
 def predict_surcharge(model: PipelineModel, examples: DataFrame, keep: Sequence[str] = JOIN_KEYS) -> DataFrame:

@@ -72,7 +72,7 @@ def payment_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
     with _kept(per_month) as monthly:
         out.append(("payment_trips_by_month", write_report(
             monthly.select("year", "month", "payment_type", "trips"),
-            report_dir(spark, data_dir, "payment_trips_by_month"), order_by=order, header=True)))
+            report_dir(spark, data_dir, "payment_trips_by_month"), order_by=order)))
         out.append(("payment_amount_by_month", write_report(
             monthly.select("year", "month", "payment_type", "amount"),
             report_dir(spark, data_dir, "payment_amount_by_month"), order_by=order, header=True)))

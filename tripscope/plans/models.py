@@ -53,13 +53,13 @@ def train_surcharge_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The saved model; one is trained and saved first when none can be loaded."""
+    """The newest saved model; one is trained and saved first when there is none yet."""
     path = model_path(spark, data_dir)
-    try:
-        return surcharge_model.load_surcharge_model(path)
-    except Exception:
+    model = surcharge_model.load_surcharge_model(path)
+    if model is None:
         train_surcharge_model(spark, data_dir).collect()
-    return surcharge_model.load_surcharge_model(path)
+        model = surcharge_model.load_surcharge_model(path)
+    return model
 
 
 def predict_surcharge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +76,14 @@ def evaluate_surcharge_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return surcharge_model.evaluate_surcharge_rule(read_trips(spark, data_dir))
 
 
+def evaluate_surcharge_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts and ratios of the saved model on the test rows."""
+    examples = surcharge_model.labelled_examples(read_trips(spark, data_dir)).filter("is_test")
+    scored = surcharge_model.confusion(_saved_model(spark, data_dir).transform(examples).select("label", "prediction"))
+    tp, fp, tn, fn = (F.col(c) for c in ("tp", "fp", "tn", "fn"))
+    return scored.select((tp + fp + tn + fn).alias("test_rows"), (tp + fn).alias("positives"), *scored.columns)
+
+
 def compare_surcharge_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return surcharge_model.compare_feature_sets(surcharge_model.labelled_examples(read_trips(spark, data_dir)))
 

@@ -59,17 +59,6 @@ POOLED_REPORTS: dict[str, tuple[str, str, str]] = {
     "surcharge_by_year": ("surcharge_by_date_hour", "surcharge", "year"),
 }
 
-# How many months a pickup may lie outside its feed file's month.
-SOURCE_MONTH_SLACK = 1
-
-
-def _month_index(year: int, month: int) -> int:
-    return year * 12 + month - 1
-
-
-def _month_of(index: int) -> tuple[int, int]:
-    return index // 12, index % 12 + 1
-
 
 def pickup_months(trips: DataFrame) -> set[tuple[int, int]]:
     """Distinct pickup (year, month) of ``trips``; at most one row per month
@@ -86,15 +75,14 @@ def _in_months(year: F.Column, month: F.Column, months: set[tuple[int, int]]) ->
 
 
 def trips_of_pickup_months(table: DataFrame, months: set[tuple[int, int]]) -> DataFrame:
-    """Trips picked up in ``months``, read from the neighbouring source months only."""
-    sources = {
-        _month_of(_month_index(y, m) + d)
-        for y, m in months
-        for d in range(-SOURCE_MONTH_SLACK, SOURCE_MONTH_SLACK + 1)
-    }
-    return table.filter(_in_months(F.col("source_year"), F.col("source_month"), sources)).filter(
-        _in_months(F.year("pickup_ts"), F.month("pickup_ts"), months)
-    )
+    """Trips picked up in ``months``, wherever their feed files put them.
+
+    A first scan of the pickup times finds the source months that hold such
+    trips, so that the reports read only those.
+    """
+    picked_up = table.filter(_in_months(F.year("pickup_ts"), F.month("pickup_ts"), months))
+    sources = {(r.source_year, r.source_month) for r in picked_up.select("source_year", "source_month").distinct().collect()}
+    return picked_up.filter(_in_months(F.col("source_year"), F.col("source_month"), sources))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

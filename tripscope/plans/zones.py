@@ -9,6 +9,7 @@ from tripscope.plans.reports import read_trips
 from tripscope.schema import PARTITION_COLUMNS, TRIP_COLUMNS
 from tripscope.session import output_path, source_tag, table_path
 from tripscope.sources.reports import write_report
+from tripscope.sources.versions import new_version, publish_version
 from tripscope.sources.zones import zone_polygons
 
 
@@ -32,15 +33,17 @@ def enriched_table_path(spark: SparkSession, data_dir: str) -> str:
 
 def write_enriched_trips(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
     """Write the zone-enriched trip table as Parquet partitioned by source year
-    and month, replacing an earlier one, and return its path."""
-    target = path or enriched_table_path(spark, data_dir)
+    and month, publish it as the newest version under ``path`` and return its
+    folder."""
+    root = path or enriched_table_path(spark, data_dir)
+    target = new_version(root)
     (
         enrich_trips(spark, data_dir)
         .hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode("overwrite")
-        .partitionBy(*PARTITION_COLUMNS)
+        .write.partitionBy(*PARTITION_COLUMNS)
         .parquet(target)
     )
+    publish_version(spark, root, target)
     return target
 
 

@@ -1,10 +1,7 @@
 """Report sink: one CSV file per report, replacing the previous one.
 
 Reports are small aggregates read by charting tools, so each is written as a
-single CSV file inside its own folder. When an order is given the rows are
-sorted by a distributed range sort and the sorted partitions are then
-concatenated in order into the one file, so no single task sorts the whole
-report.
+single CSV file inside its own folder, sorted by the task that writes it.
 """
 
 from __future__ import annotations
@@ -25,10 +22,12 @@ def write_report(
     The count is read back from what was written, so it is the number of data
     rows in the file.
     """
-    out = report.orderBy(*order_by) if order_by else report
+    # Sorted in the one task that writes: an order made before doesn't survive merging partitions.
+    out = report.repartition(1)
+    if order_by:
+        out = out.sortWithinPartitions(*order_by)
     (
-        out.coalesce(1)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("header", str(bool(header)).lower())
         .csv(path)
     )
