@@ -85,8 +85,11 @@ def _feature_rows(documents: DataFrame) -> np.ndarray:
 
     # Sorted, so that the model doesn't depend on the order in which tasks end.
     rows = map_texts(documents.select("text"), work, "features binary").orderBy("features").toArrow()
-    joined = b"".join(x.as_py() for x in rows["features"])
-    return np.frombuffer(joined, np.float16).reshape(-1, N_FEATURES)
+    if not len(rows):
+        return np.empty((0, N_FEATURES), np.float16)
+    # The rows are equally long, so their common buffer is the matrix, without a copy.
+    _, _, data = pa.concat_arrays(rows["features"].chunks).buffers()
+    return np.frombuffer(data, np.float16, len(rows) * N_FEATURES).reshape(-1, N_FEATURES)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
