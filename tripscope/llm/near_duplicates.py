@@ -2,7 +2,10 @@
 
 A document is its set of word shingles. Bands of minima propose links, and the
 two low bits of every minimum, packed into a few integers, estimate how similar
-two proposed documents are. What passes is confirmed on the full sets.
+two proposed documents are. A second sketch says for each of 1024 buckets of
+shingles whether the set holds an odd number. Two sets differ in at least as many
+shingles as their sketches differ in bits, which rules out most pairs just below
+the threshold and never a link. What passes is confirmed on the full sets.
 
 Within a band's bucket not all pairs are formed, as most would link documents
 that are already in one group. First each document is tried against the
@@ -29,6 +32,8 @@ N_BANDS = N_MINIMA // BAND_ROWS
 #: 3.5 standard deviations of the estimate at similarity 0.8.
 ESTIMATE_MARGIN = 0.105
 _PLANES = [f"bits{i}" for i in range(2 * N_MINIMA // 64)]
+N_PARITIES = 1024
+_PARITIES = [f"odd{i}" for i in range(N_PARITIES // 64)]
 _SEEDS = mix(np.arange(1, N_MINIMA + 1, dtype=np.uint64))
 
 
@@ -54,7 +59,7 @@ def shingle_sets(chunk: Chunk, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(documents: DataFrame, words: int) -> DataFrame:
-    """Per document: set size, two hashes that name the set, band keys and packed low bits."""
+    """Per document: set size, two hashes that name the set, band keys, packed low bits and parities."""
 
     def work(batch, row, chunk):
         text, keys = shingle_sets(chunk, words)
@@ -73,7 +78,7 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
         rows = minima[: N_BANDS * BAND_ROWS].astype(np.uint64).reshape(N_BANDS, BAND_ROWS, -1)
         bands = _band_keys(rows)
         offsets = np.append(0, np.cumsum(np.where(sizes > 0, N_BANDS, 0))).astype(np.int32)
-        planes = _pack_bits(minima)
+        planes, odd = _pack_bits(minima), _pack_parities(text, keys, chunk.size)
         return {
             "doc_id": batch.column(0).slice(row, chunk.size),
             "n_shingles": sizes,
@@ -81,10 +86,11 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
             "name1": names[1].view(np.int64),
             "bands": pa.ListArray.from_arrays(offsets, bands.T[filled].ravel().view(np.int64)),
             **{name: planes[i] for i, name in enumerate(_PLANES)},
+            **{name: odd[:, i] for i, name in enumerate(_PARITIES)},
         }
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    planes = "".join(f", {name} long" for name in _PLANES)
+    planes = "".join(f", {name} long" for name in _PLANES + _PARITIES)
     schema = f"doc_id {kind}, n_shingles long, name0 long, name1 long, bands array<long>" + planes
     return map_texts(documents.select("doc_id", "text"), work, schema, lower=True)
 
@@ -104,6 +110,13 @@ def _pack_bits(minima: np.ndarray) -> np.ndarray:
     return np.stack([np.ascontiguousarray(p.T).view(np.int64) for p in planes], 0).transpose(0, 2, 1).reshape(len(_PLANES), -1)
 
 
+def _pack_parities(text: np.ndarray, keys: np.ndarray, size: int) -> np.ndarray:
+    """For each text (row) and bucket of shingles, whether the text has an odd number of them, 64 to an integer."""
+    bucket = (keys >> np.uint64(32)).astype(np.int64) % N_PARITIES
+    counts = np.bincount(text * N_PARITIES + bucket, minlength=size * N_PARITIES)
+    return np.packbits((counts & 1).astype(bool).reshape(size, N_PARITIES), axis=1).view(np.int64)
+
+
 def estimated_similarity(a: str, b: str) -> Column:
     """Similarity from equal bit pairs, less the quarter of unequal minima that agree by chance."""
     half = len(_PLANES) // 2
@@ -120,6 +133,15 @@ def estimated_similarity(a: str, b: str) -> Column:
     return (sum(equal[1:], equal[0]) / N_MINIMA - 0.25) / 0.75
 
 
+def may_link(a: str, b: str, percent: int) -> Column:
+    """Whether the sketches of two documents allow ``percent`` similarity."""
+    differ = [F.bit_count(F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))) for name in _PARITIES]
+    sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return (sum(differ[1:], differ[0]) * (100 + percent) <= sizes * (100 - percent)) & (
+        estimated_similarity(a, b) >= percent / 100 - ESTIMATE_MARGIN
+    )
+
+
 def confirm_links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets are similar enough.
 
@@ -186,17 +208,16 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
     buckets = distinct.select("doc_id", F.explode("bands").alias("band"))
     leaders = buckets.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
     members = stored(buckets.join(leaders.select("band", "a"), "band"))
-    packed = distinct.select("doc_id", *_PLANES)
+    packed = distinct.select("doc_id", "n_shingles", *_PLANES, *_PARITIES)
     # Only texts that share a bucket with another are compared, so they are picked out once.
     shared = members.select("doc_id").distinct().hint("merge")
     texts = stored(documents.select("doc_id", "text").join(shared, "doc_id", "semi"))
-    least = percent / 100 - ESTIMATE_MARGIN
 
     first = members.where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     first = (
         first.join(packed.alias("x"), F.expr("a = x.doc_id"))
         .join(packed.alias("y"), F.expr("b = y.doc_id"))
-        .where(estimated_similarity("x", "y") >= least)
+        .where(may_link("x", "y", percent))
         .select("a", "b")
     )
     links = stored(confirm_links(stored(first), texts, words, percent))
@@ -216,7 +237,7 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
             others.alias("y"),
             (F.col("x.band") == F.col("y.band"))
             & (F.col("x.label") != F.col("y.label"))
-            & (estimated_similarity("x", "y") >= least),
+            & may_link("x", "y", percent),
         )
         pairs = pairs.select(
             F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")
