@@ -8,6 +8,7 @@ import os
 from tripscope.plans import feeds as feed_jobs
 from tripscope.plans import streams, zones
 from tripscope.session import output_path, source_tag
+from tripscope.sources.versions import newest_version
 
 
 def _month_folders(root):
@@ -28,7 +29,7 @@ def test_ingested_table_is_partitioned_by_source_month(spark, small_dir, scratch
 
 def test_enriched_table_is_partitioned_by_source_month(spark, small_dir):
     zones.assign_trip_zones(spark, small_dir)
-    folders = _month_folders(zones.enriched_table_path(spark, small_dir))
+    folders = _month_folders(newest_version(spark, zones.enriched_table_path(spark, small_dir)))
     assert len(folders) >= 48
 
 
