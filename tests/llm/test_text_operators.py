@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -146,6 +147,23 @@ def test_leaks_are_found_in_any_case_and_paraphrased(spark, odd_documents, no_do
     assert find_leaks(no_documents, benchmark).count() == 0
 
 
+def test_every_verbatim_leak_is_found_in_large_benchmarks(spark):
+    # Texts made up for the test; each item is planted in the middle of a document of its own.
+    draw = random.Random(5)
+    words = [f"v{i}" for i in range(6000)]
+
+    def text(n):
+        return " ".join(words[int(len(words) * draw.random() ** 3)] for _ in range(n))
+
+    lengths = [draw.choice((draw.randint(6, 12), draw.randint(15, 59), draw.randint(60, 150))) for _ in range(2400)]
+    items = [(i, text(n)) for i, n in enumerate(lengths)]
+    rows = [(i, f"{text(draw.randint(0, 90))} {item} {text(60)}") for i, item in items]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = find_leaks(documents, spark.createDataFrame(items, "item_id long, text string"))
+    whole = {(r.doc_id, r.item_id) for r in found.where("common = 1").collect()}
+    assert {(i, i) for i, _ in items} <= whole
+
+
 def test_common_subsequence():
     assert common_subsequence(list("abcbdab"), list("bdcaba")) == 4
     assert common_subsequence([], [1]) == common_subsequence([1], []) == 0

@@ -1,10 +1,11 @@
 """Find documents that hold benchmark items, word for word or paraphrased.
 
 Benchmark items and passages of documents are TF-IDF vectors over hashed words.
-A randomised singular value decomposition of the items, computed in distributed
-passes, gives a latent space of few dimensions. Passages close to an item there
-are candidates, and the longest common subsequence of their words decides. A
-looser match also counts if it holds the item's answer.
+The items are taken in blocks, and a singular value decomposition of each block
+gives a latent space that holds its items in full, however many blocks there
+are. Passages close to an item there are candidates, and the longest common
+subsequence of their words decides. A looser match also counts if it holds the
+item's answer.
 """
 
 from __future__ import annotations
@@ -20,12 +21,13 @@ from tripscope.llm.vectors import sum_over_tasks
 from tripscope.llm.words import Chunk, chunks, map_texts
 
 N_TERMS = 1 << 15
-N_DIMENSIONS = 128
+#: Items that share a latent space; it needs no more dimensions than it has items.
+BLOCK_ITEMS = 128
 #: Passages are this many steps of as many words, one step apart.
 STEP_WORDS = 16
 PASSAGE_STEPS = 3
 #: Items that every task holds at a time. A longer benchmark takes several passes.
-ITEMS_AT_ONCE = 20_000
+ITEMS_AT_ONCE = 2_048
 
 
 def _terms(chunk: Chunk) -> np.ndarray:
@@ -46,30 +48,38 @@ def term_weights(documents: DataFrame) -> np.ndarray:
     return np.log1p(total.sum() / (total + 1)).astype(np.float32)
 
 
-def latent_terms(items: DataFrame, weights: np.ndarray, passes: int = 3) -> np.ndarray:
-    """Orthonormal directions (terms by dimensions) that hold most of the items' TF-IDF vectors.
-
-    Starts from random directions. Each pass multiplies them by the items'
-    Gram matrix, item by item within the tasks, and makes them orthonormal.
-    """
-    directions = np.random.default_rng(11).standard_normal((N_TERMS, N_DIMENSIONS)).astype(np.float32)
-    for _ in range(passes):
-
-        def multiply(batches, directions=directions):
-            total = np.zeros(directions.shape, np.float32)
-            for batch in batches:
-                for _, chunk in chunks(batch.column(0)):
-                    terms = _terms(chunk)
-                    for a, b in zip(chunk.first, chunk.first[1:]):
-                        own, n = np.unique(terms[a:b], return_counts=True)
-                        vector = n * weights[own]
-                        vector /= max(np.linalg.norm(vector), 1e-9)
-                        total[own] += np.outer(vector, vector @ directions[own])
-            return total.ravel()
-
-        total = sum_over_tasks(items.select("text"), multiply, directions.size)
-        directions = np.linalg.qr(total.reshape(directions.shape))[0].astype(np.float32)
-    return directions
+class LatentBlock:
+    """A latent space of some items, given as the hashed words of each, with the items' vectors in it."""
+
+    def __init__(self, items: list[np.ndarray], numbers: np.ndarray, weights: np.ndarray):
+        self.numbers = numbers
+        used, column = np.unique(np.concatenate(items), return_inverse=True)
+        row = np.repeat(np.arange(len(items)), [len(x) for x in items])
+        counts = np.zeros((len(items), len(used)), np.float32)
+        np.add.at(counts, (row, column), 1)
+        vectors = counts * weights[used]
+        self.lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
+        directions = np.linalg.svd(vectors / self.lengths[:, None], full_matrices=False)[2]
+        self.vectors = vectors @ directions.T
+        # Only words of the items have a direction; all others share the first, empty row.
+        self.row_of = np.zeros(N_TERMS + 1, np.int32)
+        self.row_of[used] = np.arange(1, len(used) + 1)
+        self.table = np.vstack([np.zeros((1, len(directions)), np.float32), directions.T * weights[used, None]])
+
+    def passages(self, steps: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """Vectors of all passages, from the hashed words of each step and the step's text."""
+        rows = self.row_of[steps]
+        vectors = np.zeros((len(steps), self.table.shape[1]), np.float32)
+        for i in range(STEP_WORDS):
+            vectors += self.table.take(rows[:, i], 0)
+        return _over_steps(vectors, text)
+
+
+def latent_blocks(items: list[np.ndarray], weights: np.ndarray) -> list[LatentBlock]:
+    """Latent spaces for all items that have words; items of similar size share one."""
+    filled = [i for i in np.argsort([len(x) for x in items], kind="stable") if len(items[i])]
+    blocks = [np.array(filled[i : i + BLOCK_ITEMS]) for i in range(0, len(filled), BLOCK_ITEMS)]
+    return [LatentBlock([items[i] for i in block], block, weights) for block in blocks]
 
 
 def common_subsequence(a: list, b: list) -> int:
@@ -84,26 +94,25 @@ def common_subsequence(a: list, b: list) -> int:
     return len(a) - row.bit_count()
 
 
-def _passages(chunk: Chunk, table: np.ndarray, row_of: np.ndarray, weights: np.ndarray):
-    """Latent vectors and full lengths of all passages: (text, first word, vector, length)."""
-    terms = _terms(chunk)
+def _over_steps(values: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Sum the values of each step and of those after it that belong to its passage."""
+    whole = values.copy()
+    for ahead in range(1, PASSAGE_STEPS):
+        same = text[ahead:] == text[:-ahead]
+        whole[:-ahead] += values[ahead:] * same.reshape(-1, *[1] * (values.ndim - 1))
+    return whole
+
+
+def _steps(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts into steps: (text, first word, hashed words, filled up with ``N_TERMS``)."""
     steps = -(-chunk.n_words // STEP_WORDS)
     first_step = np.append(0, np.cumsum(steps))
     text = np.repeat(np.arange(chunk.size), steps)
     within = np.arange(len(text)) - first_step[text]
-    place = (first_step[chunk.text] * STEP_WORDS) + np.arange(len(terms)) - chunk.first[chunk.text]
+    place = (first_step[chunk.text] * STEP_WORDS) + np.arange(len(chunk.words)) - chunk.first[chunk.text]
     padded = np.full(len(text) * STEP_WORDS, N_TERMS)
-    padded[place] = terms
-    rows, squares = row_of[padded].reshape(-1, STEP_WORDS), (weights[padded] ** 2).reshape(-1, STEP_WORDS).sum(1)
-    vectors = np.zeros((len(text), table.shape[1]), np.float32)
-    for i in range(STEP_WORDS):
-        vectors += table.take(rows[:, i], 0)
-    whole, length = vectors.copy(), squares.copy()
-    for ahead in range(1, PASSAGE_STEPS):
-        same = text[ahead:] == text[:-ahead]
-        whole[:-ahead] += vectors[ahead:] * same[:, None]
-        length[:-ahead] += squares[ahead:] * same
-    return text, within * STEP_WORDS, whole, np.sqrt(length)
+    padded[place] = _terms(chunk)
+    return text, within * STEP_WORDS, padded.reshape(-1, STEP_WORDS)
 
 
 def find_leaks(
@@ -120,7 +129,9 @@ def find_leaks(
     one, the item's last ``answer_words`` words stand for it. A passage leaks an
     item if their common subsequence covers ``min_common`` of the item's words,
     or ``min_common_with_answer`` when the passage holds the answer word for
-    word. A-Z count as a-z.
+    word. A-Z count as a-z. Passages are compared from a cosine of
+    ``min_cosine`` on, or less where item and passage differ so much in length
+    that even an item held word for word would stay below it.
 
     Returns one row for each document row and leaked item: ``doc_id``,
     ``item_id``, ``first_word`` of the best passage, its ``cosine``, ``common``
@@ -133,65 +144,69 @@ def find_leaks(
     )
     documents = documents.select("doc_id", F.lower("text").alias("text"))
     weights = term_weights(documents)
-    directions = latent_terms(benchmark, weights)
     kinds = [t.schema[c].dataType.simpleString() for t, c in ((documents, "doc_id"), (benchmark, "item_id"))]
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, first_word long, cosine double, common double, has_answer boolean"
     found = None
     parts = max(1, math.ceil(benchmark.count() / ITEMS_AT_ONCE))
     for part in range(parts):
         items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-        leaks = _search(documents, items, weights, directions, schema, min_cosine, min_common, min_common_with_answer, answer_words)
+        leaks = _search(documents, items, weights, schema, min_cosine, min_common, min_common_with_answer, answer_words)
         found = found.union(leaks) if found else leaks
     return found
 
 
-def _search(documents, items: pa.Table, weights, directions, schema, min_cosine, min_common, with_answer, answer_words):
+def _candidates(blocks: list[LatentBlock], steps, text, length, min_cosine: float, part: float):
+    """Passages and the items that they are close to: (passage, item, cosine)."""
+    for block in blocks:
+        passages = block.passages(steps, text)
+        shortest, longest = block.lengths.min(), block.lengths.max()
+        units = block.vectors / block.lengths[:, None]
+        # A passage can't be closer to an item than to the latent space itself.
+        least = np.minimum(min_cosine * length, part * np.minimum(shortest, length**2 / longest)).astype(np.float32)
+        near = np.flatnonzero(np.linalg.norm(passages, axis=1) >= 0.999 * least)
+        for i in range(0, len(near), 4096):
+            some = near[i : i + 4096]
+            closeness = passages[some] @ units.T
+            p, item = np.nonzero(closeness >= 0.999 * least[some, None])
+            cosine, ratio = closeness[p, item] / length[some[p]], length[some[p]] / block.lengths[item]
+            close = cosine >= np.minimum(min_cosine, part * np.minimum(ratio, 1 / ratio))
+            yield from zip(some[p[close]], block.numbers[item[close]], cosine[close].tolist())
+
+
+def _search(documents, items: pa.Table, weights, schema, min_cosine, min_common, with_answer, answer_words):
     weights = np.append(weights, np.float32(0))
-    texts, answers, used = [], [], []
-    vectors = np.zeros((len(items), N_DIMENSIONS), np.float32)
+    texts, answers, terms = [], [], []
     for name, out in (("text", texts), ("answer", answers)):
-        for row, chunk in chunks(items[name].combine_chunks()):
+        for _, chunk in chunks(items[name].combine_chunks()):
             out += [chunk.words[a:b].tolist() for a, b in zip(chunk.first, chunk.first[1:])]
             if name == "text":
-                terms = _terms(chunk)
-                used.append(terms)
-                for i, (a, b) in enumerate(zip(chunk.first, chunk.first[1:])):
-                    vectors[row + i] = weights[terms[a:b]] @ directions[terms[a:b]]
+                terms += np.split(_terms(chunk), chunk.first[1:-1])
     answers = [answer or text[-answer_words:] for text, answer in zip(texts, answers)]
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    # Only words of the items have a direction; all others share the first, empty row.
-    used = np.unique(np.concatenate(used or [np.empty(0, np.int64)]))
-    row_of = np.zeros(N_TERMS + 1, np.int64)
-    row_of[used] = np.arange(1, len(used) + 1)
-    table = np.vstack([np.zeros((1, N_DIMENSIONS), np.float32), directions[used] * weights[used, None]])
+    blocks = latent_blocks(terms, weights)
+    # An item that is held word for word has at least half its square in one passage, or fills one.
+    part = min(with_answer, 0.5)
     ids = items["item_id"].combine_chunks()
 
     def work(batch, row, chunk):
-        text, start, passages, length = _passages(chunk, table, row_of, weights)
-        # A passage can't be closer to an item than to the latent space itself.
-        near = np.flatnonzero(np.linalg.norm(passages, axis=1) >= min_cosine * np.maximum(length, 1e-9))
+        text, start, steps = _steps(chunk)
+        length = np.maximum(np.sqrt(_over_steps((weights[steps] ** 2).sum(1), text)), 1e-9)
         best: dict = {}
-        for i in range(0, len(near), 4096):
-            some = near[i : i + 4096]
-            cosine = passages[some] @ vectors.T / np.maximum(length[some], 1e-9)[:, None]
-            for p, item in zip(*np.nonzero(cosine >= min_cosine)):
-                passage, wanted = some[p], texts[item]
-                if not wanted:
-                    continue
-                # Wide enough for an item that the passage holds only in part.
-                spare = max(STEP_WORDS, len(wanted) - STEP_WORDS)
-                first = chunk.first[text[passage]]
-                a = max(first, first + start[passage] - spare)
-                b = min(chunk.first[text[passage] + 1], first + start[passage] + PASSAGE_STEPS * STEP_WORDS + spare)
-                words = chunk.words[a:b].tolist()
-                common = common_subsequence(wanted, words) / len(wanted)
-                if common < with_answer:
-                    continue
-                answer = answers[item]
-                has = any(words[j : j + len(answer)] == answer for j in range(len(words) - len(answer) + 1))
-                if common >= min_common or has:
-                    key, value = (text[passage], item), (common, float(cosine[p, item]), int(a - first), has)
-                    best[key] = max(best.get(key, value), value)
+        for passage, item, cosine in _candidates(blocks, steps, text, length, min_cosine, part):
+            wanted = texts[item]
+            # Wide enough for an item that the passage holds only in part.
+            spare = max(STEP_WORDS, len(wanted) - STEP_WORDS)
+            first = chunk.first[text[passage]]
+            a = max(first, first + start[passage] - spare)
+            b = min(chunk.first[text[passage] + 1], first + start[passage] + PASSAGE_STEPS * STEP_WORDS + spare)
+            words = chunk.words[a:b].tolist()
+            common = common_subsequence(wanted, words) / len(wanted)
+            if common < with_answer:
+                continue
+            answer = answers[item]
+            has = any(words[j : j + len(answer)] == answer for j in range(len(words) - len(answer) + 1))
+            if common >= min_common or has:
+                key, value = (text[passage], item), (common, cosine, int(a - first), has)
+                best[key] = max(best.get(key, value), value)
         if not best:
             return None
         at, item = (np.array(x) for x in zip(*best))
