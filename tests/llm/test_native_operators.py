@@ -122,3 +122,28 @@ def test_quotations_rebuild_conversations(spark):
         8: (1, 3, 3, ""),
     }
     assert link_quotations(messages.limit(0)).count() == 0
+
+
+def test_quotations_tell_equal_messages_apart(spark):
+    # Messages made up for the test: a conversation and its copy, then answers that only their quotations tell apart.
+    talk = ["Hi!", "> Hi!\nHello.", "> Hello.\n>> Hi!\nBye."]
+    texts = {start + i: text for start in (1, 11) for i, text in enumerate(talk)} | {
+        20: "Milk?",
+        21: "Tea?",
+        22: "Coffee?",
+        23: "> Tea?\nYes.",
+        24: "> Coffee?\nYes.",
+        25: "> Yes.\n>> Tea?\nGood.",
+        26: "> Yes.\n>> Milk?\nThe answer is lost.",
+        27: "> Yes.\n>> Cof\nThe question is cut.",
+    }
+    parents = {1: None, 2: 1, 3: 2, 11: None, 12: 11, 13: 12, 20: None, 21: None, 22: None, 23: 21, 24: 22, 25: 23, 26: 20, 27: 24}
+    messages = spark.createDataFrame(list(texts.items()), "message_id long, text string")
+    assert {r.message_id: r.parent_id for r in link_quotations(messages).collect()} == parents
+
+
+def test_common_messages_are_found_across_ranges(spark):
+    # Messages made up for the test: every second one answers the same greeting before it.
+    text = F.when(F.col("id") % 2 == 0, F.lit("Hi!")).otherwise(F.concat(F.lit("> Hi!\nHello "), "id"))
+    rows = link_quotations(spark.range(3000).select(F.col("id").alias("message_id"), text.alias("text"))).collect()
+    assert {r.message_id: r.parent_id for r in rows} == {i: i - 1 if i % 2 else None for i in range(3000)}
