@@ -134,6 +134,14 @@ def test_near_duplicates_match_all_pairs(spark, odd_documents, no_documents):
     assert group_near_duplicates(no_documents).count() == 0
 
 
+def test_no_link_between_short_documents_is_lost(spark):
+    # Each second document adds a word to the one before it, so they share four of five word pairs.
+    base = [" ".join(f"s{i}w{j}" for j in range(5)) for i in range(600)]
+    rows = [row for i, text in enumerate(base) for row in ((2 * i, text), (2 * i + 1, text + " more"))]
+    groups = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=2, percent=80)
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {i: i - i % 2 for i in range(1200)}
+
+
 def test_leaks_are_found_in_any_case_and_paraphrased(spark, odd_documents, no_documents):
     item = "the quick brown fox meets a lazy dog near an old mill while seven ducks sleep under blue stars"
     looser = "the brown fox sees some dog near this mill while many ducks rest there sleep under blue stars"

@@ -16,6 +16,8 @@ everything in the bucket, so no link between groups is lost.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,8 +31,10 @@ N_MINIMA = 256
 BAND_ROWS = 6
 #: Bands of six find two sets of similarity 0.8 but once in about 350,000 times.
 N_BANDS = N_MINIMA // BAND_ROWS
-#: 3.5 standard deviations of the estimate at similarity 0.8.
-ESTIMATE_MARGIN = 0.105
+#: Standard deviations that an estimate may lie too low; five lose fewer links than the bands do.
+ESTIMATE_MARGIN = 5
+#: Two documents with this many shingles in all need no estimate, as the parities tell enough.
+SMALL_SETS = 128
 _PLANES = [f"bits{i}" for i in range(2 * N_MINIMA // 64)]
 N_PARITIES = 1024
 _PARITIES = [f"odd{i}" for i in range(N_PARITIES // 64)]
@@ -78,7 +82,8 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
         rows = minima[: N_BANDS * BAND_ROWS].astype(np.uint64).reshape(N_BANDS, BAND_ROWS, -1)
         bands = _band_keys(rows)
         offsets = np.append(0, np.cumsum(np.where(sizes > 0, N_BANDS, 0))).astype(np.int32)
-        planes, odd = _pack_bits(minima), _pack_parities(text, keys, chunk.size)
+        # Hashed again, as the low bits of a minimum come from the same low bits of a shingle under every seed.
+        planes, odd = _pack_bits(mix(minima ^ _SEEDS[:, None])), _pack_parities(text, keys, chunk.size)
         return {
             "doc_id": batch.column(0).slice(row, chunk.size),
             "n_shingles": sizes,
@@ -104,9 +109,8 @@ def _band_keys(rows: np.ndarray) -> np.ndarray:
 
 
 def _pack_bits(minima: np.ndarray) -> np.ndarray:
-    """The lowest and second-lowest bits of all minima, 64 to an integer; one column per text."""
-    # The top bits of a minimum are small by selection, the low ones are even.
-    planes = [np.packbits(((minima >> np.uint32(bit)) & np.uint32(1)).astype(np.uint8), axis=0) for bit in (0, 1)]
+    """The lowest and second-lowest bits of all hashed minima, 64 to an integer; one column per text."""
+    planes = [np.packbits(((minima >> np.uint64(bit)) & np.uint64(1)).astype(np.uint8), axis=0) for bit in (0, 1)]
     return np.stack([np.ascontiguousarray(p.T).view(np.int64) for p in planes], 0).transpose(0, 2, 1).reshape(len(_PLANES), -1)
 
 
@@ -137,8 +141,10 @@ def may_link(a: str, b: str, percent: int) -> Column:
     """Whether the sketches of two documents allow ``percent`` similarity."""
     differ = [F.bit_count(F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))) for name in _PARITIES]
     sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    agree = 0.25 + 0.75 * percent / 100
+    margin = ESTIMATE_MARGIN * math.sqrt(agree * (1 - agree) / N_MINIMA) / 0.75
     return (sum(differ[1:], differ[0]) * (100 + percent) <= sizes * (100 - percent)) & (
-        estimated_similarity(a, b) >= percent / 100 - ESTIMATE_MARGIN
+        (sizes <= SMALL_SETS) | (estimated_similarity(a, b) >= percent / 100 - margin)
     )
 
 
