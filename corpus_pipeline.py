@@ -35,8 +35,17 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
-    return _without(docs, group_near_duplicates(docs, words=5, percent=80).where(~F.col("kept")))
+    """Keep one document of each group that shares 80% of its five-word shingles.
+
+    Rows are told apart by a number of their own, as ids may repeat or be
+    missing. The row with the smallest id stays.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    numbered = rows.select(F.col("_row").alias("doc_id"), "text")
+    groups = group_near_duplicates(numbered, words=5, percent=80).select(F.col("doc_id").alias("_row"), "component_id")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(smallest.alias("row"))
+    return rows.join(kept.select("row._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

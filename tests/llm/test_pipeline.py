@@ -18,3 +18,12 @@ def test_every_stage_returns_documents(spark, small_dir):
         docs = spark.read.parquet(path)
         assert name == "source mix" or n // 3 < docs.count() <= n, name
     assert docs.where("taken > size").isEmpty()
+
+
+def test_one_copy_stays_whatever_the_ids(spark):
+    # Texts made up for the test.
+    one, two = (" ".join(f"{x}{i}" for i in range(30)) for x in "ab")
+    rows = [(3, one), (3, one), (None, one), (5, one), (None, two), (None, two), (None, ""), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(3, one), (None, two), (None, ""), (7, None)], key=str)
