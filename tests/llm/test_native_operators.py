@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tripscope.llm.labelled import sample_documents
 from tripscope.llm.mixing import in_mix_order, mix_documents
 from tripscope.llm.quotations import link_quotations
 from tripscope.llm.secrets import ASSIGN, HEX, describe_spans, find_secrets, redact_secrets, trigram_query
@@ -43,6 +44,14 @@ def test_mix_reaches_each_target(odd_documents, no_documents):
     assert mix_documents(no_documents).count() == 0
 
 
+def test_rows_without_an_id_spread_like_others(spark):
+    ids = F.when(F.col("id") % 2 == 0, F.col("id")).alias("doc_id")
+    documents = spark.range(2000).select(ids, F.concat(F.lit("text "), "id").alias("text"), F.lit("a").alias("source"))
+    assert sample_documents(documents, 200).count() < 400
+    order = [r.doc_id is None for r in mix_documents(documents).orderBy("finish_time").collect()]
+    assert sum(a != b for a, b in zip(order, order[1:])) > 800
+
+
 def test_secrets_are_found_where_they_stand(spark, odd_documents, no_documents):
     # Credentials made up for the test.
     key, digits = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2

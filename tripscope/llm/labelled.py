@@ -16,8 +16,8 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(True))
 
 
-def _share(key: Column, part: float) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(_PARTS)) < int(part * _PARTS)
+def _share(part: float, *key: str) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(_PARTS)) < int(part * _PARTS)
 
 
 def sample_labelled(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -29,11 +29,14 @@ def sample_labelled(documents: DataFrame, labels: DataFrame, limit: int) -> Data
     """
     labels = labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
     part = min(1.0, limit / max(labels.count(), 1))
-    drawn = labels.where(_share(F.col("doc_id"), part)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    return documents.select("doc_id", "text").where(_share(F.col("doc_id"), part)).join(drawn, "doc_id")
+    drawn = labels.where(_share(part, "doc_id")).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    return documents.select("doc_id", "text").where(_share(part, "doc_id")).join(drawn, "doc_id")
 
 
 def sample_documents(documents: DataFrame, limit: int) -> DataFrame:
-    """About ``limit`` documents drawn by the hash of their id, or all if there are fewer."""
+    """About ``limit`` documents drawn by hash, or all if there are fewer.
+
+    The hash covers the text too, so that rows without an id are not drawn together.
+    """
     part = min(1.0, limit / max(documents.count(), 1))
-    return documents.select("doc_id", "text").where(_share(F.col("doc_id"), part))
+    return documents.select("doc_id", "text").where(_share(part, "doc_id", "text"))

@@ -69,7 +69,8 @@ def mix_documents(
     """
     bits = max(0, math.ceil(math.log2(max(documents.count(), 1) / QUEUE_ROWS)))
     names = [c for c in documents.columns if c not in ("size", "source_size", "target", "taken", "finish_time")]
-    order = F.xxhash64(F.col("doc_id").cast("string"), F.lit("mix"))
+    # With the text, rows without an id spread over the ranges like all others.
+    order = F.xxhash64(F.col("doc_id").cast("string"), F.lit("mix"), "text")
     queued = documents.select(
         *names,
         count_words(F.col("text")).alias("size"),
