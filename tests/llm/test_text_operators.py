@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from tripscope.llm import queries
 from tripscope.llm.decontamination import common_subsequence, find_leaks
 from tripscope.llm.language_model import fit_language_model, score_texts
 from tripscope.llm.near_duplicates import group_near_duplicates
@@ -53,6 +54,16 @@ def test_quality_rules_reject_what_is_unlike_trusted_texts(spark):
     assert kept == {i for i, _ in good}
 
 
+def test_quality_rules_trust_all_good_documents(spark, tmp_path, monkeypatch):
+    ids = spark.range(60_000).withColumnRenamed("id", "doc_id")
+    ids.withColumn("text", F.lit("a b c d")).write.parquet(f"{tmp_path}/documents.parquet")
+    ids.withColumn("quality", (F.col("doc_id") > 0).cast("int")).write.parquet(f"{tmp_path}/labels.parquet")
+    trusted = []
+    monkeypatch.setattr(queries, "log_ratios", lambda good, all: trusted.append(good.count()) or log_ratios(good, all))
+    queries.document_rules(spark, str(tmp_path))
+    assert trusted == [59_999]
+
+
 def test_quality_classifier_separates_unseen_documents(spark, odd_documents, no_documents):
     rows = [(i, " ".join(f"plain{(i * j) % 97}" for j in range(40)), 1) for i in range(300)]
     rows += [(1000 + i, " ".join(f"JUNK{(i * j) % 97}!!" for j in range(40)), 0) for i in range(100)]

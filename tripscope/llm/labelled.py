@@ -1,4 +1,4 @@
-"""Draw bounded samples of labelled and unlabelled documents for fitting."""
+"""Pick labelled and unlabelled documents for fitting."""
 
 from __future__ import annotations
 
@@ -33,6 +33,12 @@ def sample_labelled(documents: DataFrame, labels: DataFrame, limit: int) -> Data
     return documents.select("doc_id", "text").where(_share(part, "doc_id")).join(drawn, "doc_id")
 
 
+def with_good_label(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """All documents with the ``quality`` label 1. An id with several labels takes the lowest."""
+    lowest = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    return documents.select("doc_id", "text").join(lowest.where("quality = 1"), "doc_id", "left_semi")
+
+
 def sample_documents(documents: DataFrame, limit: int) -> DataFrame:
     """About ``limit`` documents drawn by hash, or all if there are fewer.
 

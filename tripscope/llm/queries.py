@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.llm.decontamination import find_leaks
-from tripscope.llm.labelled import in_fold, sample_labelled
+from tripscope.llm.labelled import in_fold, with_good_label
 from tripscope.llm.language_model import fit_language_model, score_texts
 from tripscope.llm.mixing import mix_documents
 from tripscope.llm.near_duplicates import group_near_duplicates
@@ -32,8 +32,6 @@ URL_RULES = [
 ]
 #: Score from which a document counts as good.
 GOOD_QUALITY = 0.3
-#: Most labelled documents from which the trusted trigram counts are taken.
-TRUSTED_DOCUMENTS = 50_000
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,7 +50,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text measures of every document, and whether the quality rules keep it."""
     documents = _table(spark, data_dir, "documents")
-    trusted = sample_labelled(documents, _table(spark, data_dir, "labels"), TRUSTED_DOCUMENTS).where("quality = 1")
+    trusted = with_good_label(documents, _table(spark, data_dir, "labels"))
     return score_documents(documents, log_ratios(trusted, documents))
 
 
