@@ -18,6 +18,7 @@ from tripscope.llm.near_duplicates import group_near_duplicates
 from tripscope.llm.quality_classifier import fit_quality_model, score_quality
 from tripscope.llm.quality_rules import log_ratios, score_documents
 from tripscope.llm.secrets import BASE_RULES, describe_spans, find_secrets
+from tripscope.llm.sharding import assign_shards
 from tripscope.llm.substring_dedup import remove_repeats
 from tripscope.llm.url_rules import judge_urls
 from tripscope.session import table_path
@@ -105,3 +106,13 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether host and path rules allow or block every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(_table(spark, data_dir, "pages"), rules)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes, equal texts together."""
+    documents = _table(spark, data_dir, "documents")
+    checksum = F.crc32(F.coalesce("text", F.lit("")))
+    placed = assign_shards(documents.select("doc_id", "text", checksum.alias("text_crc32")))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
