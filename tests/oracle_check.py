@@ -72,11 +72,21 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, rel: float = 1e-9) -> in
     """Assert that ``spark_df`` and ``sql`` give the same columns and rows."""
     names, expected = duckdb_rows(data_dir, sql)
     assert spark_df.columns == names, f"columns differ: {spark_df.columns} vs {names}"
-    got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
+    return _compare(spark_df.collect(), expected, rel)
+
+
+def assert_equal_rows(one, other, rel: float = 1e-9) -> int:
+    """Assert that two Spark tables hold the same columns and rows."""
+    assert one.columns == other.columns, f"columns differ: {one.columns} vs {other.columns}"
+    return _compare(one.collect(), other.collect(), rel)
+
+
+def _compare(found, expected, rel: float) -> int:
+    got = [tuple(_norm(v) for v in r) for r in found]
     want = [tuple(_norm(v) for v in r) for r in expected]
-    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs duckdb {len(want)}"
+    assert len(got) == len(want), f"row counts differ: got {len(got)}, expected {len(want)}"
     got.sort(key=_sort_key)
     want.sort(key=_sort_key)
     for g, w in zip(got, want):
-        assert _close(g, w, rel), f"row differs:\n spark  {g}\n duckdb {w}"
+        assert _close(g, w, rel), f"row differs:\n got      {g}\n expected {w}"
     return len(got)

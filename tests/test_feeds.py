@@ -6,6 +6,7 @@ from __future__ import annotations
 import csv
 import datetime
 import decimal
+import glob
 import os
 import re
 from collections import Counter
@@ -18,6 +19,7 @@ from tripscope.operators import feeds
 from tripscope.plans import feeds as feed_jobs
 from tripscope.sources.feeds import read_fare_feed, read_feed_files, read_trip_feed
 from tripscope.sources.tables import read_trip_table
+from tripscope.sources.versions import newest_version
 
 TRIP_TYPES = ["long", "long", "str", "int", "str", "ts", "ts", "int", "int", "dec", "dbl", "dbl", "dbl", "dbl"]
 FARE_TYPES = ["long", "long", "str", "ts", "str", "dec", "dec", "dec", "dec", "dec", "dec"]
@@ -178,46 +180,67 @@ def test_quoted_and_padded_fields(spark):
     assert (rows[3].source_year, rows[3].source_month) == (2013, 5)
 
 
+def _rows(trips):
+    return Counter(tuple(r) for r in trips.collect())
+
+
 def test_ingest_replaces_only_delivered_months(spark, small_dir, scratch):
     table = os.path.join(scratch, "ingest-small")
-    seed = read_trip_table(spark, os.path.join(small_dir, "trips.parquet"))
+    base = read_trip_table(spark, os.path.join(small_dir, "trips.parquet"))
     tl = feed_jobs.trip_lines(spark, small_dir)
     fl = feed_jobs.fare_lines(spark, small_dir)
-    months = feed_jobs.ingest_feeds(spark, tl, fl, table, seed=seed)
+    months = feed_jobs.ingest_feeds(spark, tl, fl, table)
     joined = feeds.join_trip_fares(feeds.parse_trip_feed(tl), feeds.parse_fare_feed(fl))
     delivered = F.lit(False)
     for y, m in months:
         delivered = delivered | ((F.col("source_year") == y) & (F.col("source_month") == m))
-    undelivered = seed.filter(~delivered).count()
-    after = read_trip_table(spark, table)
-    assert after.count() == undelivered + joined.count()
+    before = _rows(base.filter(~delivered)) + _rows(joined)
+    assert _rows(feed_jobs.ingested_trips(spark, table, base)) == before
 
     # Again on the same files: the same table.
-    before = Counter(tuple(r) for r in after.collect())
-    feed_jobs.ingest_feeds(spark, tl, fl, table, seed=seed)
-    assert Counter(tuple(r) for r in read_trip_table(spark, table).collect()) == before
+    feed_jobs.ingest_feeds(spark, tl, fl, table)
+    assert _rows(feed_jobs.ingested_trips(spark, table, base)) == before
 
     # One month alone: the other months are unchanged and that month holds its new rows.
     one = tl.filter(F.col("file_name").startswith("trip_data_2013_03_"))
     feed_jobs.ingest_feeds(spark, one, fl, table)
-    again = Counter(tuple(r) for r in read_trip_table(spark, table).collect())
-    assert again == before
+    assert _rows(feed_jobs.ingested_trips(spark, table, base)) == before
+    newest = newest_version(spark, table)
+    assert {os.path.basename(p) for p in glob.glob(f"{newest}/*/*")} == {"source_month=3"}
 
 
 def test_ingest_empties_a_delivered_month_without_rows(spark, small_dir, scratch):
     table = os.path.join(scratch, "ingest-empty")
-    seed = read_trip_table(spark, os.path.join(small_dir, "trips.parquet"))
     tl = feed_jobs.trip_lines(spark, small_dir)
     fl = feed_jobs.fare_lines(spark, small_dir)
-    feed_jobs.ingest_feeds(spark, tl, fl, table, seed=seed)
+    feed_jobs.ingest_feeds(spark, tl, fl, table)
     # A re-delivered May file with a header only: May must end up empty.
     header_only = tl.filter((F.col("file_name").startswith("trip_data_2013_05_")) & (F.col("line_no") == 1))
     feed_jobs.ingest_feeds(spark, header_only, fl, table)
-    after = read_trip_table(spark, table)
+    after = feed_jobs.ingested_trips(spark, table, read_trip_table(spark, os.path.join(small_dir, "trips.parquet")))
     assert after.filter((F.col("source_year") == 2013) & (F.col("source_month") == 5)).count() == 0
     assert after.filter((F.col("source_year") == 2013) & (F.col("source_month") == 4)).count() > 0
 
 
+@pytest.mark.parametrize("stopped_at", ["write_trip_table", "publish_version"])
+def test_a_stopped_ingest_changes_nothing(spark, small_dir, scratch, monkeypatch, stopped_at):
+    table = os.path.join(scratch, f"ingest-stopped-{stopped_at}")
+    work = getattr(feed_jobs, stopped_at)
+
+    def stopped(*args, **options):
+        if stopped_at == "write_trip_table":
+            work(args[0].where("source_month < 4"), *args[1:], **options)
+        raise KeyboardInterrupt
+
+    before = _rows(feed_jobs.current_trips(spark, small_dir, table))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(feed_jobs, stopped_at, stopped)
+        feed_jobs.ingest_monthly_feeds(spark, small_dir, table)
+    assert _rows(feed_jobs.current_trips(spark, small_dir, table)) == before
+    feed_jobs.ingest_monthly_feeds(spark, small_dir, table)
+    assert_same_rows(feed_jobs.current_trips(spark, small_dir, table), small_dir, feeds.INGEST_MONTHLY_FEEDS_SQL)
+
+
 def _write_feed_files(lines_df, folder):
     """Write each file of a lines table back out as a raw CSV file."""
     os.makedirs(folder, exist_ok=True)
@@ -249,7 +272,7 @@ def test_raw_feed_files_parse_like_the_lines_table(spark, small_dir, scratch):
     months = feed_jobs.ingest_feed_files(spark, trip_dir, fare_dir, table)
     assert months == feed_jobs.delivered_months(tl)
     joined = feeds.join_trip_fares(feeds.parse_trip_feed(tl), feeds.parse_fare_feed(fl))
-    assert read_trip_table(spark, table).count() == joined.count()
+    assert feed_jobs.ingested_trips(spark, table).count() == joined.count()
 
 
 def test_named_feed_readers(spark, small_dir, scratch):

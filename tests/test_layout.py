@@ -19,12 +19,12 @@ def _month_folders(root):
     )
 
 
-def test_ingested_table_is_partitioned_by_source_month(spark, small_dir, scratch):
+def test_ingested_months_are_partitioned_by_source_month(spark, small_dir, scratch):
     table = os.path.join(scratch, "layout-ingest")
-    after = feed_jobs.ingest_monthly_feeds(spark, small_dir, table)
-    folders = _month_folders(table)
-    months = {(r.source_year, r.source_month) for r in after.select("source_year", "source_month").distinct().collect()}
-    assert folders == sorted(f"source_year={y}/source_month={m}" for y, m in months)
+    feed_jobs.ingest_monthly_feeds(spark, small_dir, table)
+    delivered = feed_jobs.delivered_months(feed_jobs.trip_lines(spark, small_dir))
+    folders = _month_folders(newest_version(spark, table))
+    assert folders == sorted(f"source_year={y}/source_month={m}" for y, m in delivered)
 
 
 def test_enriched_table_is_partitioned_by_source_month(spark, small_dir):

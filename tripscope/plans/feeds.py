@@ -7,16 +7,22 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.operators import feeds
-from tripscope.schema import PARTITION_COLUMNS, TRIP_COLUMNS
+from tripscope.schema import PARTITION_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 from tripscope.session import output_path, source_tag, table_path
 from tripscope.sources.feeds import read_feed_files
 from tripscope.sources.tables import read_trip_table, write_trip_table
+from tripscope.sources.versions import (
+    in_months,
+    month_versions,
+    new_version,
+    publish_version,
+    published_versions,
+    read_months,
+)
 
 
 def trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,82 +69,73 @@ def delivered_months(lines: DataFrame) -> list[tuple[int, int]]:
     return sorted((r["y"], r["m"]) for r in months)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
-
-
 def ingest_feeds(
-    spark: SparkSession,
-    trip_feed_lines: DataFrame,
-    fare_feed_lines: DataFrame,
-    table: str,
-    seed: DataFrame | None = None,
+    spark: SparkSession, trip_feed_lines: DataFrame, fare_feed_lines: DataFrame, table: str
 ) -> list[tuple[int, int]]:
     """Parse and join the delivered feed files and replace exactly their
-    source months in the partitioned trip table at ``table``.
+    source months in the trip table at ``table``.
 
-    Rows of every other month are never rewritten. A delivered month keeps
-    only the new joined rows, even when there are none. The write is a
-    dynamic partition overwrite: files are staged and swapped in at commit,
-    so a run that stops midway leaves the old months in place and running it
-    again gives the same table. ``seed`` (used when ``table`` does not exist
-    yet) supplies the rows of the months that were not delivered.
+    The new rows are written to a folder of their own, partitioned by source
+    year and month, and then published with the delivered months in one step.
+    A run that stops earlier changes nothing, and running it again gives the
+    same table. Other months are neither written nor copied. A delivered month
+    keeps only the new joined rows, even when there are none.
 
     Returns the delivered (year, month) pairs.
     """
     months = delivered_months(trip_feed_lines)
-    joined = feeds.join_trip_fares(feeds.parse_trip_feed(trip_feed_lines), feeds.parse_fare_feed(fare_feed_lines))
-    month_key = F.struct(*[F.col(c) for c in PARTITION_COLUMNS])
-    delivered = F.array(*[F.struct(F.lit(y).alias("source_year"), F.lit(m).alias("source_month")) for y, m in months])
-    # Parsed and joined once: the rows are written and their months listed.
-    joined = joined.filter(F.array_contains(delivered, month_key)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if not _table_exists(spark, table):
-            rows = joined if seed is None else seed.filter(~F.array_contains(delivered, month_key)).select(
-                *TRIP_COLUMNS
-            ).unionByName(joined)
-            write_trip_table(rows, table, replace="all")
-            return months
-        write_trip_table(joined, table, replace="months")
-        written = {(r[0], r[1]) for r in joined.select(*PARTITION_COLUMNS).distinct().collect()}
-    finally:
-        joined.unpersist()
-    # Delivered months that produced no joined row must still lose their old rows.
-    empty = spark.createDataFrame([], read_trip_table(spark, table).drop(*PARTITION_COLUMNS).schema)
-    for y, m in months:
-        if (y, m) not in written:
-            empty.write.mode("overwrite").parquet(f"{table}/source_year={y}/source_month={m}")
+    version = new_version(table)
+    trips, fares = feeds.parse_trip_feed(trip_feed_lines), feeds.parse_fare_feed(fare_feed_lines)
+    write_trip_table(feeds.join_trip_fares(trips, fares), version, replace="all")
+    if months:
+        publish_version(spark, table, version, months)
     return months
 
 
+def ingested_trips(
+    spark: SparkSession, table: str, base: DataFrame | None = None, versions: dict[tuple[int, int], str] | None = None
+) -> DataFrame:
+    """The trip table at ``table``: its ingested months, and all other months of ``base``.
+
+    ``versions`` names the folder of each ingested month, to read the table as
+    it was then; the default is its present state.
+    """
+    if versions is None:
+        versions = month_versions(published_versions(spark, table))
+    ingested = read_months(spark, versions, TRIP_SCHEMA, PARTITION_COLUMNS)
+    if base is None:
+        return ingested
+    return base.where(~in_months(*PARTITION_COLUMNS, versions)).select(*TRIP_COLUMNS).unionAll(ingested)
+
+
 def ingest_feed_files(
     spark: SparkSession,
     trip_files: str | list[str],
     fare_files: str | list[str],
     table: str,
 ) -> list[tuple[int, int]]:
-    """Ingest raw ``trip_data_*`` and ``trip_fare_*`` CSV files into the
-    partitioned trip table at ``table``, replacing exactly their months."""
+    """Ingest raw ``trip_data_*`` and ``trip_fare_*`` CSV files into the trip
+    table at ``table``, replacing exactly their months."""
     return ingest_feeds(spark, read_feed_files(spark, trip_files), read_feed_files(spark, fare_files), table)
 
 
 def stored_trip_table(spark: SparkSession, data_dir: str) -> str:
-    """Where the partitioned trip table kept for ``data_dir`` lives."""
+    """Where the ingested months of ``data_dir`` are kept."""
     return output_path(spark, "trip_table", source_tag(data_dir))
 
 
+def current_trips(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The trips of ``data_dir`` with the months that were ingested since."""
+    base = read_trip_table(spark, table_path(data_dir, "trips"))
+    return ingested_trips(spark, table or stored_trip_table(spark, data_dir), base)
+
+
 def ingest_monthly_feeds(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Ingest the feed files of ``data_dir`` into the partitioned trip table and
-    return that table after the ingest.
+    """Ingest the feed files of ``data_dir`` and return the trip table after the ingest.
 
-    The table starts as the stored ``trips`` of ``data_dir``; only the source
-    months named by a trip file are replaced.
+    The source months named by a trip file are replaced; all others are those
+    of the stored ``trips``, which stay where they are.
     """
     target = table or stored_trip_table(spark, data_dir)
-    seed = read_trip_table(spark, table_path(data_dir, "trips"))
-    ingest_feeds(spark, trip_lines(spark, data_dir), fare_lines(spark, data_dir), target, seed=seed)
-    return read_trip_table(spark, target)
+    ingest_feeds(spark, trip_lines(spark, data_dir), fare_lines(spark, data_dir), target)
+    return current_trips(spark, data_dir, target)

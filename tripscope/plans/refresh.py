@@ -1,200 +1,272 @@
-"""Monthly ingest followed by a refresh of the reports it affects.
-
-The month-grained reports are stored as Parquet tables partitioned by pickup
-``year`` and ``month`` under ``<output dir>/monthly_reports/<input tag>``.
-A pickup month's rows depend only on trips picked up in that month, so after
-an ingest only the affected pickup months are recomputed and swapped in
-(dynamic partition overwrite); every other month of every report is left as
-it was. The affected months are those of the rows the ingest removed and of
-the rows it added.
-
-Pickups fall at most a few hours outside their feed file's month, so the
-trips of pickup month M are read from source months M-1, M and M+1 only,
-which prunes the trip table's folders to three months per affected month.
+"""Stored reports that follow the monthly ingest.
+
+``REPORTS`` says for each stored report what it is made from, and so what an
+ingest changes in it:
+
+* Monthly reports have rows per pickup year and month. Only the months that
+  lost or gained trips are computed again.
+* Rolled-up reports pool the months of a monthly report. They are summed up again
+  from the stored one, not from the trips.
+* The others need all trips, or all trips with their zones. Zones are assigned
+  to new source months only.
+
+A refresh compares the months of the trip table with those that the stored reports
+were made from, as their record says. So it also makes up for earlier ingests whose
+refresh was stopped or never ran. All reports of a refresh are published in one
+step: readers see either the old ones or the new ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.operators import earnings, payments, profiles, surcharge, tips, volume
+from tripscope.functions.calendar import calendar_columns, date_of
+from tripscope.functions.measures import decimal_mean
+from tripscope.operators import approx, earnings, payments, profiles, speed, surcharge, tips, volume
+from tripscope.operators import zones as zone_operators
 from tripscope.plans import feeds as feed_jobs
+from tripscope.plans import zones as zone_jobs
+from tripscope.schema import PARTITION_COLUMNS
 from tripscope.session import output_path, source_tag, table_path
-from tripscope.sources.reports import write_report
 from tripscope.sources.tables import read_trip_table
+from tripscope.sources.versions import (
+    Month,
+    in_months,
+    month_versions,
+    new_version,
+    publish_version,
+    published_versions,
+    read_months,
+)
 
-# Reports whose rows are keyed by pickup year and month.
-MONTHLY_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "trips_by_date_hour": volume.trips_by_date_hour,
-    "trips_by_year_month": volume.trips_by_year_month,
-    "trips_by_day_of_year": volume.trips_by_day_of_year,
-    "trips_by_distance_band": volume.trips_by_distance_band,
-    "trips_by_driver_month": volume.trips_by_driver_month,
-    "payment_trips_by_month": payments.payment_trips_by_month,
-    "payment_amount_by_month": payments.payment_amount_by_month,
-    "disputes_by_month": payments.disputes_by_month,
-    "disputed_amount_by_month": payments.disputed_amount_by_month,
-    "driver_earnings_by_month": earnings.driver_earnings_by_month,
-    "mean_earnings_by_month": earnings.mean_earnings_by_month,
-    "surcharge_by_date_hour": surcharge.surcharge_by_date_hour,
-    "surcharge_by_year_month": surcharge.surcharge_by_year_month,
-    "tip_trend_by_month": tips.tip_trend_by_month,
-    "monthly_kpi_summary": profiles.monthly_kpi_summary,
-    "driver_month_profile": profiles.driver_month_profile,
-}
+TRIPS, ZONED_TRIPS = "trips", "zoned trips"
+PARALLEL_REPORTS = 4
+_REFRESHED = "report string, months_refreshed bigint, rows_written bigint"
+
+
+@dataclass(frozen=True)
+class StoredReport:
+    """``build`` makes the report from ``source``: the trips, the zoned trips or a monthly report."""
+
+    build: Callable[[DataFrame], DataFrame]
+    source: str = TRIPS
+    monthly: bool = False
+
+
+def _monthly(build: Callable[[DataFrame], DataFrame]) -> StoredReport:
+    return StoredReport(build, monthly=True)
 
-# Reports pooled over years, rolled up from a stored date-hour report:
-# name -> (date-hour report, measure, grain).
-POOLED_REPORTS: dict[str, tuple[str, str, str]] = {
-    "trips_by_week": ("trips_by_date_hour", "trips", "week"),
-    "trips_by_hour": ("trips_by_date_hour", "trips", "hour"),
-    "trips_by_day": ("trips_by_date_hour", "trips", "day"),
-    "trips_by_month": ("trips_by_date_hour", "trips", "month"),
-    "trips_by_year": ("trips_by_date_hour", "trips", "year"),
-    "surcharge_by_week": ("surcharge_by_date_hour", "surcharge", "week"),
-    "surcharge_by_year": ("surcharge_by_date_hour", "surcharge", "year"),
+
+def _summed(source: str, measure: str, *keys: str) -> StoredReport:
+    """Sum a measure of a monthly report over ``keys``; ``week`` and ``week_year`` follow from its dates."""
+
+    def build(rows: DataFrame) -> DataFrame:
+        if "week" in keys:
+            day = date_of(F.col("year"), F.col("month"), F.col("day"))
+            rows = rows.withColumn("pickup_ts", day).select(
+                "*", *calendar_columns([k for k in keys if k in ("week", "week_year")])
+            )
+        kind = rows.schema[measure].dataType
+        return rows.groupBy(*keys).agg(F.sum(measure).cast(kind).alias(measure))
+
+    return StoredReport(build, source)
+
+
+def _mean_earnings(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    def build(monthly: DataFrame) -> DataFrame:
+        per_driver = monthly.groupBy(*keys, "driver_id").agg(F.sum("earnings").alias("earnings"))
+        drivers = [] if keys else [F.count(F.lit(1)).alias("drivers")]
+        return per_driver.groupBy(*keys).agg(*drivers, decimal_mean("earnings").alias("mean_earnings"))
+
+    return build
+
+
+REPORTS: dict[str, StoredReport] = {
+    "trips_by_date_hour": _monthly(volume.trips_by_date_hour),
+    "trips_by_year_month": _monthly(volume.trips_by_year_month),
+    "trips_by_day_of_year": _monthly(volume.trips_by_day_of_year),
+    "trips_by_distance_band": _monthly(volume.trips_by_distance_band),
+    "trips_by_driver_month": _monthly(volume.trips_by_driver_month),
+    "trips_by_driver_day": _monthly(volume.trips_by_driver_day),
+    "payment_trips_by_month": _monthly(payments.payment_trips_by_month),
+    "payment_amount_by_month": _monthly(payments.payment_amount_by_month),
+    "disputes_by_month": _monthly(payments.disputes_by_month),
+    "disputed_amount_by_month": _monthly(payments.disputed_amount_by_month),
+    "driver_earnings_by_month": _monthly(earnings.driver_earnings_by_month),
+    "mean_earnings_by_month": _monthly(earnings.mean_earnings_by_month),
+    "speed_by_month": _monthly(speed.speed_by_month),
+    "speeding_trips_by_month": _monthly(speed.speeding_trips_by_month),
+    "surcharge_by_date_hour": _monthly(surcharge.surcharge_by_date_hour),
+    "surcharge_by_year_month": _monthly(surcharge.surcharge_by_year_month),
+    "tip_trend_by_month": _monthly(tips.tip_trend_by_month),
+    "monthly_kpi_summary": _monthly(profiles.monthly_kpi_summary),
+    "driver_month_profile": _monthly(profiles.driver_month_profile),
+    "approx_active_drivers_by_month": _monthly(approx.approx_active_drivers_by_month),
+    "approx_fare_quantiles_by_month": _monthly(approx.approx_fare_quantiles_by_month),
+    "trips_by_week": _summed("trips_by_date_hour", "trips", "week"),
+    "trips_by_hour": _summed("trips_by_date_hour", "trips", "hour"),
+    "trips_by_day": _summed("trips_by_date_hour", "trips", "day"),
+    "trips_by_month": _summed("trips_by_date_hour", "trips", "month"),
+    "trips_by_year": _summed("trips_by_date_hour", "trips", "year"),
+    "trips_by_driver_week": _summed("trips_by_driver_day", "trips", "driver_id", "week_year", "week"),
+    "trips_by_driver_year": _summed("trips_by_driver_month", "trips", "driver_id", "year"),
+    "payment_amount_by_year": _summed("payment_amount_by_month", "amount", "year", "payment_type"),
+    "surcharge_by_week": _summed("surcharge_by_date_hour", "surcharge", "week"),
+    "surcharge_by_day": _summed("surcharge_by_date_hour", "surcharge", "day"),
+    "surcharge_by_year": _summed("surcharge_by_date_hour", "surcharge", "year"),
+    "mean_earnings_by_year": StoredReport(_mean_earnings("year"), "driver_earnings_by_month"),
+    "mean_earnings_overall": StoredReport(_mean_earnings(), "driver_earnings_by_month"),
+    "disputes_by_hour": StoredReport(payments.disputes_by_hour),
+    "disputes_by_year": StoredReport(payments.disputes_by_year),
+    "payment_code_audit": StoredReport(payments.payment_code_audit),
+    "speed_by_hour": StoredReport(speed.speed_by_hour),
+    "speed_histogram": StoredReport(speed.speed_histogram),
+    "speeding_trips": StoredReport(speed.speeding_trips),
+    "approx_speed_quantiles_by_hour": StoredReport(approx.approx_speed_quantiles_by_hour),
+    "surcharge_share": StoredReport(surcharge.surcharge_share),
+    "passengers_by_hour": StoredReport(surcharge.passengers_by_hour),
+    "passengers_by_day": StoredReport(surcharge.passengers_by_day),
+    "passengers_by_month": StoredReport(surcharge.passengers_by_month),
+    "passengers_by_year": StoredReport(surcharge.passengers_by_year),
+    "tips_by_day_hour": StoredReport(tips.tips_by_day_hour),
+    "tips_by_driver": StoredReport(tips.tips_by_driver),
+    "tips_by_day": StoredReport(tips.tips_by_day),
+    "tips_by_hour": StoredReport(tips.tips_by_hour),
+    "tip_trend_by_year": StoredReport(tips.tip_trend_by_year),
+    "hourly_profile": StoredReport(profiles.hourly_profile),
+    "time_grain_summary": StoredReport(profiles.time_grain_summary),
+    "quality_profile": StoredReport(profiles.quality_profile),
+    "pickup_neighborhood_summary": StoredReport(zone_operators.pickup_neighborhood_summary, ZONED_TRIPS),
+    "dropoff_neighborhood_summary": StoredReport(zone_operators.dropoff_neighborhood_summary, ZONED_TRIPS),
+    "pickup_borough_summary": StoredReport(zone_operators.pickup_borough_summary, ZONED_TRIPS),
+    "dropoff_borough_summary": StoredReport(zone_operators.dropoff_borough_summary, ZONED_TRIPS),
+    "borough_flows": StoredReport(zone_operators.borough_flows, ZONED_TRIPS),
+    "zone_hourly_pickups": StoredReport(zone_operators.zone_hourly_pickups, ZONED_TRIPS),
+    "zone_speed_summary": StoredReport(zone_operators.zone_speed_summary, ZONED_TRIPS),
 }
 
 
-def pickup_months(trips: DataFrame) -> set[tuple[int, int]]:
-    """Distinct pickup (year, month) of ``trips``; at most one row per month
-    reaches the driver."""
-    rows = trips.select(F.year("pickup_ts").alias("y"), F.month("pickup_ts").alias("m")).distinct().collect()
-    return {(r.y, r.m) for r in rows if r.y is not None}
+def changed_months(before: dict[Month, str], now: dict[Month, str]) -> set[Month]:
+    """The months whose rows lie in another folder than before."""
+    return {m for m in before | now if before.get(m) != now.get(m)}
 
 
-def _in_months(year: F.Column, month: F.Column, months: set[tuple[int, int]]) -> F.Column:
-    cond = F.lit(False)
-    for y, m in sorted(months):
-        cond = cond | ((year == y) & (month == m))
-    return cond
+def months_of(trips: DataFrame, *columns: str) -> set[Month]:
+    """Distinct years and months of some trips, by pickup or by ``columns``; one row a month reaches the driver."""
+    keys = [F.col(c) for c in columns] or [F.year("pickup_ts"), F.month("pickup_ts")]
+    return {tuple(r) for r in trips.select(*keys).distinct().collect() if None not in r}
 
 
-def trips_of_pickup_months(table: DataFrame, months: set[tuple[int, int]]) -> DataFrame:
+def _trips_of_pickup_months(trips: DataFrame, months: set[Month]) -> DataFrame:
     """Trips picked up in ``months``, wherever their feed files put them.
 
     A first scan of the pickup times finds the source months that hold such
     trips, so that the reports read only those.
     """
-    picked_up = table.filter(_in_months(F.year("pickup_ts"), F.month("pickup_ts"), months))
-    sources = {(r.source_year, r.source_month) for r in picked_up.select("source_year", "source_month").distinct().collect()}
-    return picked_up.filter(_in_months(F.col("source_year"), F.col("source_month"), sources))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
-
-
-def refresh_monthly_report(
-    spark: SparkSession,
-    name: str,
-    trips: DataFrame,
-    path: str,
-    months: set[tuple[int, int]] | None,
-) -> tuple[int, int]:
-    """Rewrite the pickup months ``months`` of report ``name`` from ``trips``
-    (which must hold every trip of those months), or the whole report when
-    ``months`` is None. Returns the number of months rewritten and of rows
-    written."""
-    build = MONTHLY_REPORTS[name]
-    rows = build(trips)
-    rows = rows.select(*[c for c in rows.columns if c not in ("year", "month")], "year", "month")
-    kept = rows.persist()
-    try:
-        (
-            kept.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static" if months is None else "dynamic")
-            .partitionBy("year", "month")
-            .parquet(path)
-        )
-        per_month = {(r.year, r.month): r["count"] for r in kept.groupBy("year", "month").count().collect()}
-    finally:
-        kept.unpersist()
-    if months is not None:
-        # Affected months left with no row lose their old rows too.
-        empty = spark.createDataFrame([], kept.drop("year", "month").schema)
-        for y, m in sorted(months - set(per_month)):
-            if _exists(spark, f"{path}/year={y}/month={m}"):
-                empty.write.mode("overwrite").parquet(f"{path}/year={y}/month={m}")
-    return (len(per_month) if months is None else len(months)), sum(per_month.values())
-
-
-def rebuild_pooled_report(spark: SparkSession, reports_root: str, name: str) -> int:
-    """Roll a pooled report up from its stored date-hour report and write it
-    as one CSV file (with header), replacing the previous one."""
-    source, measure, grain = POOLED_REPORTS[name]
-    date_hour = spark.read.parquet(f"{reports_root}/{source}")
-    if grain == "week":
-        key = F.weekofyear(F.make_date("year", "month", "day")).alias("week")
-    else:
-        key = F.col(grain)
-    total = F.sum(measure)
-    if measure == "surcharge":
-        total = total.cast("decimal(22,2)")
-    pooled = date_hour.groupBy(key).agg(total.alias(measure))
-    return write_report(pooled, f"{reports_root}/{name}", order_by=[grain], header=True)
+    picked_up = trips.where(in_months(F.year("pickup_ts"), F.month("pickup_ts"), months))
+    return picked_up.where(in_months(*PARTITION_COLUMNS, months_of(picked_up, *PARTITION_COLUMNS)))
 
 
-def ingest_and_refresh(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Ingest the feed files of ``data_dir`` and refresh the monthly reports.
+def _source(record: Row) -> dict[Month, str]:
+    return {(m.year, m.month): m.version for m in record.source}
+
+
+def _reports_root(spark: SparkSession, data_dir: str) -> str:
+    return output_path(spark, "stored_reports", source_tag(data_dir))
+
+
+def refresh_zoned_trips(spark: SparkSession, data_dir: str, trips: DataFrame, now: dict[Month, str]) -> DataFrame:
+    """All trips with their zones; only source months that changed are assigned again.
+
+    ``now`` names the folder of each ingested month of ``trips``.
+    """
+    root = output_path(spark, "zoned_trips", source_tag(data_dir))
+    records = published_versions(spark, root)
+    changed = changed_months(_source(records[-1]), now) if records else months_of(trips, *PARTITION_COLUMNS)
+    zoned = zone_jobs.with_zones(spark, data_dir, trips)
+    if changed:
+        folder = new_version(root)
+        rows = zone_jobs.with_zones(spark, data_dir, trips.where(in_months(*PARTITION_COLUMNS, changed)))
+        rows.hint("rebalance", *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).parquet(folder)
+        publish_version(spark, root, folder, changed, now)
+        records = published_versions(spark, root)
+    return read_months(spark, month_versions(records), zoned.schema, PARTITION_COLUMNS)
+
+
+def refresh_reports(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Bring all stored reports up to date with the trip table.
 
-    Returns ``(report, months_refreshed, rows_written)``; pooled reports,
-    rebuilt whole from the stored date-hour reports, show 0 months.
+    Returns ``(report, months_refreshed, rows_written)``; a report that pools
+    all months shows 0 months. If no month was ingested since the last refresh,
+    nothing is written and the result is empty. Only ingested months count
+    as changes, not changes to the stored ``trips`` themselves.
     """
-    target = table or feed_jobs.stored_trip_table(spark, data_dir)
-    trip_lines = feed_jobs.trip_lines(spark, data_dir)
-    fare_lines = feed_jobs.fare_lines(spark, data_dir)
-    reports_root = output_path(spark, "monthly_reports", source_tag(data_dir))
-
-    delivered = feed_jobs.delivered_months(trip_lines)
-    if _exists(spark, target):
-        old = read_trip_table(spark, target).filter(
-            _in_months(F.col("source_year"), F.col("source_month"), set(delivered))
-        )
-        affected = pickup_months(old)
-        seed = None
+    table = table or feed_jobs.stored_trip_table(spark, data_dir)
+    root = _reports_root(spark, data_dir)
+    records = published_versions(spark, root)
+    now = month_versions(published_versions(spark, table))
+    base = read_trip_table(spark, table_path(data_dir, "trips"))
+    trips = feed_jobs.ingested_trips(spark, table, base, now)
+    stored = month_versions(records)
+    if records and set(records[-1].parts) == set(REPORTS):
+        before = _source(records[-1])
+        changed = changed_months(before, now)
+        if not changed:
+            return spark.createDataFrame([], _REFRESHED)
+        lost = feed_jobs.ingested_trips(spark, table, base, before)
+        months = months_of(lost.unionAll(trips).where(in_months(*PARTITION_COLUMNS, changed)))
+        recent = _trips_of_pickup_months(trips, months)
     else:
-        affected = None
-        seed = read_trip_table(spark, table_path(data_dir, "trips"))
-
-    feed_jobs.ingest_feeds(spark, trip_lines, fare_lines, target, seed=seed)
-    stored = read_trip_table(spark, target)
-    if affected is not None:
-        # The new rows are those now stored under the delivered source months.
-        affected |= pickup_months(
-            stored.filter(_in_months(F.col("source_year"), F.col("source_month"), set(delivered)))
-        )
+        # A first run, or one with other reports than before.
+        months, recent = months_of(trips) | set(stored), trips
+    version = new_version(root)
+    stored |= dict.fromkeys(months, version)
+    zoned = refresh_zoned_trips(spark, data_dir, trips, now)
+
+    def write(name: str) -> tuple[str, int, int]:
+        report = REPORTS[name]
+        if report.monthly:
+            source = recent
+        elif report.source in REPORTS:
+            source = _read_monthly(spark, report.source, trips, stored)
+        else:
+            source = zoned if report.source == ZONED_TRIPS else trips
+        written = Observation()
+        rows = report.build(source).observe(written, F.count(F.lit(1)).alias("rows"))
+        rows.write.parquet(f"{version}/{name}")
+        return name, len(months) if report.monthly else 0, written.get["rows"]
+
     results = []
-    # The affected months' trips (a few months, not the table) are read once
-    # for all reports; a report not stored yet is built from the whole table.
-    recent = trips_of_pickup_months(stored, affected).persist() if affected is not None else None
-    try:
-        for name in MONTHLY_REPORTS:
-            path = f"{reports_root}/{name}"
-            if recent is not None and _exists(spark, path):
-                months, rows = refresh_monthly_report(spark, name, recent, path, affected)
-            else:
-                months, rows = refresh_monthly_report(spark, name, stored, path, None)
-            results.append((name, months, rows))
-    finally:
-        if recent is not None:
-            recent.unpersist()
-    # Pooled reports change with any month; they are rolled up from the
-    # refreshed date-hour reports, not from the trips.
-    for name in POOLED_REPORTS:
-        results.append((name, 0, rebuild_pooled_report(spark, reports_root, name)))
-    return spark.createDataFrame(results, "report string, months_refreshed bigint, rows_written bigint")
-
-
-def read_monthly_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored monthly report, with ``year`` and ``month`` in front."""
-    df = spark.read.parquet(output_path(spark, "monthly_reports", source_tag(data_dir), name))
-    return df.select("year", "month", *[c for c in df.columns if c not in ("year", "month")])
+    # Small reports leave most executors idle, so a few are written at a time.
+    with ThreadPoolExecutor(PARALLEL_REPORTS) as pool:
+        for monthly in (True, False):
+            results += pool.map(write, [name for name, r in REPORTS.items() if r.monthly == monthly])
+    publish_version(spark, root, version, months, now, REPORTS)
+    return spark.createDataFrame(results, _REFRESHED)
+
+
+def _read_monthly(spark: SparkSession, name: str, trips: DataFrame, versions: dict[Month, str]) -> DataFrame:
+    schema = REPORTS[name].build(trips).schema
+    return read_months(spark, versions, schema, ("year", "month"), part=name)
+
+
+def ingest_and_refresh(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Ingest the feed files of ``data_dir``, then refresh the stored reports; see :func:`refresh_reports`."""
+    table = table or feed_jobs.stored_trip_table(spark, data_dir)
+    feed_jobs.ingest_feeds(spark, feed_jobs.trip_lines(spark, data_dir), feed_jobs.fare_lines(spark, data_dir), table)
+    return refresh_reports(spark, data_dir, table)
+
+
+def read_stored_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored report as the last refresh left it."""
+    records = published_versions(spark, _reports_root(spark, data_dir))
+    if not records:
+        raise ValueError(f"no reports are stored for {data_dir}")
+    if REPORTS[name].monthly:
+        return _read_monthly(spark, name, read_trip_table(spark, table_path(data_dir, "trips")), month_versions(records))
+    return spark.read.parquet(f"{records[-1].version}/{name}")

@@ -22,9 +22,16 @@ def _grid(spark: SparkSession, data_dir: str) -> zones.ZoneGrid:
     return zones.zone_grid(read_zone_polygons(spark, data_dir))
 
 
+def with_zones(
+    spark: SparkSession, data_dir: str, trips: DataFrame, ends: tuple[str, ...] = ("pickup", "dropoff")
+) -> DataFrame:
+    """Some trips with the zones of ``data_dir`` that the given ends lie in (lazy)."""
+    return zones.assign_trip_zones(trips, _grid(spark, data_dir), ends)
+
+
 def enrich_trips(spark: SparkSession, data_dir: str, ends: tuple[str, ...] = ("pickup", "dropoff")) -> DataFrame:
     """The trips of ``data_dir`` with the zones of the given ends (lazy)."""
-    return zones.assign_trip_zones(read_trips(spark, data_dir), _grid(spark, data_dir), ends)
+    return with_zones(spark, data_dir, read_trips(spark, data_dir), ends)
 
 
 def enriched_table_path(spark: SparkSession, data_dir: str) -> str:
@@ -90,6 +97,7 @@ ZONE_REPORTS = {
     "dropoff_neighborhood_summary": (zones.dropoff_neighborhood_summary, ["dropoff_neighborhood"]),
     "borough_flows": (zones.borough_flows, ["pickup_borough", "dropoff_borough"]),
     "zone_hourly_pickups": (zones.zone_hourly_pickups, ["pickup_neighborhood", "hour"]),
+    "zone_speed_summary": (zones.zone_speed_summary, ["pickup_neighborhood", "hour"]),
 }
 
 
@@ -117,5 +125,6 @@ ZONE_ENRICHED_REPORTS_SQL = "\nUNION ALL\n".join(
         "dropoff_neighborhood_summary": zones.DROPOFF_NEIGHBORHOOD_SUMMARY_SQL,
         "borough_flows": zones.BOROUGH_FLOWS_SQL,
         "zone_hourly_pickups": zones.ZONE_HOURLY_PICKUPS_SQL,
+        "zone_speed_summary": zones.ZONE_SPEED_SUMMARY_SQL,
     }.items()
 )
