@@ -291,12 +291,31 @@ def test_named_feed_readers(spark, small_dir, scratch):
         ("parse_fare_feed", feeds.PARSE_FARE_FEED_SQL),
         ("join_trip_fares", feeds.JOIN_TRIP_FARES_SQL),
         ("trip_feed_rejects", feeds.TRIP_FEED_REJECTS_SQL),
+        ("feed_match_audit", feeds.FEED_MATCH_AUDIT_SQL),
+        ("redelivery_preview", feeds.REDELIVERY_PREVIEW_SQL),
     ],
 )
 def test_feed_queries_match_sql(spark, feed_dir, name, sql):
     assert_same_rows(getattr(feed_jobs, name)(spark, feed_dir), feed_dir, sql)
 
 
+def test_audit_counts_what_the_join_does(spark):
+    # Feed lines made up for the test: file 001 has repeated and unmatched rows, 002 no fares, 003 no trips.
+    trip = "{},7,VTS,1,N,2013-01-01 10:00:00,2013-01-01 10:10:00,1,600,1.5,-73.9,40.7,-73.9,40.7"
+    fare = "{},7,VTS,2013-01-01 10:00:00,CSH,5.00,0.00,0.50,0.00,0.00,5.50"
+
+    def lines(kind, files):
+        rows = [(f"trip_{kind}_2013_01_{n}.csv", i, line) for n, x in files.items() for i, line in enumerate(["header", *x], 1)]
+        return spark.createDataFrame(rows, "file_name string, line_no long, line string")
+
+    trips = lines("data", {"001": [trip.format(c) for c in (1, 1, 2, 3, "")], "002": [trip.format(1), "junk"]})
+    fares = lines("fare", {"001": [fare.format(c) for c in (1, 1, 2, 4, "")], "003": []})
+    got = sorted(tuple(r) for r in feeds.feed_match_audit(trips, fares).collect())
+    assert got == [(2013, 1, "001", 5, 5, 2, 2, 2, 5), (2013, 1, "002", 1, 0, 1, 0, 0, 0), (2013, 1, "003", 0, 0, 0, 0, 0, 0)]
+    joined = feeds.join_trip_fares(feeds.parse_trip_feed(trips), feeds.parse_fare_feed(fares))
+    assert joined.count() == 5
+
+
 def test_ingest_matches_sql(spark, medium_dir, scratch):
     table = os.path.join(scratch, "ingest-sql")
     after = feed_jobs.ingest_monthly_feeds(spark, medium_dir, table)

@@ -14,6 +14,9 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Calendar year and month.
+Month = tuple[int, int]
+
 _PARTS: dict[str, Callable[[Column], Column]] = {
     # The ISO week-numbering year: the year a week belongs to (2010-01-01 is
     # in week 53 of 2009); the only year to pair with ``week``.
@@ -50,3 +53,9 @@ def with_calendar(df: DataFrame, parts: Iterable[str], ts: str = "pickup_ts") ->
 def date_of(year: Column, month: Column, day: Column) -> Column:
     """The date with the given parts (used to roll date-hour rows up to weeks)."""
     return F.make_date(year, month, day)
+
+
+def in_months(year: Column | str, month: Column | str, months: Iterable[Month]) -> Column:
+    """Whether a row belongs to one of ``months``; never null."""
+    year, month = (F.col(c) if isinstance(c, str) else c for c in (year, month))
+    return F.coalesce((year * 100 + month).isin([100 * y + m for y, m in months]), F.lit(False))

@@ -14,11 +14,22 @@ year and month of a row come from its file name, never from its pickup time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripscope.functions.calendar import in_months
 from tripscope.functions.csv_fields import csv_field_count, csv_fields, field_is_valid, parsed_field
-from tripscope.schema import FARE_FEED_FIELDS, FARE_VALUE_COLUMNS, JOIN_KEYS, TRIP_COLUMNS, TRIP_FEED_FIELDS
+from tripscope.operators.profiles import row_fingerprint
+from tripscope.schema import (
+    FARE_FEED_FIELDS,
+    FARE_VALUE_COLUMNS,
+    JOIN_KEYS,
+    PARTITION_COLUMNS,
+    TRIP_COLUMNS,
+    TRIP_FEED_FIELDS,
+)
 
 TRIP_FILE_PATTERN = r"trip_data_([0-9]{4})_([0-9]{2})_([0-9]+)\.csv$"
 FARE_FILE_PATTERN = r"trip_fare_([0-9]{4})_([0-9]{2})_([0-9]+)\.csv$"
@@ -141,6 +152,87 @@ def trip_feed_rejects(lines: DataFrame) -> DataFrame:
     return counted.withColumn("dropped", F.col("lines") - F.col("kept") - 1)
 
 
+def _pairs_of(lines: DataFrame, pattern: str) -> DataFrame:
+    """The file pair of every file name, with the pair's number as it is written."""
+    names = lines.select("file_name").distinct()
+    number = F.regexp_extract("file_name", pattern, 3).alias("file_number")
+    parts = names.select(*[c.alias(k) for k, c in _file_parts(pattern).items()], number)
+    return parts.where("source_month is not null and file_part is not null")
+
+
+def feed_match_audit(trip_lines: DataFrame, fare_lines: DataFrame) -> DataFrame:
+    """Per pair of trip and fare files, what joining them loses and multiplies.
+
+    ``(source_year, source_month, file_number, trip_rows, fare_rows,
+    lost_trips, lost_fares, repeated_trips, joined_rows)``, also for files
+    without a partner or without a row that parses. Rows are only counted per
+    join key, so pairs are never formed however often a key repeats, and a
+    repeated line is combined before the shuffle.
+    """
+    sides = []
+    for rows, pattern, is_trip in (
+        (parse_trip_feed(trip_lines), TRIP_FILE_PATTERN, 1),
+        (parse_fare_feed(fare_lines), FARE_FILE_PATTERN, 0),
+    ):
+        pair = [c.alias(k) for k, c in _file_parts(pattern).items()]
+        sides.append(rows.select(*pair, *JOIN_KEYS, F.lit(is_trip).alias("trip"), F.lit(1 - is_trip).alias("fare")))
+    matches = F.lit(True)
+    for key in JOIN_KEYS:
+        matches = matches & F.col(key).isNotNull()
+    keys = sides[0].unionByName(sides[1]).groupBy(*FILE_PAIR_COLUMNS, *JOIN_KEYS).agg(
+        F.sum("trip").alias("trips"), F.sum("fare").alias("fares")
+    )
+    # A key with a missing part matches nothing.
+    partners = {side: F.when(matches, F.col(side)).otherwise(0) for side in ("trips", "fares")}
+    counts = keys.groupBy(*FILE_PAIR_COLUMNS).agg(
+        F.sum("trips").alias("trip_rows"),
+        F.sum("fares").alias("fare_rows"),
+        F.sum(F.when(partners["fares"] == 0, F.col("trips"))).alias("lost_trips"),
+        F.sum(F.when(partners["trips"] == 0, F.col("fares"))).alias("lost_fares"),
+        F.sum(F.when(partners["fares"] > 1, F.col("trips"))).alias("repeated_trips"),
+        F.sum(F.col("trips") * partners["fares"]).alias("joined_rows"),
+    )
+    files = _pairs_of(trip_lines, TRIP_FILE_PATTERN).unionByName(_pairs_of(fare_lines, FARE_FILE_PATTERN))
+    files = files.groupBy(*FILE_PAIR_COLUMNS).agg(F.max("file_number").alias("file_number"))
+    measures = [F.coalesce(c, F.lit(0)).alias(c) for c in counts.columns if c not in FILE_PAIR_COLUMNS]
+    return files.join(counts, FILE_PAIR_COLUMNS, "left").select("source_year", "source_month", "file_number", *measures)
+
+
+def redelivery_preview(stored: DataFrame, delivered: DataFrame, months: Sequence[tuple[int, int]]) -> DataFrame:
+    """Per delivered month, what an ingest would change in the stored trips.
+
+    ``(source_year, source_month, stored_trips, delivered_trips,
+    unchanged_trips, stored_amount, delivered_amount)``. A row stored m times
+    and delivered n times is unchanged min(m, n) times. Rows are compared by a
+    digest of all columns, so they are combined before the shuffle.
+    """
+    sides = []
+    for trips, is_stored in ((stored, 1), (delivered, 0)):
+        sides.append(
+            trips.where(in_months(*PARTITION_COLUMNS, months))
+            .groupBy(*PARTITION_COLUMNS, row_fingerprint(TRIP_COLUMNS).alias("row"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("total").alias("amount"))
+            .withColumn("is_stored", F.lit(is_stored))
+        )
+    old, new = F.col("is_stored") == 1, F.col("is_stored") == 0
+    rows = sides[0].unionByName(sides[1]).groupBy(*PARTITION_COLUMNS, "row").agg(
+        F.coalesce(F.sum(F.when(old, F.col("n"))), F.lit(0)).alias("stored"),
+        F.coalesce(F.sum(F.when(new, F.col("n"))), F.lit(0)).alias("delivered"),
+        F.sum(F.when(old, F.col("amount"))).alias("stored_amount"),
+        F.sum(F.when(new, F.col("amount"))).alias("delivered_amount"),
+    )
+    counts = rows.groupBy(*PARTITION_COLUMNS).agg(
+        F.sum("stored").alias("stored_trips"),
+        F.sum("delivered").alias("delivered_trips"),
+        F.sum(F.least("stored", "delivered")).alias("unchanged_trips"),
+        F.sum("stored_amount").cast("decimal(22,2)").alias("stored_amount"),
+        F.sum("delivered_amount").cast("decimal(22,2)").alias("delivered_amount"),
+    )
+    named = stored.sparkSession.createDataFrame(list(months), "source_year int, source_month int")
+    found = named.join(counts, PARTITION_COLUMNS, "left")
+    return found.fillna(0, ["stored_trips", "delivered_trips", "unchanged_trips"])
+
+
 # Reference SQL for the feed queries, built from the same field rules.
 _SQL_SPLIT = """list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
     lambda f: CASE WHEN length(f) >= 2 AND f[1] = '"' AND f[-1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END)"""
@@ -247,3 +339,47 @@ WHERE NOT EXISTS (SELECT 1 FROM delivered d WHERE d.y = trips.source_year AND d.
 UNION ALL
 SELECT * FROM ({JOIN_TRIP_FARES_SQL})
 """
+
+# The audit counts real matches: an outer join of the parsed rows, each with a number of its own.
+FEED_MATCH_AUDIT_SQL = f"""
+WITH t AS (SELECT row_number() OVER () AS id, * FROM ({_TRIP_CLASSIFIED_SQL}) WHERE kept),
+f AS (SELECT row_number() OVER () AS id, * FROM ({_FARE_PARSED_SQL})),
+pairs AS (
+  SELECT t.id AS t_id, f.id AS f_id, t.source_year, t.source_month, t.file_part FROM t JOIN f
+    ON t.source_year = f.source_year AND t.source_month = f.source_month AND t.file_part = f.file_part
+   AND t.car_id = f.car_id AND t.driver_id = f.driver_id AND t.vendor = f.vendor AND t.pickup_ts = f.pickup_ts
+), partners AS (SELECT t_id, count(*) AS n FROM pairs GROUP BY ALL),
+files AS (
+  SELECT DISTINCT {_sql_file_part(TRIP_FILE_PATTERN, 1)} AS y, {_sql_file_part(TRIP_FILE_PATTERN, 2)} AS m,
+         regexp_extract(file_name, '{TRIP_FILE_PATTERN}', 3) AS number FROM trip_feed_lines
+  UNION
+  SELECT DISTINCT {_sql_file_part(FARE_FILE_PATTERN, 1)}, {_sql_file_part(FARE_FILE_PATTERN, 2)},
+         regexp_extract(file_name, '{FARE_FILE_PATTERN}', 3) FROM fare_feed_lines
+)
+SELECT y AS source_year, m AS source_month, number AS file_number,
+  (SELECT count(*) FROM t WHERE (source_year, source_month, file_part) = (y, m, number::INT)) AS trip_rows,
+  (SELECT count(*) FROM f WHERE (source_year, source_month, file_part) = (y, m, number::INT)) AS fare_rows,
+  (SELECT count(*) FROM t WHERE (source_year, source_month, file_part) = (y, m, number::INT)
+      AND id NOT IN (SELECT t_id FROM pairs)) AS lost_trips,
+  (SELECT count(*) FROM f WHERE (source_year, source_month, file_part) = (y, m, number::INT)
+      AND id NOT IN (SELECT f_id FROM pairs)) AS lost_fares,
+  (SELECT count(*) FROM t JOIN partners p ON t.id = p.t_id AND p.n > 1
+    WHERE (source_year, source_month, file_part) = (y, m, number::INT)) AS repeated_trips,
+  (SELECT count(*) FROM pairs WHERE (source_year, source_month, file_part) = (y, m, number::INT)) AS joined_rows
+FROM files
+"""
+
+REDELIVERY_PREVIEW_SQL = f"""
+WITH delivered AS (SELECT * FROM ({JOIN_TRIP_FARES_SQL})),
+months AS (
+  SELECT DISTINCT {_sql_file_part(TRIP_FILE_PATTERN, 1)} AS y, {_sql_file_part(TRIP_FILE_PATTERN, 2)} AS m
+  FROM trip_feed_lines
+), unchanged AS (SELECT {", ".join(TRIP_COLUMNS)} FROM trips INTERSECT ALL SELECT * FROM delivered)
+SELECT y AS source_year, m AS source_month,
+  (SELECT count(*) FROM trips WHERE (source_year, source_month) = (y, m)) AS stored_trips,
+  (SELECT count(*) FROM delivered WHERE (source_year, source_month) = (y, m)) AS delivered_trips,
+  (SELECT count(*) FROM unchanged WHERE (source_year, source_month) = (y, m)) AS unchanged_trips,
+  (SELECT sum(total)::DECIMAL(22,2) FROM trips WHERE (source_year, source_month) = (y, m)) AS stored_amount,
+  (SELECT sum(total)::DECIMAL(22,2) FROM delivered WHERE (source_year, source_month) = (y, m)) AS delivered_amount
+FROM months
+"""

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripscope.functions.calendar import in_months
 from tripscope.operators import feeds
 from tripscope.schema import PARTITION_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 from tripscope.session import output_path, source_tag, table_path
 from tripscope.sources.feeds import read_feed_files
 from tripscope.sources.tables import read_trip_table, write_trip_table
 from tripscope.sources.versions import (
-    in_months,
     month_versions,
     new_version,
     publish_version,
@@ -49,6 +49,19 @@ def trip_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.trip_feed_rejects(trip_lines(spark, data_dir))
 
 
+def feed_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that joining each pair of feed files loses or multiplies, to notice incomplete deliveries."""
+    return feeds.feed_match_audit(trip_lines(spark, data_dir), fare_lines(spark, data_dir))
+
+
+def redelivery_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ingesting the delivered feeds would change in the stored ``trips``, before it does."""
+    stored = read_trip_table(spark, table_path(data_dir, "trips"))
+    return feeds.redelivery_preview(
+        stored, join_trip_fares(spark, data_dir), delivered_months(trip_lines(spark, data_dir))
+    )
+
+
 def delivered_months(lines: DataFrame) -> list[tuple[int, int]]:
     """The (year, month) named by any trip file among ``lines``.
 

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.functions.calendar import calendar_columns, date_of
+from tripscope.functions.calendar import Month, calendar_columns, date_of, in_months
 from tripscope.functions.measures import decimal_mean
 from tripscope.operators import approx, earnings, payments, profiles, speed, surcharge, tips, volume
 from tripscope.operators import zones as zone_operators
@@ -35,8 +35,6 @@ from tripscope.schema import PARTITION_COLUMNS
 from tripscope.session import output_path, source_tag, table_path
 from tripscope.sources.tables import read_trip_table
 from tripscope.sources.versions import (
-    Month,
-    in_months,
     month_versions,
     new_version,
     publish_version,

@@ -17,12 +17,11 @@ import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Calendar year and month.
-Month = tuple[int, int]
+from tripscope.functions.calendar import Month, in_months
 
 _MONTHS = "array<struct<year: int, month: int, version: string>>"
 _RECORD = f"version string, months {_MONTHS}, source {_MONTHS}, parts array<string>"
@@ -83,12 +82,6 @@ def month_versions(records: Iterable[Row]) -> dict[Month, str]:
     return {(m.year, m.month): m.version for r in records for m in r.months}
 
 
-def in_months(year: Column | str, month: Column | str, months: Iterable[Month]) -> Column:
-    """Whether a row belongs to one of ``months``; never null."""
-    number = (F.col(year) if isinstance(year, str) else year) * 100 + (F.col(month) if isinstance(month, str) else month)
-    return F.coalesce(number.isin([100 * y + m for y, m in months]), F.lit(False))
-
-
 def read_months(
     spark: SparkSession, versions: Mapping[Month, str], schema: T.StructType, keys: tuple[str, str], part: str = ""
 ) -> DataFrame:
