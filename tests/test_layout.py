@@ -37,4 +37,4 @@ def test_streamed_ingest_is_partitioned_by_source_month(spark, small_dir):
     rows = streams.stream_ingest_feeds(spark, small_dir)
     root = output_path(spark, "streams", "stream_ingest_feeds", source_tag(small_dir), "trips")
     months = {(r.source_year, r.source_month) for r in rows.select("source_year", "source_month").distinct().collect()}
-    assert _month_folders(root) == sorted(f"source_year={y}/source_month={m}" for y, m in months)
+    assert _month_folders(newest_version(spark, root)) == sorted(f"source_year={y}/source_month={m}" for y, m in months)

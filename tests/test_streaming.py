@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripscope.operators import feeds
 from tripscope.plans.reports import read_trips
+from tripscope.sources.versions import published_versions
 from tripscope.streaming import aggregates, ingest
 
 
@@ -36,7 +37,8 @@ def _move_files(src_dirs, dest):
 
 
 @pytest.mark.parametrize("name", sorted(aggregates.STREAMED_REPORTS))
-def test_streamed_report_resumes_to_batch_result(spark, odd_dir, name):
+def test_streamed_report_resumes_to_batch_result(spark, odd_dir, name, monkeypatch):
+    monkeypatch.setattr(aggregates, "KEPT_BATCHES", 2)
     build, keys = aggregates.STREAMED_REPORTS[name]
     trips = read_trips(spark, odd_dir)
     work = tempfile.mkdtemp(prefix="stream-")
@@ -55,6 +57,34 @@ def test_streamed_report_resumes_to_batch_result(spark, odd_dir, name):
     assert final.columns == expected.columns
     assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
     assert again.exceptAll(final).count() == 0 and final.count() == again.count()
+    assert len(os.listdir(state["sink"])) == 4
+
+
+def test_replayed_batches_keep_the_report(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(aggregates, "KEPT_BATCHES", 2)
+    write = aggregates._batch_writer(str(tmp_path / "sink"), ["k"])
+    expected = {}
+    for batch in range(9):
+        rows = [(k, 10 * batch + k) for k in range(batch % 4, 6)]
+        changed = spark.createDataFrame(rows, "k int, n int")
+        for _ in range(2):
+            write(changed, batch)
+        expected |= dict(rows)
+        got = aggregates.current_report(spark, str(tmp_path / "sink"), ["k"], changed.schema)
+        assert {r.k: r.n for r in got.collect()} == expected
+
+
+def test_only_months_with_new_lines_are_joined(spark, small_dir, tmp_path):
+    source = {k: str(tmp_path / k) for k in ("trip", "fare")}
+    lines = {k: spark.read.parquet(os.path.join(small_dir, f"{k}_feed_lines.parquet")) for k in source}
+    run = (spark, source["trip"], source["fare"], str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    for month in ("02", "03"):
+        for kind, folder in source.items():
+            lines[kind].where(F.col("file_name").contains(f"_2013_{month}_")).write.mode("append").parquet(folder)
+        ingest.stream_ingest(*run)
+    ingest.stream_ingest(*run)
+    joined = [[m.month for m in r.months] for r in published_versions(spark, run[3])]
+    assert joined == [[2], [3]]
 
 
 def test_streamed_ingest_matches_batch_join(spark, odd_dir):
@@ -88,13 +118,11 @@ def test_long_running_report_stream(spark, small_dir):
     _move_files(_spread(trips, os.path.join(work, "pieces"), 2, seed=1), source)
     sink, checkpoint = os.path.join(work, "sink"), os.path.join(work, "checkpoint")
     report = build(aggregates.read_trip_stream(spark, source))
-    query = aggregates.start_report_stream(report, sink, checkpoint, every="1 second")
+    query = aggregates.start_report_stream(report, keys, sink, checkpoint, every="1 second")
     try:
         query.processAllAvailable()
     finally:
         query.stop()
-    values = [c for c in report.columns if c not in keys]
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in report.schema.fields)
-    current = aggregates.current_report(spark, sink, keys, values, schema).select(*report.columns)
+    current = aggregates.current_report(spark, sink, keys, report.schema)
     expected = build(trips)
     assert current.exceptAll(expected).count() == 0 and expected.exceptAll(current).count() == 0

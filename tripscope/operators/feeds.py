@@ -160,6 +160,15 @@ def _pairs_of(lines: DataFrame, pattern: str) -> DataFrame:
     return parts.where("source_month is not null and file_part is not null")
 
 
+def lines_by_month(trip_lines: DataFrame, fare_lines: DataFrame) -> DataFrame:
+    """The lines of both feeds with ``is_trip`` and the source year and month of their file."""
+    sides = []
+    for lines, pattern, is_trip in ((trip_lines, TRIP_FILE_PATTERN, True), (fare_lines, FARE_FILE_PATTERN, False)):
+        month = [_file_parts(pattern)[c].alias(c) for c in PARTITION_COLUMNS]
+        sides.append(lines.select("file_name", "line_no", "line", F.lit(is_trip).alias("is_trip"), *month))
+    return sides[0].unionAll(sides[1])
+
+
 def feed_match_audit(trip_lines: DataFrame, fare_lines: DataFrame) -> DataFrame:
     """Per pair of trip and fare files, what joining them loses and multiplies.
 

@@ -22,7 +22,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.functions.calendar import Month, calendar_columns, date_of, in_months
@@ -35,11 +35,13 @@ from tripscope.schema import PARTITION_COLUMNS
 from tripscope.session import output_path, source_tag, table_path
 from tripscope.sources.tables import read_trip_table
 from tripscope.sources.versions import (
+    changed_months,
     month_versions,
     new_version,
     publish_version,
     published_versions,
     read_months,
+    source_months,
 )
 
 TRIPS, ZONED_TRIPS = "trips", "zoned trips"
@@ -149,11 +151,6 @@ REPORTS: dict[str, StoredReport] = {
 }
 
 
-def changed_months(before: dict[Month, str], now: dict[Month, str]) -> set[Month]:
-    """The months whose rows lie in another folder than before."""
-    return {m for m in before | now if before.get(m) != now.get(m)}
-
-
 def months_of(trips: DataFrame, *columns: str) -> set[Month]:
     """Distinct years and months of some trips, by pickup or by ``columns``; one row a month reaches the driver."""
     keys = [F.col(c) for c in columns] or [F.year("pickup_ts"), F.month("pickup_ts")]
@@ -170,10 +167,6 @@ def _trips_of_pickup_months(trips: DataFrame, months: set[Month]) -> DataFrame:
     return picked_up.where(in_months(*PARTITION_COLUMNS, months_of(picked_up, *PARTITION_COLUMNS)))
 
 
-def _source(record: Row) -> dict[Month, str]:
-    return {(m.year, m.month): m.version for m in record.source}
-
-
 def _reports_root(spark: SparkSession, data_dir: str) -> str:
     return output_path(spark, "stored_reports", source_tag(data_dir))
 
@@ -185,7 +178,7 @@ def refresh_zoned_trips(spark: SparkSession, data_dir: str, trips: DataFrame, no
     """
     root = output_path(spark, "zoned_trips", source_tag(data_dir))
     records = published_versions(spark, root)
-    changed = changed_months(_source(records[-1]), now) if records else months_of(trips, *PARTITION_COLUMNS)
+    changed = changed_months(source_months(records[-1]), now) if records else months_of(trips, *PARTITION_COLUMNS)
     zoned = zone_jobs.with_zones(spark, data_dir, trips)
     if changed:
         folder = new_version(root)
@@ -212,7 +205,7 @@ def refresh_reports(spark: SparkSession, data_dir: str, table: str | None = None
     trips = feed_jobs.ingested_trips(spark, table, base, now)
     stored = month_versions(records)
     if records and set(records[-1].parts) == set(REPORTS):
-        before = _source(records[-1])
+        before = source_months(records[-1])
         changed = changed_months(before, now)
         if not changed:
             return spark.createDataFrame([], _REFRESHED)

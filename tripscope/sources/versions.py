@@ -82,6 +82,16 @@ def month_versions(records: Iterable[Row]) -> dict[Month, str]:
     return {(m.year, m.month): m.version for r in records for m in r.months}
 
 
+def source_months(record: Row) -> dict[Month, str]:
+    """The state of the table that an output was made from."""
+    return {(m.year, m.month): m.version for m in record.source}
+
+
+def changed_months(before: Mapping[Month, str], now: Mapping[Month, str]) -> set[Month]:
+    """The months in another state than before."""
+    return {m for m in {*before, *now} if before.get(m) != now.get(m)}
+
+
 def read_months(
     spark: SparkSession, versions: Mapping[Month, str], schema: T.StructType, keys: tuple[str, str], part: str = ""
 ) -> DataFrame:
