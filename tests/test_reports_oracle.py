@@ -7,7 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle_check import assert_same_rows
-from tripscope.operators import approx, earnings, payments, profiles, speed, surcharge, tips, volume
+from tripscope.operators import (
+    approx,
+    drivers,
+    earnings,
+    findings,
+    map_cells,
+    payments,
+    profiles,
+    speed,
+    surcharge,
+    tips,
+    volume,
+)
 from tripscope.plans import reports
 
 CASES = {
@@ -55,6 +67,14 @@ CASES = {
     "driver_month_profile": profiles.DRIVER_MONTH_PROFILE_SQL,
     "time_grain_summary": profiles.TIME_GRAIN_SUMMARY_SQL,
     "quality_profile": profiles.QUALITY_PROFILE_SQL,
+    "trip_time_audit": profiles.TRIP_TIME_AUDIT_SQL,
+    "surcharge_schedule": surcharge.SURCHARGE_SCHEDULE_SQL,
+    "holiday_distance_shift": findings.HOLIDAY_DISTANCE_SHIFT_SQL,
+    "published_findings_check": findings.PUBLISHED_FINDINGS_CHECK_SQL,
+    "daily_volume_deviation": volume.DAILY_VOLUME_DEVIATION_SQL,
+    "driver_shifts": drivers.DRIVER_SHIFTS_SQL,
+    "shared_driver_licences": drivers.SHARED_DRIVER_LICENCES_SQL,
+    "trip_map_cells": map_cells.TRIP_MAP_CELLS_SQL,
     "scan_trip_years": reports.SCAN_TRIP_YEARS_SQL,
     "day_locations": reports.DAY_LOCATIONS_SQL,
     "approx_active_drivers_by_month": approx.APPROX_ACTIVE_DRIVERS_BY_MONTH_SQL,

@@ -59,3 +59,9 @@ def in_months(year: Column | str, month: Column | str, months: Iterable[Month])
     """Whether a row belongs to one of ``months``; never null."""
     year, month = (F.col(c) if isinstance(c, str) else c for c in (year, month))
     return F.coalesce((year * 100 + month).isin([100 * y + m for y, m in months]), F.lit(False))
+
+
+def is_holiday(date: Column) -> Column:
+    """New Year's Day, Independence Day, Thanksgiving (fourth Thursday of November) or Christmas Day."""
+    day = F.month(date) * 100 + F.dayofmonth(date)
+    return day.isin(101, 704, 1225) | (day.between(1122, 1128) & (F.weekday(date) == 3))

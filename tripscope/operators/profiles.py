@@ -120,6 +120,25 @@ def time_grain_summary(
     )
 
 
+def trip_time_audit(trips: DataFrame) -> DataFrame:
+    """Per source month, recorded trip time against the time between pickup and dropoff.
+
+    ``(source_year, source_month, trips, timed_trips, differing,
+    time_ratio)``. A month recorded in seconds has a ratio near 1. Only trips
+    with a positive duration and a dropoff after the pickup are timed.
+    """
+    timed = (F.col("duration_s") > 0) & (F.col("dropoff_ts") > F.col("pickup_ts"))
+    elapsed = F.when(timed, F.timestamp_diff("MICROSECOND", F.col("pickup_ts"), F.col("dropoff_ts")))
+    recorded = F.when(timed, F.col("duration_s").cast("bigint") * 1_000_000)
+    total = [F.sum(c.cast("decimal(20,0)")).cast("double") for c in (elapsed, recorded)]
+    return trips.groupBy("source_year", "source_month").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(timed).alias("timed_trips"),
+        F.count_if(elapsed != recorded).alias("differing"),
+        F.try_divide(*total).alias("time_ratio"),
+    )
+
+
 def row_fingerprint(columns: Sequence[str]) -> Column:
     """32-byte SHA-256 digest of the row's JSON form. Equal rows (NULL equal
     to NULL) give equal digests; distinct rows differ except with negligible
@@ -173,6 +192,15 @@ def quality_profile(trips: DataFrame) -> DataFrame:
     )
 
 
+TRIP_TIME_AUDIT_SQL = """
+SELECT source_year, source_month, count(*) AS trips, count(elapsed) AS timed_trips,
+       count(*) FILTER (WHERE elapsed <> duration_s::BIGINT * 1000000) AS differing,
+       sum(elapsed)::DOUBLE / 1e6 / nullif(sum(duration_s) FILTER (WHERE elapsed IS NOT NULL), 0) AS time_ratio
+FROM (SELECT *, CASE WHEN duration_s > 0 AND dropoff_ts > pickup_ts THEN epoch_us(dropoff_ts) - epoch_us(pickup_ts) END
+             AS elapsed FROM trips)
+GROUP BY ALL
+"""
+
 _CODE_SQL = "replace(replace(upper(trim(payment_type, ' ')), 'CAS', 'CSH'), 'CRD', 'CRE')"
 _PLAUSIBLE_SQL = "duration_s > 0 AND distance_mi > 0 AND distance_mi * 3600 < 100 * duration_s::BIGINT"
 _SPEED_SQL = "distance_mi::DOUBLE * 3600.0 / duration_s::DOUBLE"

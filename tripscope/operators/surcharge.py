@@ -53,6 +53,22 @@ def surcharge_share(trips: DataFrame) -> DataFrame:
     return counted.withColumn("share", share(F.col("surcharged"), F.col("trips")))
 
 
+def surcharge_schedule(trips: DataFrame) -> DataFrame:
+    """``(weekday, hour, trips, usual_surcharge, share)``: the amount charged most often, the lowest among equals.
+
+    ``weekday`` runs from 1 = Monday to 7 = Sunday. Trips without a surcharge
+    value are left out. Amounts are counted first, so only one row per hour
+    and amount is shuffled.
+    """
+    key = [(F.weekday("pickup_ts") + 1).alias("weekday"), F.hour("pickup_ts").alias("hour")]
+    amounts = trips.where("surcharge is not null").groupBy(*key, "surcharge").agg(F.count(F.lit(1)).alias("n"))
+    usual = F.min(F.struct((-F.col("n")).alias("order"), "surcharge"))
+    return amounts.groupBy("weekday", "hour").agg(F.sum("n").alias("trips"), usual.alias("usual")).select(
+        "weekday", "hour", "trips", F.col("usual.surcharge").alias("usual_surcharge"),
+        share(-F.col("usual.order"), F.col("trips")).alias("share"),
+    )
+
+
 def passengers_by(trips: DataFrame, parts: list[str]) -> DataFrame:
     """``(*parts, passengers)``: sum of passenger counts."""
     return sum_by(trips, "passengers", parts).withColumn("passengers", F.col("passengers").cast("bigint"))
@@ -121,3 +137,13 @@ SELECT month(pickup_ts)::INT AS month, sum(passengers)::BIGINT AS passengers FRO
 PASSENGERS_BY_YEAR_SQL = """
 SELECT year(pickup_ts)::INT AS year, sum(passengers)::BIGINT AS passengers FROM trips GROUP BY ALL
 """
+
+SURCHARGE_SCHEDULE_SQL = """
+WITH amounts AS (
+  SELECT isodow(pickup_ts)::INT AS weekday, hour(pickup_ts)::INT AS hour, surcharge, count(*) AS n
+  FROM trips WHERE surcharge IS NOT NULL GROUP BY ALL
+)
+SELECT weekday, hour, sum(n)::BIGINT AS trips,
+       first(surcharge ORDER BY n DESC, surcharge) AS usual_surcharge, max(n) / sum(n)::DOUBLE AS share
+FROM amounts GROUP BY ALL
+"""

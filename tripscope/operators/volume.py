@@ -7,7 +7,7 @@ task and shuffles only one row per group and task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.functions.calendar import calendar_columns, date_of
@@ -96,6 +96,29 @@ def trips_by_driver_week(trips: DataFrame) -> DataFrame:
     return trips_by_driver(trips, ("week_year", "week"))
 
 
+def daily_volume_deviation(trips: DataFrame, first: str = "2010-01-01", last: str = "2013-12-31") -> DataFrame:
+    """Each day's trips against the usual number for its weekday and season.
+
+    ``(pickup_date, trips, usual_trips, ratio)`` for every date of the period,
+    also those without trips. Usual is the median over the same weekday of the
+    four weeks before and after, as far as they lie in the period.
+    """
+    counted = trips.groupBy(F.to_date("pickup_ts").alias("pickup_date")).agg(F.count(F.lit(1)).alias("trips"))
+    period = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    dates = trips.sparkSession.range(1).select(F.explode(period).alias("pickup_date"))
+    daily = dates.join(counted, "pickup_date", "left").fillna(0, ["trips"])
+    # One weekday of the period, so at most a row a week.
+    weekday = Window.partitionBy(F.weekday("pickup_date")).orderBy("pickup_date")
+    around = F.array_compact(F.array(*[F.lag("trips", k).over(weekday) for k in (*range(-4, 0), *range(1, 5))]))
+    near = daily.withColumn("near", F.array_sort(around))
+    n = F.size("near")
+    middle = [F.try_element_at("near", F.floor(i).cast("int")) for i in ((n + 1) / 2, n / 2 + 1)]
+    usual = F.when(n > 0, (middle[0] + middle[1]) / 2)
+    return near.select("pickup_date", "trips", usual.cast("double").alias("usual_trips")).withColumn(
+        "ratio", F.try_divide(F.col("trips").cast("double"), F.col("usual_trips"))
+    )
+
+
 def weekly_from_date_hour(date_hour: DataFrame, measures: dict[str, str]) -> DataFrame:
     """Roll a date-hour aggregate up to ISO weeks (years pooled).
 
@@ -183,3 +206,14 @@ TRIPS_BY_DRIVER_WEEK_SQL = """
 SELECT driver_id, isoyear(pickup_ts)::INT AS week_year, weekofyear(pickup_ts)::INT AS week, count(*) AS trips
 FROM trips GROUP BY ALL
 """
+
+DAILY_VOLUME_DEVIATION_SQL = """
+WITH dates AS (SELECT unnest(generate_series(DATE '2010-01-01', DATE '2013-12-31', INTERVAL 1 DAY))::DATE AS pickup_date),
+daily AS (
+  SELECT pickup_date, count(pickup_ts) AS trips FROM dates LEFT JOIN trips ON pickup_ts::DATE = pickup_date GROUP BY ALL
+), usual AS (
+  SELECT a.pickup_date, a.trips, median(b.trips)::DOUBLE AS usual_trips
+  FROM daily a JOIN daily b ON abs(a.pickup_date - b.pickup_date) IN (7, 14, 21, 28) GROUP BY ALL
+)
+SELECT *, trips / nullif(usual_trips, 0) AS ratio FROM usual
+"""

@@ -227,6 +227,12 @@ def borough_flows(enriched: DataFrame) -> DataFrame:
     )
 
 
+def borough_hourly_flows(enriched: DataFrame) -> DataFrame:
+    """``(pickup_borough, dropoff_borough, hour, trips)``, NULL a value of its own."""
+    keys = ["pickup_borough", "dropoff_borough", *calendar_columns(["hour"])]
+    return enriched.groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"))
+
+
 def zone_hourly_pickups(enriched: DataFrame) -> DataFrame:
     """``(pickup_neighborhood, hour, trips, mean_distance)``."""
     return enriched.groupBy("pickup_neighborhood", *calendar_columns(["hour"])).agg(
@@ -307,6 +313,11 @@ SELECT pickup_borough, dropoff_borough, count(*) AS trips, sum(total)::DECIMAL(2
 FROM ({_assigned_sql("dropoff", "(" + _assigned_sql("pickup", "trips") + ")")}) GROUP BY ALL
 """
 
+BOROUGH_HOURLY_FLOWS_SQL = f"""
+SELECT pickup_borough, dropoff_borough, hour(pickup_ts)::INT AS hour, count(*) AS trips
+FROM ({_assigned_sql("dropoff", "(" + _assigned_sql("pickup", "trips") + ")")}) GROUP BY ALL
+"""
+
 ZONE_HOURLY_PICKUPS_SQL = f"""
 SELECT pickup_neighborhood, hour(pickup_ts)::INT AS hour, count(*) AS trips,
        sum(distance_mi)::DOUBLE / count(distance_mi) AS mean_distance

@@ -27,7 +27,19 @@ from pyspark.sql import functions as F
 
 from tripscope.functions.calendar import Month, calendar_columns, date_of, in_months
 from tripscope.functions.measures import decimal_mean
-from tripscope.operators import approx, earnings, payments, profiles, speed, surcharge, tips, volume
+from tripscope.operators import (
+    approx,
+    drivers,
+    earnings,
+    findings,
+    map_cells,
+    payments,
+    profiles,
+    speed,
+    surcharge,
+    tips,
+    volume,
+)
 from tripscope.operators import zones as zone_operators
 from tripscope.plans import feeds as feed_jobs
 from tripscope.plans import zones as zone_jobs
@@ -141,6 +153,15 @@ REPORTS: dict[str, StoredReport] = {
     "hourly_profile": StoredReport(profiles.hourly_profile),
     "time_grain_summary": StoredReport(profiles.time_grain_summary),
     "quality_profile": StoredReport(profiles.quality_profile),
+    "trip_time_audit": StoredReport(profiles.trip_time_audit),
+    "surcharge_schedule": StoredReport(surcharge.surcharge_schedule),
+    "holiday_distance_shift": StoredReport(findings.holiday_distance_shift),
+    "published_findings_check": StoredReport(findings.published_findings_check),
+    "daily_volume_deviation": StoredReport(volume.daily_volume_deviation),
+    "driver_shifts": StoredReport(drivers.driver_shifts),
+    "shared_driver_licences": StoredReport(drivers.shared_driver_licences),
+    "trip_map_cells": StoredReport(map_cells.trip_map_cells),
+    "borough_hourly_flows": StoredReport(zone_operators.borough_hourly_flows, ZONED_TRIPS),
     "pickup_neighborhood_summary": StoredReport(zone_operators.pickup_neighborhood_summary, ZONED_TRIPS),
     "dropoff_neighborhood_summary": StoredReport(zone_operators.dropoff_neighborhood_summary, ZONED_TRIPS),
     "pickup_borough_summary": StoredReport(zone_operators.pickup_borough_summary, ZONED_TRIPS),

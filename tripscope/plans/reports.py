@@ -10,7 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripscope.operators import approx, earnings, filters, payments, profiles, speed, surcharge, tips, volume
+from tripscope.operators import (
+    approx,
+    drivers,
+    earnings,
+    filters,
+    findings,
+    map_cells,
+    payments,
+    profiles,
+    speed,
+    surcharge,
+    tips,
+    volume,
+)
 from tripscope.session import table_path
 from tripscope.sources.tables import read_trip_table
 
@@ -208,6 +221,38 @@ def sample_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.sample_trips_by_month(read_trips(spark, data_dir))
 
 
+def trip_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.trip_time_audit(read_trips(spark, data_dir))
+
+
+def surcharge_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return surcharge.surcharge_schedule(read_trips(spark, data_dir))
+
+
+def holiday_distance_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return findings.holiday_distance_shift(read_trips(spark, data_dir))
+
+
+def published_findings_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return findings.published_findings_check(read_trips(spark, data_dir))
+
+
+def daily_volume_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return volume.daily_volume_deviation(read_trips(spark, data_dir))
+
+
+def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.driver_shifts(read_trips(spark, data_dir))
+
+
+def shared_driver_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.shared_driver_licences(read_trips(spark, data_dir))
+
+
+def trip_map_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return map_cells.trip_map_cells(read_trips(spark, data_dir))
+
+
 def trips_by_driver_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.trips_by_driver_day(read_trips(spark, data_dir))
 

@@ -82,6 +82,10 @@ def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.borough_flows(enrich_trips(spark, data_dir))
 
 
+def borough_hourly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.borough_hourly_flows(enrich_trips(spark, data_dir))
+
+
 def zone_hourly_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.zone_hourly_pickups(enrich_trips(spark, data_dir, ("pickup",)))
 
@@ -96,6 +100,7 @@ ZONE_REPORTS = {
     "pickup_borough_summary": (zones.pickup_borough_summary, ["pickup_borough"]),
     "dropoff_neighborhood_summary": (zones.dropoff_neighborhood_summary, ["dropoff_neighborhood"]),
     "borough_flows": (zones.borough_flows, ["pickup_borough", "dropoff_borough"]),
+    "borough_hourly_flows": (zones.borough_hourly_flows, ["pickup_borough", "dropoff_borough", "hour"]),
     "zone_hourly_pickups": (zones.zone_hourly_pickups, ["pickup_neighborhood", "hour"]),
     "zone_speed_summary": (zones.zone_speed_summary, ["pickup_neighborhood", "hour"]),
 }
@@ -124,6 +129,7 @@ ZONE_ENRICHED_REPORTS_SQL = "\nUNION ALL\n".join(
         "pickup_borough_summary": zones.PICKUP_BOROUGH_SUMMARY_SQL,
         "dropoff_neighborhood_summary": zones.DROPOFF_NEIGHBORHOOD_SUMMARY_SQL,
         "borough_flows": zones.BOROUGH_FLOWS_SQL,
+        "borough_hourly_flows": zones.BOROUGH_HOURLY_FLOWS_SQL,
         "zone_hourly_pickups": zones.ZONE_HOURLY_PICKUPS_SQL,
         "zone_speed_summary": zones.ZONE_SPEED_SUMMARY_SQL,
     }.items()
