@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from tripscope.llm import secrets
 from tripscope.llm.labelled import sample_documents
 from tripscope.llm.mixing import in_mix_order, mix_documents
 from tripscope.llm.quotations import link_quotations
@@ -44,6 +46,13 @@ def test_mix_reaches_each_target(odd_documents, no_documents):
     assert mix_documents(no_documents).count() == 0
 
 
+def test_copies_of_a_row_are_taken_one_by_one(spark):
+    rows = [(1, "a b c d e", "x")] * 300 + [(i, "a b c d e", "y") for i in range(700)] + [(None, "a b", None)] * 50
+    mixed = mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    for r in mixed.groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect():
+        assert abs(r.taken - r.target) <= 1
+
+
 def test_rows_without_an_id_spread_like_others(spark):
     ids = F.when(F.col("id") % 2 == 0, F.col("id")).alias("doc_id")
     documents = spark.range(2000).select(ids, F.concat(F.lit("text "), "id").alias("text"), F.lit("a").alias("source"))
@@ -77,6 +86,37 @@ def test_secrets_are_found_where_they_stand(spark, odd_documents, no_documents):
     assert find_secrets(no_documents).count() == 0
 
 
+def test_secrets_equal_a_direct_search(spark, monkeypatch):
+    # Texts made up for the test, from pieces of the rules.
+    monkeypatch.setattr(secrets, "BLOCK_MATCHES", 3)
+    draw = random.Random(2)
+    pieces = ["password", "Secret", "=", ": ", '"', "AKIA", "Q7" * 9, "0123456789abcdef" * 2, "abcdef", " ", "é👍", "api_key=", "-"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 60))) for _ in range(300)]
+    found = find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    clean = {r.doc_id: r.text for r in redact_secrets(found).collect()}
+    for r in found.collect():
+        spans = []
+        for rank, rule in enumerate(secrets.BASE_RULES + secrets.MORE_RULES):
+            matches = re.finditer(rule.pattern, texts[r.doc_id])
+            spans += [(m.start(), rank, m.end(), rule.kind) for m in matches if len(m[rule.group]) >= rule.min_length]
+        assert [tuple(s) for s in r.secrets] == sorted(spans)
+        masked, at = "", 0
+        for start, _, end, _ in sorted(spans):
+            if start >= at:
+                masked += texts[r.doc_id][at:start] + "[secret]"
+            at = max(at, end)
+        assert clean[r.doc_id] == masked + texts[r.doc_id][at:]
+
+
+def test_very_long_texts_are_searched(spark):
+    # Texts made up for the test: many capitals after the start of a key, and a long list of hashes.
+    hashes = " ".join(f"{i:032x}" for i in range(20_000))
+    texts = ["private key----- -----BEGIN " + "A " * 100_000, hashes, "eyJ" * 50_000]
+    found = find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    clean = {r.doc_id: (r.n, r.text) for r in redact_secrets(found.withColumn("n", F.size("secrets"))).collect()}
+    assert clean == {0: (0, texts[0]), 1: (20_000, " ".join(["[secret]"] * 20_000)), 2: (0, texts[2])}
+
+
 def test_trigram_queries():
     assert trigram_query(HEX.pattern) == []
     assert frozenset({"tok", "oke", "ken"}) in trigram_query(ASSIGN.pattern)

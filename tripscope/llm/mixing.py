@@ -63,6 +63,8 @@ def mix_documents(
     those names are replaced. Rows with a null source form one source; a null
     text has size 0; repeated rows count separately.
 
+    Copies of a row that share an id lie in one range.
+
     A running sum over a source that holds much of the corpus would be one
     task's work. So each source's shuffled order is cut into ranges of about
     ``QUEUE_ROWS`` documents, whose totals give the ranges' offsets.
@@ -71,25 +73,26 @@ def mix_documents(
     names = [c for c in documents.columns if c not in ("size", "source_size", "target", "taken", "finish_time")]
     # With the text, rows without an id spread over the ranges like all others.
     order = F.xxhash64(F.col("doc_id").cast("string"), F.lit("mix"), "text")
+    # Never null, so that the join below deals out the rows as the window after it needs them.
+    queue = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     queued = documents.select(
         *names,
+        queue.alias("_queue"),
         count_words(F.col("text")).alias("size"),
         order.alias("_order"),
         F.shiftright(order, 64 - bits).alias("_range") if bits else F.lit(0).cast("long").alias("_range"),
     )
-    ranges = stored(queued.groupBy("source", "_range").agg(F.sum("size").alias("_words")))
+    ranges = stored(queued.groupBy("source", "_queue", "_range").agg(F.sum("size").alias("_words")))
     sizes = ranges.groupBy("source").agg(F.sum("_words").alias("source_size"))
     earlier = Window.partitionBy("source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranges.withColumn("_offset", F.coalesce(F.sum("_words").over(earlier), F.lit(0)))
     targets = source_targets(sizes, weights, share, max_passes)
     # One row per range, so that the join below adds to each document all that it needs.
     offsets = offsets.alias("r").join(targets.alias("t"), F.expr("r.source <=> t.source"))
-    offsets = offsets.select(
-        F.col("r.source").alias("_source"), F.col("_range").alias("_in"), "_offset", "source_size", "target"
-    )
-    placed = queued.join(offsets, F.expr("source <=> _source and _range = _in"))
-    within = Window.partitionBy("source", "_range").orderBy("_order", "doc_id", "size")
-    start = F.col("_offset") + F.sum("size").over(within) - F.col("size")
+    placed = queued.join(offsets.select("_queue", "_range", "_offset", "source_size", "target"), ["_queue", "_range"])
+    # Row by row, as copies of a row queue one after the other.
+    within = Window.partitionBy("_queue", "_range").orderBy("_order", "doc_id", "size")
+    start = F.col("_offset") + F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     placed = placed.withColumn("_start", start)
     served = F.round("target").cast("long")
     passes = [

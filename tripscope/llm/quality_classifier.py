@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,18 +78,20 @@ def text_features(chunk: Chunk) -> np.ndarray:
     return out
 
 
-def _feature_rows(documents: DataFrame) -> np.ndarray:
-    """Features of a bounded sample, brought to the driver as half floats."""
+def _feature_rows(documents: DataFrame) -> DataFrame:
+    """The features of each text as half floats."""
 
     def work(batch, row, chunk):
         return {"features": pa.array([x.tobytes() for x in text_features(chunk).astype(np.float16)], pa.binary())}
 
-    # Sorted, so that the model doesn't depend on the order in which tasks end.
-    rows = map_texts(documents.select("text"), work, "features binary").orderBy("features").toArrow()
+    return map_texts(documents.select("text"), work, "features binary")
+
+
+def _matrix(rows: pa.ChunkedArray) -> np.ndarray:
     if not len(rows):
         return np.empty((0, N_FEATURES), np.float16)
     # The rows are equally long, so their common buffer is the matrix, without a copy.
-    _, _, data = pa.concat_arrays(rows["features"].chunks).buffers()
+    _, _, data = pa.concat_arrays(rows.chunks).buffers()
     return np.frombuffer(data, np.float16, len(rows) * N_FEATURES).reshape(-1, N_FEATURES)
 
 
@@ -141,9 +144,25 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, limit: int = 20_0
     drawn = sample_labelled(documents, labels, limit)
     counts = labels.where("quality is not null").agg(F.count("*"), F.sum(F.col("quality").cast("long"))).first()
     prior = ((counts[1] or 0) + 1) / (counts[0] + 2)
-    return fit_nonnegative(
-        _feature_rows(drawn.where("quality = 1")), _feature_rows(sample_documents(documents, limit)), prior
-    )
+    positive = _feature_rows(drawn.where("quality = 1")).withColumn("positive", F.lit(True))
+    unlabelled = _feature_rows(sample_documents(documents, limit)).withColumn("positive", F.lit(False))
+
+    def fit(batches):
+        batches = list(batches)
+        if not batches:
+            return
+        rows = pa.Table.from_batches(batches)
+        parts = [_matrix(rows.filter(pc.equal(rows["positive"], side))["features"]) for side in (True, False)]
+        model = fit_nonnegative(*parts, prior)
+        yield pa.RecordBatch.from_pylist([{"weights": model.weights.tobytes(), "bias": model.bias}])
+
+    # The sample is bounded, so one task holds it. Sorted, the model doesn't depend on the order in which tasks end.
+    sample = positive.unionAll(unlabelled).repartition(1).sortWithinPartitions("features")
+    fitted = sample.mapInArrow(fit, "weights binary, bias double").first()
+    if fitted is None:
+        nothing = np.empty((0, N_FEATURES), np.float16)
+        return fit_nonnegative(nothing, nothing, prior)
+    return QualityModel(np.frombuffer(fitted.weights, np.float32), fitted.bias, prior)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

@@ -11,7 +11,7 @@ is matched against every text.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MAX_TEXTS = 64
+#: Matches of a text are worked through in blocks, since adding one to an array copies the array.
+BLOCK_MATCHES = 256
 
 
 @dataclass(frozen=True)
@@ -41,10 +43,11 @@ ACCESS = SecretRule("access", r"AKIA[A-Z0-9]+", 0, 20)
 # A run of hex digits is matched whole, so the length can stand in the expression.
 HEX = SecretRule("hex", r"[0-9a-f]{24,}")
 BASE_RULES = (ASSIGN, ACCESS, HEX)
+# Rules repeat characters, never groups, as Java's matcher recurses once for each repeated group.
 #: Further credentials with a fixed form: private keys, web tokens, and keys of code hosts and chat services.
 MORE_RULES = (
-    SecretRule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
-    SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     SecretRule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
@@ -132,6 +135,38 @@ def find_candidates(documents: DataFrame, rules: Sequence[SecretRule]) -> DataFr
     return met.groupBy("doc_id").agg(F.collect_set("kind").alias("kinds"))
 
 
+_SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Apply ``use`` to a value that is computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _fold_blocks(items: Column, kind: str, fold: Callable[[Column, Column], Column]) -> Column:
+    """Work through an array block by block: the place reached, ``at``, and what was made, ``found``.
+
+    ``fold`` gets the place reached and a block, and returns both for it;
+    ``kind`` is the type of its ``found``.
+    """
+
+    def cut(whole: Column) -> Column:
+        last = F.greatest(F.size(whole) - 1, F.lit(0))
+        numbers = F.sequence(F.lit(0), F.floor(last / BLOCK_MATCHES).cast("int"))
+        return F.transform(numbers, lambda i: F.slice(whole, i * BLOCK_MATCHES + 1, F.lit(BLOCK_MATCHES)))
+
+    def add(done: Column, block: Column) -> Column:
+        return _once(
+            fold(done["at"], block),
+            lambda new: F.struct(new["at"].alias("at"), F.concat(done["parts"], F.array(new["found"])).alias("parts")),
+        )
+
+    begun = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("parts"))
+    return F.aggregate(
+        _once(items, cut), begun, add, lambda done: F.struct(done["at"].alias("at"), F.flatten(done["parts"]).alias("found"))
+    )
+
+
 def _spans(text: Column, rule: SecretRule, rank: int) -> Column:
     """Spans of a rule's matches, as an array of (start, rank, end, kind) in code points.
 
@@ -143,21 +178,20 @@ def _spans(text: Column, rule: SecretRule, rank: int) -> Column:
     steps = F.arrays_zip(
         F.split(text, rule.pattern, -1).alias("gap"), whole.alias("whole"), checked.alias("checked")
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
     def step(done, x):
         at = done["at"] + F.length(x["gap"])
         end = at + F.length(x["whole"])
         span = F.struct(at.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
         good = F.length(x["checked"]) >= rule.min_length
-        spans = F.when(good, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct(F.coalesce(end, at).alias("at"), spans.alias("spans"))
-
-    found = F.aggregate(steps, start, step, lambda done: done["spans"])
-    return F.when(F.rlike(text, pattern), found).otherwise(F.array().cast(_SPANS))
+        found = F.when(good, F.concat(done["found"], F.array(span))).otherwise(done["found"])
+        return F.struct(F.coalesce(end, at).alias("at"), found.alias("found"))
 
+    def fold(at, block):
+        return F.aggregate(block, F.struct(at.alias("at"), F.array().cast(_SPANS).alias("found")), step)
 
-_SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
+    found = _fold_blocks(steps, _SPANS, fold)["found"]
+    return F.when(F.rlike(text, pattern), found).otherwise(F.array().cast(_SPANS))
 
 
 def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + MORE_RULES) -> DataFrame:
@@ -194,15 +228,23 @@ def redact_secrets(found: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     Overlapping spans become one mask. Text outside spans stays as it is.
     """
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
-    def step(done, s):
-        before = F.substring("text", done["at"] + 1, s["start"] - done["at"])
-        added = F.when(s["start"] >= done["at"], F.concat(done["text"], before, F.lit(mask))).otherwise(done["text"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), added.alias("text"))
+    def fold(at, block):
+        # Places are counted within the block's own text, so that a long text isn't searched from its start each time.
+        end = F.greatest(at, F.array_max(F.transform(block, lambda s: s["end"])))
+
+        def cut(part):
+            def step(done, s):
+                before = F.substring(part, done["at"] - at + 1, s["start"] - done["at"])
+                pieces = F.when(s["start"] >= done["at"], F.array(F.concat(before, F.lit(mask)))).otherwise(F.array().cast("array<string>"))
+                return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["found"], pieces).alias("found"))
+
+            return F.aggregate(block, F.struct(at.alias("at"), F.array().cast("array<string>").alias("found")), step)
+
+        return _once(F.substring("text", at + 1, end - at), cut)
 
-    def rest(done):
-        return F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text")))
+    def joined(done):
+        return F.concat(F.array_join(done["found"], ""), F.substring("text", done["at"] + 1, F.length("text")))
 
-    clean = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, step, rest)).otherwise(F.col("text"))
+    clean = F.when(F.size("secrets") > 0, _once(_fold_blocks(F.col("secrets"), "array<string>", fold), joined)).otherwise(F.col("text"))
     return found.withColumn("text", clean).drop("secrets")
