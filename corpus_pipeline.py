@@ -22,14 +22,11 @@ from tripscope.session import table_path
 MIN_QUALITY = 0.3
 
 
-def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Drop the documents whose ids were found; rows that share an id go together."""
-    ids = found.select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(ids, F.expr("doc_id <=> _found"), "left_anti")
-
-
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.
+
+    Each row is judged by its own text, a missing one as an empty text.
+    """
     model = fit_quality_model(docs, spark.read.parquet(table_path(sf_dir, "labels")))
     return keep_good(docs, model, MIN_QUALITY)
 
@@ -49,13 +46,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    return _without(docs, find_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))))
+    """Drop documents that hold a benchmark item.
+
+    Rows are told apart by their text, as ids may repeat or be missing. Missing
+    and empty texts hold no item and stay.
+    """
+    key = F.xxhash64("text")
+    leaks = find_leaks(docs.select(key.alias("doc_id"), "text"), spark.read.parquet(table_path(sf_dir, "benchmark")))
+    return docs.join(leaks.select(F.col("doc_id").alias("_leaked")).distinct(), key == F.col("_leaked"), "left_anti")
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask secrets in the texts; no document is dropped."""
-    clean = redact_secrets(find_secrets(docs))
+    """Mask secrets in the texts; no document is dropped.
+
+    Rows may repeat, and ids be missing. A missing or empty text stays as it is.
+    ``n_chars`` follows the masked text. Other columns pass through, whatever their names.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(*others).alias("others") if others else F.lit(None).alias("others"))
+    clean = redact_secrets(find_secrets(packed)).select("doc_id", "text", *[F.col(f"others.`{c}`").alias(c) for c in others])
     if "n_chars" in docs.columns:
         n_chars = F.when(F.col("n_chars").isNotNull(), F.length("text")).cast(docs.schema["n_chars"].dataType)
         clean = clean.withColumn("n_chars", n_chars)
@@ -63,7 +72,11 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix in order: sources at their weights, small ones repeated at most twice."""
+    """The training mix in order: sources at their weights, small ones repeated at most twice.
+
+    Repeated rows count one by one, rows without a source form one of their own,
+    and missing or empty texts are left out, as they hold no words.
+    """
     return in_mix_order(mix_documents(docs))
 
 
