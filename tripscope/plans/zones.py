@@ -114,10 +114,12 @@ def zone_enriched_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stored = spark.read.parquet(write_enriched_trips(spark, data_dir))
     base = output_path(spark, "zone_reports", source_tag(data_dir))
+    folder = new_version(base)
     written = []
     for name, (build, order) in ZONE_REPORTS.items():
-        rows = write_report(build(stored), f"{base}/{name}", order_by=order, header=True)
+        rows = write_report(build(stored), f"{folder}/{name}", order_by=order, header=True)
         written.append((name, rows))
+    publish_version(spark, base, folder, parts=ZONE_REPORTS)
     return spark.createDataFrame(written, "report string, rows bigint")
 
 
