@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tripscope.llm import secrets
+from tripscope.llm import secrets, url_rules
 from tripscope.llm.labelled import sample_documents
 from tripscope.llm.mixing import in_mix_order, mix_documents
 from tripscope.llm.quotations import link_quotations
@@ -146,6 +146,19 @@ def test_longest_url_rule_wins(spark):
     assert {r.verdict for r in judge_urls(pages, table.limit(0), "block").collect()} == {"block"}
 
 
+def test_url_rules_hold_in_every_sweep(spark, monkeypatch):
+    monkeypatch.setattr(url_rules, "SWEEP_ROWS", 1)
+    rules = [("org", "/", "allow"), ("a.org", "/x", "block"), ("b.a.org", "/x/y", "allow")]
+    hosts, paths = ["org", "a.org", "b.a.org", "c.b.a.org", "a.com"], ["", "/", "/x", "/x/y", "/z"]
+    urls = [(i, f"https://{hosts[i % 5]}{paths[i // 5 % 5]}") for i in range(1500)]
+    judged = judge_urls(spark.createDataFrame(urls, "page_id long, url string"), spark.createDataFrame(rules, "host string, path string, verdict string"))
+    found = {r.page_id: r.rule for r in judged.collect()}
+    for i, _ in urls:
+        host, path = hosts[i % 5], paths[i // 5 % 5]
+        fits = [h + p for h, p, _ in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        assert found[i] == max(fits, key=len, default=None)
+
+
 def test_quotations_rebuild_conversations(spark):
     # Messages made up for the test.
     texts = {

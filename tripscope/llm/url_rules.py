@@ -70,11 +70,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     rules = rules.where("host is not null and path is not null and verdict is not null")
     # However many URLs share a host, a sweep takes a fixed number of rows beside its rules.
     sweeps = max(1, math.ceil(pages.count() / max(SWEEP_ROWS, 8 * rules.count())))
-    stacks = _rule_stacks(rules).select(
-        "key",
-        "stack",
-        F.explode(F.sequence(F.lit(0), F.lit(sweeps - 1))).alias("sweep"),
-        F.lit(False).alias("is_url"),
+    # Numbered in two steps, so that no row holds the numbers of all sweeps.
+    step = math.isqrt(sweeps - 1) + 1
+    firsts = F.explode(F.sequence(F.lit(0), F.lit(sweeps - 1), F.lit(step))).alias("first")
+    numbers = F.sequence("first", F.least(F.col("first") + step, F.lit(sweeps)) - 1)
+    stacks = _rule_stacks(rules).select("key", "stack", firsts).select(
+        "key", "stack", F.explode(numbers).alias("sweep"), F.lit(False).alias("is_url")
     )
     host = url_host(F.col("url"))
     urls = pages.select(
