@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripscope.llm import queries
 from tripscope.llm.decontamination import common_subsequence, find_leaks
-from tripscope.llm.language_model import fit_language_model, score_texts
+from tripscope.llm.language_model import fit_language_model, growth, score_texts
 from tripscope.llm.near_duplicates import group_near_duplicates
 from tripscope.llm.quality_classifier import fit_quality_model, keep_good, score_quality
 from tripscope.llm.quality_rules import log_ratios, score_documents
@@ -97,6 +97,34 @@ def test_language_model_base_scores_and_learning(odd_documents, no_documents):
     assert all(r.n_known == 0 and math.isfinite(r.score) for r in empty)
 
 
+def test_language_model_learns_alike_from_any_partitions(spark):
+    draw = random.Random(5)
+    words = [f"w{i}" for i in range(40)]
+
+    def text() -> str:
+        # Made up for the test: the next word mostly follows from the last one.
+        at, out = draw.randrange(40), []
+        for _ in range(60):
+            at = (at * 7 + 3) % 40 if draw.random() < 0.8 else draw.randrange(40)
+            out.append(words[at])
+        return " ".join(out)
+
+    documents = spark.createDataFrame([(i, text()) for i in range(400)], "doc_id long, text string")
+    training, unseen = documents.where("doc_id < 300"), documents.where("doc_id >= 300")
+    totals = []
+    for n in (1, 32):
+        model = fit_language_model(training.repartition(n))
+        totals.append(score_texts(unseen, model).agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first())
+    (one, base, n_tokens), (many, _, _) = totals
+    assert abs(one - many) / n_tokens < 0.001
+    assert (one - base) / n_tokens > 0.5
+
+
+def test_language_model_tables_grow_with_the_corpus():
+    sizes = [growth(n) for n in (0, 1 << 22, 1 << 27, 1 << 32, 1 << 44)]
+    assert sizes == [0, 0, 1, 2, 4]
+
+
 def test_repeated_passages_leave_only_their_first_document(odd_documents, no_documents):
     expected = texts(odd_documents.where("doc_id is not null"))
     rows = {r.doc_id: r for r in remove_repeats(odd_documents, words=13).collect()}

@@ -2,16 +2,20 @@
 
 A token is a lower-case word or the end of its text. The most frequent words
 have a slot each; all others share slots by their last letters. The model gives
-a token's slot from the two slots before it, and the slot's words keep their
+a token's slot from the two tokens before it, and the slot's words keep their
 smoothed shares of the training corpus:
 
     P(token | before) = P(class | before) P(slot | class, before) P(token | slot)
 
 The two softmaxes of 32 classes and 32 slots a class take the place of one over
-all slots. Their features are the previous slot, the one before it (a skip) and
-both together, hashed into tables of fixed size. Training starts from the
-unigram model. Each task runs gradient steps on its own texts from the same
-weights, and the tasks' changes are averaged before the next round.
+all slots. Their features are the previous token, the one before it (a skip) and
+both together, hashed into tables whose rows, like the words that contexts tell
+apart, grow with the corpus.
+
+Training starts from plain word shares and follows the gradient over all texts:
+what each feature row was seen with, less what the model expects there. Tasks
+add up their parts of it, so the result doesn't depend on how texts are dealt to
+tasks, and a rare context learns from every place where it occurs.
 
 Word counts have no size bound. The most frequent are sent to every task, which
 covers most tokens, and the rest are joined by word.
@@ -19,6 +23,8 @@ covers most tokens, and the rest are joined by word.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,20 +44,29 @@ N_SINGLE = N_SLOTS - N_ENDINGS
 N_FREQUENT = 1 << 17
 END = np.uint64(0x5851F42D4C957F2D)
 
+#: Feature rows for a corpus of ``SMALL_CORPUS`` tokens. They double with every 32-fold
+#: corpus, which keeps the slot table below 100 MB at 100 TB of text.
 CLASS_ROWS = 1 << 13
 SLOT_ROWS = 1 << 15
-ROUNDS = 2
-#: Tokens whose features and errors fit in a core's cache.
+SMALL_CORPUS = 1 << 22
+#: Step sizes. A token has three features, so full steps would go too far.
+RATES = (0.6, 0.5)
+#: Tokens that each feature row is taken to have seen beforehand, in plain word shares.
+PRIOR = 20
+#: Tokens whose features and shares fit in a core's cache.
 BATCH = 2048
 
 
 @dataclass
 class Vocabulary:
-    """Training counts: of the most frequent words one by one, of the others by shared slot."""
+    """Training counts: of the most frequent words one by one, of the others by shared slot.
+
+    ``contexts`` are the words that features tell apart, most frequent first.
+    """
 
     words: np.ndarray
     counts: np.ndarray
-    single: np.ndarray
+    contexts: np.ndarray
     n_tokens: int
     n_words: int
     slot_mass: np.ndarray
@@ -68,8 +83,15 @@ class LanguageModel:
 
 @dataclass
 class Weights:
+    """Feature rows of both softmaxes, and the logarithms of plain word shares.
+
+    The rows of ``by_slot`` are dealt evenly to the classes, in order.
+    """
+
     by_class: np.ndarray
     by_slot: np.ndarray
+    class_bias: np.ndarray
+    slot_bias: np.ndarray
 
 
 def tokens(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,156 +125,169 @@ def count_tokens(documents: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
 
+def growth(n_tokens: int) -> int:
+    """How many times the feature tables double for a corpus of this size."""
+    return max(0, round(math.log2(max(n_tokens, 1) / SMALL_CORPUS) / 5))
+
+
 def read_vocabulary(counts: DataFrame) -> Vocabulary:
     top = counts.orderBy(F.desc("n"), "word").limit(N_FREQUENT).toArrow()
     words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    single = words[:N_SINGLE]
     shared = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
     mass = np.ones(N_SLOTS)
     np.add.at(mass, N_SINGLE + shared["ending"].to_numpy(), (shared["n"].to_numpy() + shared["words"].to_numpy()))
     endings = top["ending"].to_numpy()[:N_SINGLE]
     np.subtract.at(mass, N_SINGLE + endings.astype(int), n[:N_SINGLE] + 1)
-    mass[: len(single)] = n[: len(single)] + 1
+    mass[: len(endings)] = n[: len(endings)] + 1
     order = np.argsort(words)
+    n_tokens = int(shared["n"].to_numpy().sum())
     return Vocabulary(
         words[order],
         n[order],
-        single,
-        int(shared["n"].to_numpy().sum()),
+        words[: (CLASS_ROWS << growth(n_tokens)) // 4],
+        n_tokens,
         int(shared["words"].to_numpy().sum()),
         mass,
     )
 
 
 def starting_weights(vocabulary: Vocabulary) -> Weights:
-    """The last row of each table is the bias, set to the unigram shares."""
-    by_class = np.zeros((CLASS_ROWS + 1, N_CLASSES), np.float32)
-    by_slot = np.zeros((SLOT_ROWS + N_CLASSES, N_IN_CLASS), np.float32)
     mass = vocabulary.slot_mass.reshape(N_CLASSES, N_IN_CLASS)
-    by_class[-1] = np.log(mass.sum(1) / mass.sum())
-    by_slot[SLOT_ROWS:] = np.log(mass / mass.sum(1, keepdims=True))
-    return Weights(by_class, by_slot)
+    doubled = growth(vocabulary.n_tokens)
+    return Weights(
+        np.zeros((CLASS_ROWS << doubled, N_CLASSES), np.float32),
+        np.zeros((SLOT_ROWS << doubled, N_IN_CLASS), np.float32),
+        np.log(mass.sum(1) / mass.sum()).astype(np.float32),
+        np.log(mass / mass.sum(1, keepdims=True)).astype(np.float32),
+    )
 
 
 class _Slots:
-    """Finds the slot of each token."""
+    """Finds the slot of each token, and the number by which features know it."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.order = np.argsort(vocabulary.single)
-        self.words = vocabulary.single[self.order]
+        self.order = np.argsort(vocabulary.contexts)
+        self.words = vocabulary.contexts[self.order]
 
-    def __call__(self, words: np.ndarray, ending: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return N_SINGLE + ending
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, self.order[at], N_SINGLE + ending)
+    def __call__(self, words: np.ndarray, ending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rank = np.full(len(words), len(self.words))
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+            rank = np.where(self.words[at] == words, self.order[at], rank)
+        context = np.where(rank < len(self.words), rank, len(self.words) + ending)
+        return np.where((rank < N_SINGLE) & (rank < len(self.words)), rank, N_SINGLE + ending), context
 
 
-def features(slots: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Three hashed features of each token: previous slot, the one before it, and both."""
+def features(context: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Three hashed features of each token: the previous token, the one before it, and both."""
     out = []
     for back in (1, 2):
-        before = np.full(len(slots), N_SLOTS)
-        before[back:] = np.where(text[back:] == text[:-back], slots[:-back], N_SLOTS)
-        out.append(before.astype(np.uint64))
+        # Numbers begin at 1, as 0 stands for the start of a text.
+        before = np.zeros(len(context), np.uint64)
+        before[back:] = np.where(text[back:] == text[:-back], context[:-back] + 1, 0)
+        out.append(before)
     one, two = out
-    return np.stack([mix(one + np.uint64(1 << 20)), mix(two + np.uint64(1 << 21)), mix((one << np.uint64(12)) + two)])
+    kinds = [np.uint64(kind << 60) for kind in (1, 2, 3)]
+    return np.stack([mix(one + kinds[0]), mix(two + kinds[1]), mix((one << np.uint64(30)) + two + kinds[2])])
+
+
+def _rows(weights: Weights, found: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of both tables that hold the features of some tokens of the given classes."""
+    own = len(weights.by_slot) // N_CLASSES
+    by_slot = (found >> np.uint64(32)) % np.uint64(own)
+    return (found % np.uint64(len(weights.by_class))).astype(np.int64), by_slot.astype(np.int64) + kind * own
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    # Rows differ by far less than exp() can take, so one maximum serves all.
-    x -= x.max()
-    np.exp(x, out=x)
-    x /= x.sum(1, keepdims=True)
-    return x
+def _logits(weights: Weights, class_rows: np.ndarray, slot_rows: np.ndarray, kind: np.ndarray):
+    """Unscaled logarithms of the class and slot shares of some tokens, at most 0."""
+    for table, rows, bias in (
+        (weights.by_class, class_rows, weights.class_bias),
+        (weights.by_slot, slot_rows, weights.slot_bias.take(kind, 0)),
+    ):
+        x = table.take(rows[0], 0) + bias
+        for r in rows[1:]:
+            x += table.take(r, 0)
+        x -= x.max(1, keepdims=True)
+        yield x
 
 
-def _total(table: np.ndarray, rows) -> np.ndarray:
-    out = table.take(rows[0], 0)
-    for r in rows[1:]:
-        out += table.take(r, 0)
-    return out
+def log_shares(weights: Weights, slots: np.ndarray, context: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Base-10 log probability of each token's slot given the tokens before it."""
+    found, out = features(context, text), np.zeros(len(slots))
+    for i in range(0, len(slots), BATCH):
+        kind, inner = np.divmod(slots[i : i + BATCH], N_IN_CLASS)
+        row = np.arange(len(kind))
+        for x, chosen in zip(_logits(weights, *_rows(weights, found[:, i : i + BATCH], kind), kind), (kind, inner)):
+            out[i : i + BATCH] += x[row, chosen] - np.log(np.exp(x).sum(1))
+    return out / math.log(10)
+
+
+def add_observed(weights: Weights, totals: list[np.ndarray], found: np.ndarray, slots: np.ndarray) -> None:
+    """Count which class and slot came with each feature row; rows of both tables are equally long."""
+    kind, inner = np.divmod(slots, N_IN_CLASS)
+    for total, rows, chosen in zip(totals, _rows(weights, found, kind), (kind, inner)):
+        for r in rows:
+            np.add.at(total, r * N_CLASSES + chosen, 1.0)
 
 
-def _shares(weights: Weights, found: np.ndarray, slots: np.ndarray):
-    """Class and slot probabilities of some tokens, and the table rows that made them."""
+def add_expected(weights: Weights, totals: list[np.ndarray], found: np.ndarray, slots: np.ndarray) -> None:
+    """Add up the class and slot shares that the model gives with each feature row."""
     kind = slots // N_IN_CLASS
-    class_rows = (found % np.uint64(CLASS_ROWS)).astype(np.int64)
-    slot_rows = ((found + kind.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(20)) % np.uint64(SLOT_ROWS)
-    slot_rows = slot_rows.astype(np.int64)
-    by_class = _softmax(_total(weights.by_class, class_rows) + weights.by_class[-1])
-    by_slot = _softmax(_total(weights.by_slot, [*slot_rows, SLOT_ROWS + kind]))
-    return by_class, by_slot, class_rows, slot_rows, kind
+    rows = _rows(weights, found, kind)
+    for total, own, x in zip(totals, rows, _logits(weights, *rows, kind)):
+        np.exp(x, out=x)
+        x /= x.sum(1, keepdims=True)
+        shares, width = x.ravel().astype(np.float64), np.arange(x.shape[1])
+        for r in own:
+            np.add.at(total, (r[:, None] * len(width) + width).ravel(), shares)
 
 
-def log_shares(weights: Weights, slots: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Base-10 log probability of each token's slot given those before it."""
-    found, out = features(slots, text), np.empty(len(slots))
-    for i in range(0, len(slots), BATCH):
-        part = slots[i : i + BATCH]
-        by_class, by_slot, _, _, kind = _shares(weights, found[:, i : i + BATCH], part)
-        row = np.arange(len(part))
-        out[i : i + BATCH] = np.log10(by_class[row, kind]) + np.log10(by_slot[row, part % N_IN_CLASS])
-    return out
-
-
-def _step(table: np.ndarray, rows: np.ndarray, error: np.ndarray, rate: float) -> None:
-    """Move each row by its summed error; a row that occurs often in the batch moves by a bounded multiple of the mean."""
-    # Table rows fit in 16 bits, which numpy sorts by radix.
-    order = np.argsort(rows.astype(np.uint16), kind="stable")
-    starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-    n = np.diff(np.append(starts, len(rows)))
-    # Differences of running sums: numpy adds groups of rows much more slowly.
-    sums = np.cumsum(error.take(order, 0), axis=0).take(np.append(starts[1:], len(rows)) - 1, 0)
-    sums[1:] -= sums[:-1].copy()
-    table[rows[order[starts]]] -= (rate / np.maximum(1, n / 10)).astype(np.float32)[:, None] * sums
-
-
-def train_on(weights: Weights, slots: np.ndarray, text: np.ndarray, rate: float = 0.15) -> None:
-    found = features(slots, text)
-    for i in range(0, len(slots), BATCH):
-        part = slots[i : i + BATCH]
-        by_class, by_slot, class_rows, slot_rows, kind = _shares(weights, found[:, i : i + BATCH], part)
-        row = np.arange(len(part))
-        by_class[row, kind] -= 1
-        by_slot[row, part % N_IN_CLASS] -= 1
-        for rows in class_rows:
-            _step(weights.by_class, rows, by_class, rate)
-        for rows in slot_rows:
-            _step(weights.by_slot, rows, by_slot, rate)
-
-
-def _average_changes(documents: DataFrame, vocabulary: Vocabulary, weights: Weights) -> np.ndarray:
-    """Train in every task from the same weights and average what they change, by tokens seen."""
-
-    def learn(batches):
-        own = Weights(weights.by_class.copy(), weights.by_slot.copy())
-        slot_of, seen = _Slots(vocabulary), 0
+def _sum_tokens(documents: DataFrame, vocabulary: Vocabulary, weights: Weights, add: Callable) -> list[np.ndarray]:
+    """Add up a number per entry of both weight tables over all tokens."""
+    tables = weights.by_class, weights.by_slot
+
+    def work(batches):
+        slot_of, totals = _Slots(vocabulary), [np.zeros(x.size) for x in tables]
         for batch in batches:
             for _, chunk in chunks(batch.column(0), lower=True):
                 words, ending, text = tokens(chunk)
-                train_on(own, slot_of(words, ending), text)
-                seen += len(words)
-        change = [(own.by_class - weights.by_class).ravel(), (own.by_slot - weights.by_slot).ravel()]
-        return np.append(np.concatenate(change) * np.float32(seen), np.float32(seen)) if seen else None
+                slots, context = slot_of(words, ending)
+                found = features(context, text)
+                for i in range(0, len(slots), BATCH):
+                    add(weights, totals, found[:, i : i + BATCH], slots[i : i + BATCH])
+        return np.concatenate(totals)
+
+    total = sum_over_tasks(documents.select("text"), work, sum(x.size for x in tables))
+    cut = weights.by_class.size
+    return [part.reshape(x.shape).astype(np.float64) for part, x in zip((total[:cut], total[cut:]), tables)]
+
 
-    total = sum_over_tasks(documents.select("text"), learn, weights.by_class.size + weights.by_slot.size + 1)
-    return total[:-1] / max(total[-1], 1)
+def _step(table: np.ndarray, bias: np.ndarray, observed: np.ndarray, expected: np.ndarray, rate: float) -> np.ndarray:
+    """Move each weight along its gradient, observed less expected, scaled to what its row has seen.
+
+    The logarithm of the ratio is that gradient over the expected count where
+    the two are close, and stays bounded where they are not.
+    """
+    plain, own = np.exp(bias.astype(np.float64)), np.exp(table + bias.astype(np.float64))
+    own /= own.sum(1, keepdims=True)
+    return (table + rate * np.log((observed + PRIOR * plain) / (expected + PRIOR * own))).astype(np.float32)
 
 
 def fit_language_model(documents: DataFrame) -> LanguageModel:
-    """Learn from all given texts; each serves in one of ``ROUNDS`` rounds."""
+    """Learn from all given texts. The result doesn't depend on their order or partitions."""
     counts = stored(count_tokens(documents))
     vocabulary = read_vocabulary(counts)
     weights = starting_weights(vocabulary)
-    for i in range(ROUNDS):
-        part = documents.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == i)
-        change = _average_changes(part, vocabulary, weights)
-        cut = weights.by_class.size
-        weights = Weights(
-            weights.by_class + change[:cut].reshape(weights.by_class.shape),
-            weights.by_slot + change[cut:].reshape(weights.by_slot.shape),
-        )
+    biases = weights.class_bias[None], np.repeat(weights.slot_bias, len(weights.by_slot) // N_CLASSES, 0)
+    observed = _sum_tokens(documents, vocabulary, weights, add_observed)
+    # Plain word shares expect the same after any token, which takes no pass over the texts.
+    expected = [seen.sum(1, keepdims=True) * np.exp(bias) for seen, bias in zip(observed, biases)]
+    for i, rate in enumerate(RATES):
+        if i:
+            expected = _sum_tokens(documents, vocabulary, weights, add_expected)
+        tables = weights.by_class, weights.by_slot
+        by_class, by_slot = (_step(*x, rate) for x in zip(tables, biases, observed, expected))
+        weights = Weights(by_class, by_slot, weights.class_bias, weights.slot_bias)
     return LanguageModel(counts, vocabulary, weights)
 
 
@@ -274,13 +309,13 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             for row, chunk in chunks(batch.column(2), lower=True):
                 words, ending, text = tokens(chunk)
-                slots = slot_of(words, ending)
+                slots, context = slot_of(words, ending)
                 shared = slots >= N_SINGLE
                 count = np.zeros(len(words), np.int64)
                 if len(vocabulary.words):
                     at = np.minimum(np.searchsorted(vocabulary.words, words), len(vocabulary.words) - 1)
                     count = np.where(vocabulary.words[at] == words, vocabulary.counts[at], 0)
-                each = log_shares(weights, slots, text) - np.where(shared, log_mass[slots], 0)
+                each = log_shares(weights, slots, context, text) - np.where(shared, log_mass[slots], 0)
                 known = np.log10(count + 1)
 
                 def total(x, text=text, size=chunk.size):
