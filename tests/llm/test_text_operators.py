@@ -7,9 +7,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from tripscope.llm import queries
+from tripscope.llm import queries, substring_dedup
 from tripscope.llm.decontamination import common_subsequence, find_leaks
 from tripscope.llm.language_model import fit_language_model, growth, score_texts
 from tripscope.llm.near_duplicates import group_near_duplicates
@@ -125,7 +126,20 @@ def test_language_model_tables_grow_with_the_corpus():
     assert sizes == [0, 0, 1, 2, 4]
 
 
-def test_repeated_passages_leave_only_their_first_document(odd_documents, no_documents):
+def test_passage_groups_keep_their_size(spark, monkeypatch):
+    texts = [(i, " ".join(f"a b c d x{i}_{j}" for j in range(20))) for i in range(50)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    # 88 runs a text, most of which begin with one of few words.
+    for size in (100, 1000):
+        monkeypatch.setattr(substring_dedup, "GROUP_RUNS", size)
+        groups, further = substring_dedup.group_prefixes(documents, 13)
+        assert 50 * 88 / size <= groups.max() + 1 + further <= 4 * 50 * 88 / size + 4
+
+
+@pytest.mark.parametrize("group_runs", [substring_dedup.GROUP_RUNS, 8])
+def test_repeated_passages_leave_only_their_first_document(odd_documents, no_documents, monkeypatch, group_runs):
+    # Small groups make frequent prefixes longer, up to whole runs.
+    monkeypatch.setattr(substring_dedup, "GROUP_RUNS", group_runs)
     expected = texts(odd_documents.where("doc_id is not null"))
     rows = {r.doc_id: r for r in remove_repeats(odd_documents, words=13).collect()}
     first: dict = {}

@@ -28,32 +28,34 @@ from tripscope.llm.words import chunks, hash_runs
 #: Text in a block, and runs in a prefix group.
 BLOCK_BYTES = 8 << 20
 GROUP_RUNS = 2_000_000
-#: Prefix lengths in words; the last resort is the whole run.
+#: Prefix lengths in words; the last resort is the whole run, which needs no table.
 DEPTHS = (1, 2, 4)
 N_PREFIXES = 4096
 _NO_ID = np.iinfo(np.int64).max
 
 
-def _prefixes(chunk, at: np.ndarray, runs: np.ndarray) -> np.ndarray:
+def _prefixes(chunk, at: np.ndarray) -> np.ndarray:
     """For each run, the hashed prefix of every depth."""
-    deep = [hash_runs(chunk.words, depth)[at] for depth in DEPTHS] + [runs]
+    deep = [hash_runs(chunk.words, depth)[at] for depth in DEPTHS]
     return np.stack([(x >> np.uint64(40)) % np.uint64(N_PREFIXES) for x in deep]).astype(np.int64)
 
 
-def group_prefixes(documents: DataFrame, words: int) -> np.ndarray:
+def group_prefixes(documents: DataFrame, words: int) -> tuple[np.ndarray, int]:
     """Assign each hashed prefix of each depth to a group, or -1 if it needs a longer one.
 
-    The table has a fixed size. Prefixes are counted over all texts.
+    Also returns into how many further groups to deal the runs whose prefixes
+    are all too frequent. The table has a fixed size, and groups keep theirs
+    however large the corpus is. Prefixes are counted over all texts.
     """
-    depths = len(DEPTHS) + 1
+    depths = len(DEPTHS)
 
     def count(batches):
         total = np.zeros(depths * N_PREFIXES, np.int64)
         for batch in batches:
             for _, chunk in chunks(batch.column(0)):
-                at, runs = chunk.ngrams(words)
+                at, _ = chunk.ngrams(words)
                 if len(at):
-                    for i, x in enumerate(_prefixes(chunk, at, runs)):
+                    for i, x in enumerate(_prefixes(chunk, at)):
                         total += np.bincount(x + i * N_PREFIXES, minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["prefix", "n"])
@@ -66,13 +68,13 @@ def group_prefixes(documents: DataFrame, words: int) -> np.ndarray:
     groups, first = np.full(sizes.shape, -1), 0
     left = 1.0
     for i, n in enumerate(sizes):
-        fits = n <= GROUP_RUNS / 4 if i < depths - 1 else np.ones(len(n), bool)
-        # Of the runs with this prefix, only those whose shorter prefixes were too frequent remain.
+        fits = n <= GROUP_RUNS / 4
+        # Of the runs with this prefix, at most about this share had shorter prefixes that were all too frequent.
         filled = np.cumsum(np.where(fits, n, 0)) * left / GROUP_RUNS
         groups[i, fits] = first + filled[fits].astype(int)
         first = groups.max() + 1
-        left *= n[~fits].sum() / max(n.sum(), 1)
-    return groups
+        left = min(left, n[~fits].sum() / max(n.sum(), 1))
+    return groups, max(1, math.ceil(left * sizes[0].sum() / GROUP_RUNS))
 
 
 def _block_runs(table: pa.Table, words: int, prefixes: bool = False):
@@ -84,8 +86,8 @@ def _block_runs(table: pa.Table, words: int, prefixes: bool = False):
         starts.append(at - chunk.first[chunk.text[at]])
         hashes.append(runs)
         if prefixes and len(at):
-            deep.append(_prefixes(chunk, at, runs))
-    empty = np.empty((len(DEPTHS) + 1, 0), np.int64)
+            deep.append(_prefixes(chunk, at))
+    empty = np.empty((len(DEPTHS), 0), np.int64)
     return *map(np.concatenate, (rows, starts, hashes)), np.concatenate(deep or [empty], 1)
 
 
@@ -105,7 +107,8 @@ def remove_repeats(documents: DataFrame, words: int = 13) -> DataFrame:
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(1, math.ceil(size / BLOCK_BYTES))
-    groups = group_prefixes(documents, words)
+    groups, n_further = group_prefixes(documents, words)
+    first_further = int(groups.max()) + 1
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
     blocks = documents.select(block.alias("block"), "doc_id", "text").groupBy("block")
 
@@ -117,6 +120,8 @@ def remove_repeats(documents: DataFrame, words: int = 13) -> DataFrame:
         group = np.full(len(first), -1)
         for depth, x in enumerate(prefixes):
             group = np.where(group < 0, groups[depth, x[first]], group)
+        further = first_further + (runs % np.uint64(n_further)).astype(np.int64)
+        group = np.where(group < 0, further, group)
         # Within a group, by document: ids then repeat and pack well.
         order = np.lexsort((first, group))
         runs, owners, group = runs[order], ids[rows[first[order]]], group[order]
