@@ -87,6 +87,18 @@ def test_hotspots_are_a_fixed_point(spark, medium_dir):
     _assert_fixed_point(result, points)
 
 
+def test_hotspots_sum_up_far_fewer_cells_than_points(spark, monkeypatch):
+    # Made-up pickups, all close to some border between clusters.
+    trips = spark.range(0, 200_000, 1, 4).select(
+        (F.rand(1) * 0.04 - 74.0).alias("pickup_lon"), (F.rand(2) * 0.04 + 40.7).alias("pickup_lat")
+    ).localCheckpoint()
+    cells, keep = [], hotspots._Cells._set
+    monkeypatch.setattr(hotspots._Cells, "_set", lambda self, rows: (cells.append(len(rows)), keep(self, rows)))
+    result = hotspots.pickup_hotspots(trips).orderBy("cluster").collect()
+    _assert_fixed_point(result, [tuple(r) for r in trips.collect()])
+    assert max(cells) < 50_000
+
+
 def test_hotspots_raise_an_error_when_they_do_not_settle(spark, small_dir, monkeypatch):
     monkeypatch.setattr(hotspots, "MAX_PASSES", 0)
     with pytest.raises(RuntimeError, match="did not settle"):

@@ -1,7 +1,8 @@
 """Pickup hotspots: k-means cluster centers of pickup points.
 
 The points are summed up per cell of a grid over the city, and cells on a border
-between clusters once more in finer cells. The size of this table depends on the
+between clusters once more in finer cells. Only a strip along the borders is split,
+and the finer its cells, the narrower it is. So the size of this table depends on the
 grid, not on the number of points. It is enough to find centers that about equal
 their clusters' means, without reading a point. Each such solution is then
 measured: a cell that lies inside one cluster adds its sums, since the area nearest to
@@ -23,11 +24,11 @@ CENTER = np.array([-73.95, 40.7])
 DEFAULT_K = 8
 # Steps a side of the finest grid over the box, and the powers of two of them that a cell is wide, coarse to fine.
 STEPS = 1 << 14
-WIDTHS = (6, 3, 0)
+WIDTHS = (6, 4, 2, 0)
 # Farthest that a cluster's mean may lie from its center at the end (degrees).
 TOLERANCE = 1e-7
-# How far around a border cells are split (degrees).
-MARGIN = 0.005
+# How far from a border cells are split, in parts of their own width.
+MARGIN = 0.5
 MAX_PASSES = 2000
 
 
@@ -98,7 +99,7 @@ class _Cells:
         """The points of some cells, by a broadcast of the cells."""
         found = None
         for width in WIDTHS:
-            names = self.rows[cells & (self.width == width), 1:3].astype(np.int64)
+            names = self.rows[cells & (self.width == width), 1:3].astype(np.int32)
             if len(names):
                 table = pa.table({"cx": names[:, 0], "cy": names[:, 1]})
                 wanted = F.broadcast(self.points.sparkSession.createDataFrame(table))
@@ -108,15 +109,19 @@ class _Cells:
         return self.points.limit(0) if found is None else found
 
     def refine(self, centers: np.ndarray, width: int) -> bool:
-        """Split cells on a border that are wider than ``width``; False if there are none.
+        """Split the widest cells on a border into the next finer ones; False if none is wider than ``width``.
 
         Cells close by are split with them, as the border will still move.
         """
-        wide = (self.width > width) & (self.low < self.high).any(1)
-        if not (wide & (self.inside(centers) < 0)).any():
+        several = (self.low < self.high).any(1)
+        wide = several & (self.width > width) & (self.inside(centers) < 0)
+        if not wide.any():
             return False
-        wide &= self.inside(centers, MARGIN) < 0
-        self._set(np.concatenate([self.rows[~wide], _sum_cells(self.points_of(wide), width)]))
+        widest = self.width[wide].max()
+        degrees = 2**widest * (CITY_BOX["max_lon"] - CITY_BOX["min_lon"]) / STEPS
+        split = several & (self.width == widest) & (self.inside(centers, MARGIN * degrees) < 0)
+        finer = max(w for w in WIDTHS if w < widest)
+        self._set(np.concatenate([self.rows[~split], _sum_cells(self.points_of(split), finer)]))
         return True
 
     def total(self, cluster: np.ndarray, k: int) -> np.ndarray:
