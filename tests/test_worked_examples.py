@@ -52,6 +52,18 @@ def test_a_licence_in_two_cars_at_once(trips):
     assert got == [(7, 1, 1, 0, 0), (8, 3, 2, 2, 2), (9, 5, 3, 3, 2)]
 
 
+def test_a_trip_into_another_month_overlaps_once(trips):
+    used = [(1, "01-31 20:00", "02-01 04:00"), (2, "01-31 21:00", "01-31 22:00"), (3, "02-01 01:00", "02-01 02:00")]
+    rows = [{"driver_id": 9, "car_id": c, "pickup_ts": at(f"2012-{a}"), "dropoff_ts": at(f"2012-{b}")} for c, a, b in used]
+    found = drivers.shared_driver_licences(trips(*rows, rows[0]))
+    assert [tuple(r) for r in found.collect()] == [(9, 4, 3, 4, 2)]
+
+
+def test_no_trip_of_a_licence_looks_at_all_later_ones(trips, capsys):
+    drivers.shared_driver_licences(trips()).explain()
+    assert "unboundedfollowing" not in capsys.readouterr().out
+
+
 def test_trip_time_in_another_unit(trips):
     rows = [(600, 120), (300, 60), (-5, 10), (60, 0)]
     start = at("2010-02-01 10:00:00")

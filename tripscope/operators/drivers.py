@@ -44,49 +44,58 @@ def shared_driver_licences(trips: DataFrame) -> DataFrame:
     ``(driver_id, trips, cars, overlapping_trips, cars_at_once)``. A trip is
     under way from its pickup until just before its dropoff. Overlapping trips
     of one car count as one stretch, so the number of stretches under way is that
-    of cars. Stretches and trips are cut at midnight and swept day by day, as
-    one licence may be used for a large part of all trips.
+    of cars. Trips are cut where a month ends and swept month by month, as one
+    licence may be used for a large part of all trips. One shuffle brings the trips
+    of a month together, and each sweep looks at every trip once.
     """
-    timed = trips.where("dropoff_ts > pickup_ts").groupBy("driver_id", "car_id", "pickup_ts", "dropoff_ts").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    dates = F.sequence(F.to_date("pickup_ts"), F.to_date("dropoff_ts"))
-    parts = timed.withColumn("date", F.explode(dates))
-    midnight = F.col("date").cast("timestamp_ntz")
-    parts = parts.withColumns({
-        "start": F.greatest("pickup_ts", midnight),
-        "end": F.least("dropoff_ts", F.timestamp_add("DAY", F.lit(1), midnight)),
-    }).where("start < end")
+    first, last = (F.trunc(c, "month") for c in ("pickup_ts", "dropoff_ts"))
+    months = F.sequence(first, last, F.expr("interval 1 month"))
+    trip = F.when(first < last, F.struct("car_id", "pickup_ts", "dropoff_ts"))
+    parts = trips.where("dropoff_ts > pickup_ts").withColumn("month", F.explode(months)).select(
+        "driver_id", "month", "car_id",
+        F.greatest("pickup_ts", F.col("month").cast("timestamp_ntz")).alias("start"),
+        F.least("dropoff_ts", F.add_months("month", 1).cast("timestamp_ntz")).alias("end"),
+        trip.alias("over_months"),
+        (F.col("month") == first).alias("is_first"),
+    ).where("start < end")
+    # A fixed number of tasks: these rows compress so well that a few tasks of the usual size would sort too many.
+    tasks = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts.repartition(tasks, "driver_id", "month")
 
-    of_car = Window.partitionBy("driver_id", "date", "car_id").orderBy("start", "end")
-    earlier_end = F.max("end").over(of_car.rowsBetween(Window.unboundedPreceding, -1))
-    begins = parts.withColumn("begins", F.coalesce(F.col("start") > earlier_end, F.lit(True)).cast("int"))
-    stretch = begins.withColumn("stretch", F.sum("begins").over(of_car)).groupBy("driver_id", "date", "car_id", "stretch").agg(
-        F.min("start").alias("start"), F.max("end").alias("end")
+    of_car = Window.partitionBy("driver_id", "month", "car_id").orderBy("start", "end")
+    reach = parts.withColumns({
+        "reached": F.max("end").over(of_car.rowsBetween(Window.unboundedPreceding, 0)),
+        "next_start": F.lead("start").over(of_car),
+    }).withColumn("closes", F.coalesce(F.col("next_start") > F.col("reached"), F.lit(True)))
+    begins = F.coalesce(F.lag("closes").over(of_car), F.lit(True)).cast("int")
+    # At one moment, stretches end before others start. Every part of a trip has one row for its start.
+    at_start = F.struct(F.col("start").alias("at"), F.lit(1).alias("order"), F.col("begins").alias("change"))
+    at_end = F.struct(F.col("reached").alias("at"), F.lit(0).alias("order"), F.lit(-1).alias("change"))
+    events = reach.withColumn("begins", begins).select(
+        "driver_id", "month", "end", "over_months", "is_first",
+        F.inline(F.when(F.col("closes"), F.array(at_start, at_end)).otherwise(F.array(at_start))),
     )
-    # At one moment, ends come first, then starts, then the trips that ask who is under way.
-    changes = stretch.select(
-        "driver_id", "date", F.inline(F.array(F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")),
-                                              F.struct(F.col("start").alias("at"), F.lit(1).alias("change")))),
+    of_month = Window.partitionBy("driver_id", "month")
+    # Rows of the same moment and order count together.
+    swept = events.withColumn("under_way", F.sum("change").over(of_month.orderBy("at", "order"))).where("order = 1")
+    # Backwards, so that the next moment with several cars is the last one met.
+    shared_from = F.min(F.when(F.col("under_way") > 1, F.col("at"))).over(of_month.orderBy(F.desc("at")))
+    swept = swept.withColumn("overlaps", F.coalesce(shared_from < F.col("end"), F.lit(False)))
+    # A trip that lasts into another month counts once, whichever of its months it overlaps in.
+    found = swept.groupBy("driver_id", "over_months").agg(
+        F.count_if("overlaps").alias("n"),
+        F.when(F.max("overlaps"), F.count_if("is_first")).otherwise(0).alias("n_over_months"),
+        F.max("under_way").alias("cars_at_once"),
     )
-    asked = parts.select("*", F.col("start").alias("at"), F.lit(2).alias("order"))
-    events = changes.withColumn("order", F.col("change")).unionByName(asked, allowMissingColumns=True)
-    day = Window.partitionBy("driver_id", "date").orderBy("at", "order")
-    so_far, onwards = day.rowsBetween(Window.unboundedPreceding, 0), day.rowsBetween(0, Window.unboundedFollowing)
-    swept = events.withColumn("under_way", F.sum("change").over(so_far))
-    shared_from = F.min(F.when((F.col("change") == 1) & (F.col("under_way") > 1), F.col("at"))).over(onwards)
-    swept = swept.withColumn("overlaps", (F.col("under_way") > 1) | F.coalesce(shared_from < F.col("end"), F.lit(False)))
-    asked = swept.where("order = 2").groupBy("driver_id", "car_id", "pickup_ts", "dropoff_ts", "n").agg(
-        F.max("overlaps").alias("overlaps")
+    overlapping = F.when(F.col("over_months").isNull(), F.col("n")).otherwise(F.col("n_over_months"))
+    shared = found.groupBy("driver_id").agg(
+        F.sum(overlapping).alias("overlapping_trips"), F.max("cars_at_once").alias("cars_at_once")
     )
-    overlapping = asked.groupBy("driver_id").agg(F.sum(F.when(F.col("overlaps"), F.col("n"))).alias("overlapping_trips"))
-    at_once = swept.groupBy("driver_id").agg(F.max("under_way").alias("cars_at_once"))
     # By car first: a licence may be used for a large part of all trips.
     cars = trips.groupBy("driver_id", "car_id").agg(F.count(F.lit(1)).alias("n")).groupBy("driver_id").agg(
         F.sum("n").alias("trips"), F.count("car_id").alias("cars")
     )
-    found = cars.join(overlapping, "driver_id", "left").join(at_once, "driver_id", "left")
-    return found.select("driver_id", "trips", "cars", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("overlapping_trips", "cars_at_once")])
+    return cars.join(shared, "driver_id", "left").select("driver_id", "trips", "cars", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("overlapping_trips", "cars_at_once")])
 
 
 DRIVER_SHIFTS_SQL = """
