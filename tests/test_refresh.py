@@ -62,6 +62,6 @@ def test_refresh_keeps_reports_equal_to_fresh_ones(spark, small_dir, scratch, mo
 
 def test_trips_of_a_pickup_month_are_found_in_all_source_months(spark, small_dir):
     trips = read_trip_table(spark, os.path.join(small_dir, "trips.parquet"))
-    picked = refresh._trips_of_pickup_months(trips, {(2012, 1)})
+    picked = refresh.trips_of_pickup_months(trips, {(2012, 1)})
     direct = trips.where("year(pickup_ts) = 2012 and month(pickup_ts) = 1")
     assert_equal_rows(picked, direct)

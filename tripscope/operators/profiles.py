@@ -140,10 +140,11 @@ def trip_time_audit(trips: DataFrame) -> DataFrame:
 
 
 def row_fingerprint(columns: Sequence[str]) -> Column:
-    """32-byte SHA-256 digest of the row's JSON form. Equal rows (NULL equal
-    to NULL) give equal digests; distinct rows differ except with negligible
-    probability. Values are compared as text, which keeps microseconds."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns])), 256))
+    """Two 64-bit hashes of the row. Equal rows (NULL equal to NULL) give equal
+    hashes; distinct rows differ except with negligible probability. The hashes
+    pass over NULLs, so where these stand is hashed too."""
+    values = [F.array(*[F.isnull(c) for c in columns]), *columns]
+    return F.struct(F.xxhash64(*values).alias("first"), F.xxhash64(F.lit(1), *values).alias("second"))
 
 
 def quality_profile(trips: DataFrame) -> DataFrame:
@@ -151,7 +152,7 @@ def quality_profile(trips: DataFrame) -> DataFrame:
 
     Two aggregations. The first groups equal rows by their fingerprint: equal
     rows share every defect flag, so each group carries only its copy count
-    and one bitmask of flags (about 50 bytes per distinct row cross the
+    and one bitmask of flags (about 40 bytes per distinct row cross the
     shuffle, not the row). The second sums copies per month, counts the
     groups (distinct rows) and weighs each flag by its group's copies.
     """
