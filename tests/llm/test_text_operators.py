@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripscope.llm import queries, substring_dedup
 from tripscope.llm.decontamination import common_subsequence, find_leaks
+from tripscope.llm.labelled import with_good_label
 from tripscope.llm.language_model import fit_language_model, growth, score_texts
 from tripscope.llm.near_duplicates import group_near_duplicates
 from tripscope.llm.quality_classifier import fit_quality_model, keep_good, score_quality
@@ -65,6 +66,28 @@ def test_quality_rules_trust_all_good_documents(spark, tmp_path, monkeypatch):
     assert trusted == [59_999]
 
 
+def test_good_labels_are_found_without_shuffling_texts(spark, tmp_path, capsys):
+    rows = spark.range(40_000).select((F.col("id") % 39_990).alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    rows = rows.union(spark.createDataFrame([(None, "no id"), (50_000, None)], "doc_id long, text string"))
+    rows.coalesce(1).write.parquet(f"{tmp_path}/one")
+    rows.where("doc_id < 100").repartition(3).write.parquet(f"{tmp_path}/three")
+    documents = spark.read.parquet(f"{tmp_path}/one", f"{tmp_path}/three")
+    labels = spark.range(50_001).selectExpr("id", "int(id % 3 = 0 or id = 50000)")
+    labels = labels.union(spark.createDataFrame([(3, 0), (4, 1), (6, None), (None, 1)], "id long, quality int")).toDF("doc_id", "quality")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        good = with_good_label(documents, labels)
+        found = Counter(map(tuple, good.collect()))
+        good.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    is_good = lambda i: i is not None and i != 3 and (i % 3 == 0 or i == 50_000)
+    assert found == Counter(tuple(r) for r in documents.collect() if is_good(r.doc_id))
+    shuffled = re.findall(r"^\(\d+\) Exchange *\n(?:Input|Output).*", capsys.readouterr().out, re.M)
+    assert shuffled and not any("text#" in x for x in shuffled)
+
+
 def test_quality_classifier_separates_unseen_documents(spark, odd_documents, no_documents):
     rows = [(i, " ".join(f"plain{(i * j) % 97}" for j in range(40)), 1) for i in range(300)]
     rows += [(1000 + i, " ".join(f"JUNK{(i * j) % 97}!!" for j in range(40)), 0) for i in range(100)]

@@ -34,9 +34,29 @@ def sample_labelled(documents: DataFrame, labels: DataFrame, limit: int) -> Data
 
 
 def with_good_label(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """All documents with the ``quality`` label 1. An id with several labels takes the lowest."""
+    """All documents with the ``quality`` label 1. An id with several labels takes the lowest.
+
+    ``documents`` is read straight from Parquet files. Texts aren't shuffled:
+    ids meet their labels without them, and every task then gets one bit per
+    row of the files, which says whether the row has a good label.
+    """
     lowest = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    return documents.select("doc_id", "text").join(lowest.where("quality = 1"), "doc_id", "left_semi")
+    row = F.col("_metadata.row_index")
+    file, block = F.col("_metadata.file_path"), F.bitmap_bucket_number(row)
+    bit = F.bitmap_bit_position(row).alias("bit")
+
+    ids = documents.select("doc_id", file.alias("good_file"), block.alias("good_block"), bit)
+    good = ids.join(lowest.where("quality = 1"), "doc_id", "left_semi").drop("doc_id")
+    # Gathered by block first, as every task of the join holds rows of every block.
+    blocks = good.repartition("good_file", "good_block").groupBy("good_file", "good_block")
+    flags = blocks.agg(F.bitmap_construct_agg("bit").alias("flags"))
+
+    placed = documents.select("doc_id", "text", file.alias("file"), block.alias("block"), bit)
+    is_good = F.expr(
+        "file = good_file and block = good_block"
+        " and getbit(int(conv(hex(substring(flags, int(bit div 8) + 1, 1)), 16, 10)), int(bit % 8)) = 1"
+    )
+    return placed.join(F.broadcast(flags), is_good, "left_semi").select("doc_id", "text")
 
 
 def sample_documents(documents: DataFrame, limit: int) -> DataFrame:
