@@ -9,7 +9,7 @@ import pytest
 
 from oracle_check import assert_equal_rows
 from tripscope.plans import feeds as feed_jobs
-from tripscope.plans import refresh, reports, zones
+from tripscope.plans import models, refresh, reports, zones
 from tripscope.sources.tables import read_trip_table
 
 #: These return trips, not a report on them.
@@ -60,6 +60,17 @@ def test_refresh_keeps_reports_equal_to_fresh_ones(spark, small_dir, scratch, mo
         spark.conf.set("spark.tripscope.outputDir", os.path.join(scratch, "output"))
 
 
+def test_models_can_be_trained_after_a_refresh(spark, small_dir, tmp_path, scratch, monkeypatch):
+    monkeypatch.setattr(refresh, "REPORTS", {"speed_by_month": refresh.REPORTS["speed_by_month"]})
+    spark.conf.set("spark.tripscope.outputDir", str(tmp_path))
+    try:
+        (row,) = refresh.refresh_reports(spark, small_dir, str(tmp_path / "trips")).collect()
+        assert row.rows_written == refresh.read_stored_report(spark, small_dir, "speed_by_month").count() > 0
+        assert models.train_surcharge_model(spark, small_dir).first().test_rows > 0
+    finally:
+        spark.conf.set("spark.tripscope.outputDir", os.path.join(scratch, "output"))
+
+
 def test_trips_of_a_pickup_month_are_found_in_all_source_months(spark, small_dir):
     trips = read_trip_table(spark, os.path.join(small_dir, "trips.parquet"))
     picked = refresh.trips_of_pickup_months(trips, {(2012, 1)})
